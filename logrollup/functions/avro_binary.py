@@ -19,20 +19,21 @@ def _zigzag(n: Column) -> Column:
 
 
 def varint_long(n: Column) -> Column:
-    """Avro ``long``/``int``: zig-zag, then little-endian groups of seven bits, high bit = more."""
+    """Avro ``long``/``int``: zig-zag, then little-endian groups of seven bits, high bit = more.
+
+    A 64-bit value needs at most ten groups; groups above the highest set bit are left out (the
+    first group is always written).
+    """
     z = _zigzag(n)
-    # Group i holds bits 7i..7i+6; groups past the highest set bit are dropped (group 0 is kept).
-    groups = F.filter(
-        F.sequence(F.lit(0), F.lit(9)),
-        lambda i: (i == 0) | (F.shiftrightunsigned(z, i * 7) != 0),
-    )
-    as_bytes = F.transform(
-        groups,
-        lambda i: (F.shiftrightunsigned(z, i * 7).bitwiseAND(F.lit(127)))
-        + F.when(F.shiftrightunsigned(z, (i + 1) * 7) != 0, F.lit(128)).otherwise(F.lit(0)),
-    )
-    hex_text = F.array_join(F.transform(as_bytes, lambda b: F.lpad(F.hex(b), 2, "0")), "")
-    return F.unhex(hex_text)
+    hex_parts = []
+    for i in range(10):
+        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(F.lit(127))
+        # the tenth group is the last one (and a shift by 70 would wrap around to 6)
+        more = F.lit(False) if i == 9 else (F.shiftrightunsigned(z, 7 * (i + 1)) != 0)
+        byte = group + F.when(more, F.lit(128)).otherwise(F.lit(0))
+        present = F.lit(True) if i == 0 else (F.shiftrightunsigned(z, 7 * i) != 0)
+        hex_parts.append(F.when(present, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
+    return F.unhex(F.concat(*hex_parts))
 
 
 def avro_string(s: Column) -> Column:

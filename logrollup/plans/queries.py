@@ -25,6 +25,9 @@ from logrollup.schema import (
     STATUS_RANGE,
     BYTES_RANGE,
 )
+from logrollup.plans import jobs
+from logrollup.session import new_run_dir
+from logrollup.sinks import records
 from logrollup.sources.tables import read_log_messages, read_table
 
 # --- decoding and validation ----------------------------------------------------------------
@@ -351,10 +354,7 @@ def deltas_vs_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def published_request_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request counts of the published grains (5m, 1h, 1d) recomputed from the logs."""
-    g = grains()
-    minutes = rollup.minute_table(validate.valid_requests(read_log_messages(spark, tables_dir)))
-    out = rollup.relabel_rollup(minutes, [g[n] for n in PUBLISHED_GRAINS], ["hostname", "httpcode"], ["count"])
-    return out
+    return jobs.log_stats(read_log_messages(spark, tables_dir), jobs.HTTPCODE)
 
 
 def published_vs_recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,3 +362,57 @@ def published_vs_recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     ours = published_request_stats(spark, tables_dir)
     published = latest_httpcode_totals(spark, tables_dir)
     return audit.compare_totals(ours, published, HTTPCODE_TOPICS, CODE_KEYS, "count", "recomputed")
+
+
+# --- jobs, stored tables and exports ---------------------------------------------------------
+
+
+def _stats_job(spark: SparkSession, tables_dir: str, kind: jobs.StatsKind) -> DataFrame:
+    out = new_run_dir(spark, f"{kind.name}_stats_job")
+    folders = jobs.run_stats_job(spark, read_log_messages(spark, tables_dir), out, kind)
+    return jobs.published_stats(spark, folders, kind)
+
+
+def httpcode_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill of the request-count job; returns the published 5m, 1h and 1d statistics."""
+    return _stats_job(spark, tables_dir, jobs.HTTPCODE)
+
+
+def bytes_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill of the traffic-volume job; returns the published 5m, 1h and 1d statistics."""
+    return _stats_job(spark, tables_dir, jobs.BYTES)
+
+
+def minute_stats_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores requests and bytes per minute, host and status, partitioned by day, and reads it back."""
+    table = f"{new_run_dir(spark, 'minute_stats_table')}/minute_stats"
+    valid = validate.valid_requests(read_log_messages(spark, tables_dir))
+    jobs.write_minute_table(rollup.minute_table(valid), table)
+    return jobs.read_minute_table(spark, table).select(*jobs.MINUTE_TABLE_SCHEMA.fieldNames())
+
+
+def _avro_export(spark: SparkSession, tables_dir: str, kind: jobs.StatsKind) -> DataFrame:
+    table = f"{new_run_dir(spark, f'{kind.name}_avro_export')}/{kind.name}_stats"
+    jobs.write_avro_stats(jobs.log_stats(read_log_messages(spark, tables_dir), kind), kind, table)
+    return jobs.read_avro_stats(spark, kind, table)
+
+
+def httpcode_avro_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request statistics of every published grain written as Avro files and read back."""
+    return _avro_export(spark, tables_dir, jobs.HTTPCODE)
+
+
+def bytes_avro_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte statistics of every published grain written as Avro files and read back."""
+    return _avro_export(spark, tables_dir, jobs.BYTES)
+
+
+def stats_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both jobs' published statistics as ``topic, key, value`` messages for the six topics.
+
+    Both come from one minute-level aggregation of the logs.
+    """
+    minutes = rollup.minute_table(validate.valid_requests(read_log_messages(spark, tables_dir)))
+    codes = jobs.grain_stats(minutes, jobs.HTTPCODE)
+    byts = jobs.grain_stats(minutes, jobs.BYTES)
+    return records.httpcode_records(codes, HTTPCODE_TOPICS).unionByName(records.bytes_records(byts, BYTES_TOPICS))
