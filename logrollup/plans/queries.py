@@ -28,7 +28,9 @@ from logrollup.schema import (
 from logrollup.plans import jobs
 from logrollup.session import new_run_dir
 from logrollup.sinks import records
-from logrollup.sources.tables import read_log_messages, read_table
+from logrollup import streaming
+from logrollup.schema import TABLE_SCHEMAS
+from logrollup.sources.tables import read_log_messages, read_table, stream_table
 
 # --- decoding and validation ----------------------------------------------------------------
 
@@ -416,3 +418,116 @@ def stats_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     codes = jobs.grain_stats(minutes, jobs.HTTPCODE)
     byts = jobs.grain_stats(minutes, jobs.BYTES)
     return records.httpcode_records(codes, HTTPCODE_TOPICS).unionByName(records.bytes_records(byts, BYTES_TOPICS))
+
+
+# --- streaming jobs, run to the end of the landed input --------------------------------------
+# Each starts its queries with an availableNow trigger over the landed table (one file per
+# trigger), waits for them, and returns what they published.
+
+_ONCE = {"availableNow": True}
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def _stream_job(spark: SparkSession, tables_dir: str, kind: jobs.StatsKind) -> DataFrame:
+    out = new_run_dir(spark, f"{kind.name}_stream_job")
+    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1)
+    queries = streaming.start_stats_stream_job(
+        spark, raw, kind, out, trigger=_ONCE, state_partitions=_state_partitions(spark)
+    )
+    streaming.await_all(queries)
+    return streaming.published_totals(spark, f"{out}/statistics", kind)
+
+
+def httpcode_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous request-count job; returns the latest published total of every key."""
+    return _stream_job(spark, tables_dir, jobs.HTTPCODE)
+
+
+def bytes_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous traffic-volume job; returns the latest published total of every key."""
+    return _stream_job(spark, tables_dir, jobs.BYTES)
+
+
+def dead_letter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous dead-letter routing; returns the dead-letter table."""
+    out = new_run_dir(spark, "dead_letter_stream")
+    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1)
+    q = streaming.start_reject_stream(
+        spark, raw, f"{out}/rejects", f"{out}/_checkpoints/rejects", trigger=_ONCE,
+        state_partitions=_state_partitions(spark),
+    )
+    streaming.await_all([q])
+    return streaming.read_dead_letters(spark, f"{out}/rejects")
+
+
+def minute_delta_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-trigger one-minute request counts; returns every trigger's rows with its batch_id."""
+    out = new_run_dir(spark, "minute_delta_stream")
+    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1)
+    q = streaming.start_minute_delta_stream(
+        spark, raw, f"{out}/deltas", f"{out}/_checkpoints/deltas", trigger=_ONCE,
+        state_partitions=_state_partitions(spark),
+    )
+    streaming.await_all([q])
+    return streaming.read_minute_deltas(spark, f"{out}/deltas")
+
+
+def _delta_rollup_stream(spark: SparkSession, tables_dir: str, kind: jobs.StatsKind, table: str) -> DataFrame:
+    out = new_run_dir(spark, f"delta_rollup_stream_{kind.name}")
+    deltas = stream_table(spark, tables_dir, table, max_files_per_trigger=1)
+    q = streaming.start_delta_rollup_stream(
+        spark, deltas, kind, f"{out}/statistics", f"{out}/_checkpoints/statistics", trigger=_ONCE,
+        state_partitions=_state_partitions(spark),
+    )
+    streaming.await_all([q])
+    return streaming.published_totals(spark, f"{out}/statistics", kind)
+
+
+def delta_rollup_stream_httpcode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running 5m, 1h and 1d request totals from the stream of one-minute partial counts."""
+    return _delta_rollup_stream(spark, tables_dir, jobs.HTTPCODE, "code_deltas")
+
+
+def delta_rollup_stream_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running 5m, 1h and 1d byte totals from the stream of one-minute partial bytes."""
+    return _delta_rollup_stream(spark, tables_dir, jobs.BYTES, "byte_deltas")
+
+
+def _current_totals_stream(spark: SparkSession, tables_dir: str, table: str, keys: list[str], measure: str) -> DataFrame:
+    out = new_run_dir(spark, f"current_totals_{table}")
+    updates = stream_table(spark, tables_dir, table, max_files_per_trigger=1)
+    q = streaming.start_current_totals_stream(
+        spark, updates, keys, [measure], f"{out}/current", f"{out}/_checkpoints/current", trigger=_ONCE,
+        state_partitions=_state_partitions(spark),
+    )
+    streaming.await_all([q])
+    schema = TABLE_SCHEMAS[table]
+    fields = [schema[k] for k in keys] + [schema[measure], schema["msg_time"]]
+    return streaming.read_current_totals(spark, f"{out}/current", T.StructType(fields), keys)
+
+
+def current_httpcode_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored table of current request totals kept up to date from the statistics topics."""
+    return _current_totals_stream(spark, tables_dir, "httpcode_updates", ["topic", *CODE_KEYS], "count")
+
+
+def current_bytes_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored table of current byte totals kept up to date from the statistics topics."""
+    return _current_totals_stream(spark, tables_dir, "bytes_updates", ["topic", *BYTE_KEYS], "bytes")
+
+
+def bounded_state_stream(spark: SparkSession, tables_dir: str, lateness: str = "1 day") -> DataFrame:
+    """Request-count job with state bounded by an event-time lateness limit; later rows are dropped.
+
+    Returns the latest published total of every key.
+    """
+    out = new_run_dir(spark, "bounded_state_stream")
+    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1)
+    queries = streaming.start_bounded_stats_streams(
+        spark, raw, jobs.HTTPCODE, out, lateness=lateness, trigger=_ONCE, state_partitions=_state_partitions(spark)
+    )
+    streaming.await_all(queries)
+    return streaming.published_totals(spark, f"{out}/statistics", jobs.HTTPCODE)
