@@ -15,9 +15,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of a landed topic table with its declared schema (no schema inference)."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of a landed topic table with its declared schema (no schema inference).
+
+    With ``spread``, an input that yields fewer splits than the session has cores (a few large
+    row groups) is spread round-robin over all cores before any per-row work. Large inputs have
+    far more splits than cores and are read as they are, without a shuffle.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Repartition round-robin to the default parallelism when the input has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
