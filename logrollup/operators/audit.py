@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logrollup.operators.rollup import MINUTE, fan_out
 from logrollup.schema import MESSAGE_ID
 
 
@@ -38,18 +39,26 @@ def compare_totals(
     return joined.where(differs).select("grain", *keys, ours_name, published_name)
 
 
-def grain_totals(code_stats: DataFrame, byte_stats: DataFrame) -> DataFrame:
+def grain_totals(minutes: DataFrame, target_grains: Sequence) -> DataFrame:
     """Per grain: row counts of the request and byte statistics and their request and byte totals.
 
-    Inputs carry ``grain``; the result has ``grain, code_rows, byte_rows, requests, bytes``.
+    ``minutes`` are numeric minute counts (``rollup.minute_counts``). One fan-out over all grains
+    feeds the request-level grouping; the per-host rows and the per-grain summary are grouped from
+    its (already small) result. Returns ``grain, code_rows, byte_rows, requests, bytes``.
     """
-    codes = code_stats.groupBy("grain").agg(
-        F.count(F.lit(1)).alias("code_rows"), F.sum("count").cast(T.LongType()).alias("requests")
+    fanned = fan_out(minutes, MINUTE, target_grains, ["hostname", "httpcode", "count", "bytes"])
+    codes = fanned.groupBy("grain", "start", "hostname", "httpcode").agg(
+        F.sum("count").alias("count"), F.sum("bytes").alias("bytes")
     )
-    byts = byte_stats.groupBy("grain").agg(
-        F.count(F.lit(1)).alias("byte_rows"), F.sum("bytes").cast(T.LongType()).alias("bytes")
+    hosts = codes.groupBy("grain", "start", "hostname").agg(
+        F.count(F.lit(1)).alias("codes"), F.sum("count").alias("count"), F.sum("bytes").alias("bytes")
+    )
+    return hosts.groupBy("grain").agg(
+        F.sum("codes").cast(T.LongType()).alias("code_rows"),
+        F.count(F.lit(1)).alias("byte_rows"),
+        F.sum("count").cast(T.LongType()).alias("requests"),
+        F.sum("bytes").cast(T.LongType()).alias("bytes"),
     )
-    return codes.join(byts, "grain", "full_outer").select("grain", "code_rows", "byte_rows", "requests", "bytes")
 
 
 def reject_rate_hourly(verdicts: DataFrame) -> DataFrame:

@@ -69,46 +69,54 @@ def bytes_served(valid: DataFrame, grain: Grain) -> DataFrame:
     return time_rollup(valid, grain, [F.col("host").alias("hostname")], [bytes_measure()])
 
 
+MINUTE = "_minute"
+
+
+def minute_counts(valid: DataFrame) -> DataFrame:
+    """Requests and bytes per minute (numeric start), host and status, over distinct valid requests.
+
+    ``_minute, hostname, httpcode, count, bytes``; the minute start stays numeric so that coarser
+    grains can be derived without rendering and re-reading labels.
+    """
+    start = F.unix_seconds(F.col("event_time"))
+    return valid.groupBy(
+        (start - F.pmod(start, F.lit(60))).alias(MINUTE), F.col("host").alias("hostname"), F.col("status").alias("httpcode")
+    ).agg(count_measure(), bytes_measure())
+
+
 def minute_table(valid: DataFrame, label_offset: str = DEFAULT_LABEL_OFFSET) -> DataFrame:
     """Requests and bytes per minute, host and status from one pass over distinct valid requests.
 
     ``stat_date, hostname, httpcode, count, bytes``. Summing ``bytes`` over ``httpcode`` gives the
     per-host bytes; relabelling ``stat_date`` gives any coarser grain.
     """
-    return time_rollup(
-        valid,
-        grains(label_offset)["1m"],
-        [F.col("host").alias("hostname"), F.col("status").alias("httpcode")],
-        [count_measure(), bytes_measure()],
+    minute = grains(label_offset)["1m"]
+    return minute_counts(valid).select(
+        minute.label(F.col(MINUTE)).alias("stat_date"), "hostname", "httpcode", "count", "bytes"
     )
 
 
-def relabel_rollup(
-    stats: DataFrame,
+def fan_out(df: DataFrame, epoch_col: str, target_grains: Sequence[Grain], carried: Sequence[str]) -> DataFrame:
+    """One row per input row and grain: ``grain, start, render`` plus the carried columns."""
+    e = F.col(epoch_col)
+    fan = F.array(
+        *[F.struct(F.lit(g.name).alias("grain"), g.start(e).alias("start"), F.lit(g.render).alias("render")) for g in target_grains]
+    )
+    return df.select(F.inline(fan), *carried)
+
+
+def grains_rollup(
+    df: DataFrame,
+    epoch_col: str,
     target_grains: Sequence[Grain],
     dimensions: Sequence[str],
     sums: Sequence[str],
-    label_offset: str = DEFAULT_LABEL_OFFSET,
 ) -> DataFrame:
-    """Roll additive statistics labelled ``stat_date`` up to several coarser grains at once.
+    """Sum additive columns per grain, bucket and dimensions in a single grouping.
 
-    Each row's label is read back as a time at ``label_offset``; rows whose label is not a valid
-    time are left out. The rows are fanned out once per target grain and aggregated in a single
-    grouping on (grain, bucket, dimensions), so every input row counts once at every grain.
-    Returns ``grain, stat_date, <dimensions>, <sums>``.
+    Every input row counts once at every grain. Returns ``grain, stat_date, <dimensions>, <sums>``.
     """
-    epoch = label_epoch(F.col("stat_date"), label_offset)
-    fan = F.array(
-        *[
-            F.struct(F.lit(g.name).alias("grain"), g.start(F.col("_t")).alias("start"), F.lit(g.render).alias("render"))
-            for g in target_grains
-        ]
-    )
-    exploded = (
-        stats.select(epoch.alias("_t"), *dimensions, *sums)
-        .where(F.col("_t").isNotNull())
-        .select(F.inline(fan), *dimensions, *sums)
-    )
+    exploded = fan_out(df, epoch_col, target_grains, [*dimensions, *sums])
     grouped = exploded.groupBy("grain", "start", "render", *dimensions).agg(
         *[F.sum(F.col(s)).cast(T.LongType()).alias(s) for s in sums]
     )
@@ -117,6 +125,23 @@ def relabel_rollup(
     )
 
 
+def relabel_rollup(
+    stats: DataFrame,
+    target_grains: Sequence[Grain],
+    dimensions: Sequence[str],
+    sums: Sequence[str],
+    label_offset: str = DEFAULT_LABEL_OFFSET,
+) -> DataFrame:
+    """Roll additive statistics labelled ``stat_date`` up to several coarser grains at once.
+
+    Each row's label is read back as a time at ``label_offset``; rows whose label is not a valid
+    time are left out. Returns ``grain, stat_date, <dimensions>, <sums>``.
+    """
+    epoch = label_epoch(F.col("stat_date"), label_offset)
+    timed = stats.select(epoch.alias("_t"), *dimensions, *sums).where(F.col("_t").isNotNull())
+    return grains_rollup(timed, "_t", target_grains, dimensions, sums)
+
+
 def merge_partials(deltas: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Add up partial statistics per key; ``deltas`` must hold one row per distinct message."""
     return deltas.groupBy(*keys).agg(F.sum(F.col(measure)).cast(T.LongType()).alias(measure))

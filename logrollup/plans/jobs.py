@@ -3,9 +3,11 @@ minute table, Avro export and statistics topic records.
 
 A statistics job reads the log topic once, decodes and validates every message, and writes two
 kinds of output from that single pass: the dead-letter table and one statistics table per grain.
-The per-message verdict (narrow for valid messages, raw key and value only for rejects) is
-checkpointed to the shared folder, so the JSON is parsed once and a lost executor never forces a
-re-read of the source. Statistics for every grain come from one minute-level aggregation.
+The per-message verdict (narrow for valid messages, raw key and value only for rejects) is stored
+as a Parquet table in the shared folder (``spark.checkpoint.dir``), which cuts the lineage: the
+JSON is parsed once, and a lost executor never forces a re-read of the source. Statistics for
+every grain come from one minute-level aggregation. The working table is removed when the run
+ends.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +34,7 @@ from logrollup.schema import (
     MESSAGE_ID,
     PUBLISHED_GRAINS,
 )
-from logrollup.session import shared_dir
+from logrollup.session import new_run_dir, remove_own_folder
 from logrollup.sinks.publish import AVRO_FORMAT, read_current, write_version
 
 REJECT_SCHEMA = T.StructType(
@@ -101,14 +104,15 @@ def grain_stats(
     label_offset: str = DEFAULT_LABEL_OFFSET,
     day_boundary: str = "utc",
 ) -> DataFrame:
-    """Statistics of several grains from the minute table: ``grain, stat_date, <dims>, <measure>``."""
+    """Statistics of several grains from numeric minute counts (``rollup.minute_counts``):
+    ``grain, stat_date, <dims>, <measure>``."""
     g = grains(label_offset, day_boundary)
-    return rollup.relabel_rollup(minutes, [g[n] for n in grain_names], list(kind.dimensions), [kind.measure], label_offset)
+    return rollup.grains_rollup(minutes, rollup.MINUTE, [g[n] for n in grain_names], list(kind.dimensions), [kind.measure])
 
 
 def log_stats(raw: DataFrame, kind: StatsKind, label_offset: str = DEFAULT_LABEL_OFFSET, day_boundary: str = "utc"):
     """Published-grain statistics straight from raw messages (no output written)."""
-    minutes = rollup.minute_table(validate.valid_requests(raw), label_offset)
+    minutes = rollup.minute_counts(validate.valid_requests(raw))
     return grain_stats(minutes, kind, PUBLISHED_GRAINS, label_offset, day_boundary)
 
 
@@ -130,19 +134,25 @@ def run_stats_job(
     """
     reject_output = reject_output or kind.reject_output
     grain_outputs = dict(grain_outputs or kind.grain_outputs)
-    shared_dir(spark)  # checkpoints need the shared folder
-    verdicts = message_verdicts(raw).checkpoint(eager=True)
-
-    rejects = verdicts.where(F.col("error_code").isNotNull()).select(*REJECT_COLUMNS)
-    folders = {"rejects": f"{output_dir}/{reject_output}"}
-    write_version(rejects, folders["rejects"])
-
-    valid = verdicts.where(F.col("error_code").isNull()).select(*MESSAGE_ID, "event_time", "host", "status", "bytes")
-    minutes = rollup.minute_table(valid, label_offset)
-    stats = grain_stats(minutes, kind, tuple(grain_outputs), label_offset, day_boundary).checkpoint(eager=True)
-    for grain, name in grain_outputs.items():
-        folders[grain] = f"{output_dir}/{name}"
-        write_version(stats.where(F.col("grain") == grain).select(*kind.schema.fieldNames()), folders[grain])
+    work = new_run_dir(spark, f"{kind.name}-stats-job-work")
+    try:
+        # One pass over the source: the verdict of every message, stored in the shared folder.
+        message_verdicts(raw).write.parquet(f"{work}/verdicts")
+        verdicts = spark.read.parquet(f"{work}/verdicts")
+
+        rejects = verdicts.where(F.col("error_code").isNotNull()).select(*REJECT_COLUMNS)
+        folders = {"rejects": f"{output_dir}/{reject_output}"}
+        write_version(rejects, folders["rejects"])
+
+        valid = verdicts.where(F.col("error_code").isNull()).select("event_time", "host", "status", "bytes")
+        stats = grain_stats(rollup.minute_counts(valid), kind, tuple(grain_outputs), label_offset, day_boundary)
+        stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+        for grain, name in grain_outputs.items():
+            folders[grain] = f"{output_dir}/{name}"
+            write_version(stats.where(F.col("grain") == grain).select(*kind.schema.fieldNames()), folders[grain])
+        stats.unpersist()
+    finally:
+        remove_own_folder(spark, work)
     return folders
 
 

@@ -230,23 +230,11 @@ def host_traffic_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("stat_date", "hostname", "requests", "bytes")
 
 
-def all_grain_stats(spark: SparkSession, tables_dir: str, names=("1m", "5m", "1h", "1d", "1d_local")):
-    """Request and byte statistics of several grains from one minute-level aggregation.
-
-    Returns (codes, bytes) frames with a ``grain`` column.
-    """
-    g = grains()
-    minutes = rollup.minute_table(validate.valid_requests(read_log_messages(spark, tables_dir)))
-    targets = [g[n] for n in names]
-    codes = rollup.relabel_rollup(minutes, targets, ["hostname", "httpcode"], ["count", "bytes"])
-    byts = rollup.relabel_rollup(minutes, targets, ["hostname"], ["bytes"])
-    return codes.drop("bytes"), byts
-
-
 def grain_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per grain: statistics row counts and request and byte totals, which must agree."""
-    codes, byts = all_grain_stats(spark, tables_dir)
-    return audit.grain_totals(codes, byts)
+    g = grains()
+    minutes = rollup.minute_counts(validate.valid_requests(read_log_messages(spark, tables_dir)))
+    return audit.grain_totals(minutes, [g[n] for n in ("1m", "5m", "1h", "1d", "1d_local")])
 
 
 # --- operational reports ---------------------------------------------------------------------
@@ -414,7 +402,7 @@ def stats_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both come from one minute-level aggregation of the logs.
     """
-    minutes = rollup.minute_table(validate.valid_requests(read_log_messages(spark, tables_dir)))
+    minutes = rollup.minute_counts(validate.valid_requests(read_log_messages(spark, tables_dir)))
     codes = jobs.grain_stats(minutes, jobs.HTTPCODE)
     byts = jobs.grain_stats(minutes, jobs.BYTES)
     return records.httpcode_records(codes, HTTPCODE_TOPICS).unionByName(records.bytes_records(byts, BYTES_TOPICS))

@@ -57,7 +57,22 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+_MADE_HERE: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run of one job."""
     stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
-    return f"{shared_dir(spark)}/{purpose}-{stamp}-{uuid.uuid4().hex[:8]}"
+    folder = f"{shared_dir(spark)}/{purpose}-{stamp}-{uuid.uuid4().hex[:8]}"
+    _MADE_HERE.add(folder)
+    return folder
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that ``new_run_dir`` handed out in this process, and nothing else."""
+    if folder not in _MADE_HERE:
+        raise ValueError(f"refusing to remove a folder this run did not make: {folder}")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _MADE_HERE.discard(folder)

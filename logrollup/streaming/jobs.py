@@ -33,7 +33,7 @@ from logrollup.functions.keys import stats_key
 from logrollup.functions.timebuckets import DEFAULT_LABEL_OFFSET, Grain, grains, render_label
 from logrollup.operators import validate
 from logrollup.operators.latest import latest_per_key
-from logrollup.operators.rollup import relabel_rollup
+from logrollup.operators.rollup import fan_out, relabel_rollup
 from logrollup.plans.jobs import REJECT_COLUMNS, REJECT_SCHEMA, StatsKind
 from logrollup.schema import MESSAGE_ID, PUBLISHED_GRAINS
 from logrollup.sinks.publish import read_current, write_version
@@ -90,12 +90,9 @@ def running_totals(
     time_col: str = "event_time",
 ) -> DataFrame:
     """All grains in one stateful aggregation: ``grain, stat_date, <dims>, <measure>``."""
-    e = F.unix_seconds(F.col(time_col))
-    fan = F.array(
-        *[F.struct(F.lit(g.name).alias("grain"), g.start(e).alias("start"), F.lit(g.render).alias("render")) for g in grain_list]
-    )
     carried = [c for c in (*kind.dimensions, kind.measure) if c in requests.columns]
-    exploded = requests.select(F.inline(fan), *dict.fromkeys(carried))
+    timed = requests.select(F.unix_seconds(F.col(time_col)).alias("_t"), *dict.fromkeys(carried))
+    exploded = fan_out(timed, "_t", grain_list, list(dict.fromkeys(carried)))
     agg = exploded.groupBy("grain", "start", "render", *kind.dimensions).agg(_measure(kind))
     return agg.select("grain", render_label(F.col("start"), F.col("render")).alias("stat_date"), *kind.dimensions, kind.measure)
 

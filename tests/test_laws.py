@@ -56,7 +56,7 @@ def test_laws(spark, msgs, seed):
 
     requests = validate.valid_requests(raw)
     g = grains()
-    minutes = rollup.minute_table(requests)
+    minutes = rollup.minute_counts(requests)
     cascade = jobs.grain_stats(minutes, jobs.HTTPCODE, ("5m", "1h", "1d"))
     for name in ("1m", "5m", "1h", "1d", "1d_local"):
         direct = rollup.request_counts(requests, g[name])
