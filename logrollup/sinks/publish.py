@@ -9,7 +9,7 @@ that holds it. So
 * a rerun of one day, or a replayed streaming batch, replaces just that partition,
 * readers never see a half-written version, and nothing is ever removed.
 
-Old versions stay until an operator prunes them; folder listing happens on the driver, from
+Old versions stay until an operator prunes them; folder listing happens on the Spark driver, from
 metadata only.
 """
 

@@ -171,7 +171,7 @@ def test_ipv4(spark, ip, ok):
 
 
 def py_varint(n: int) -> bytes:
-    """Reference Avro long encoding, written out directly."""
+    """Avro long encoding written out in plain Python."""
     z = (n << 1) ^ (n >> 63)
     z &= (1 << 64) - 1
     out = bytearray()
@@ -186,7 +186,7 @@ def py_varint(n: int) -> bytes:
 
 
 @pytest.mark.parametrize("n", [0, 1, -1, 63, 64, -64, -65, 200, 300, 2**31 - 1, -(2**31), 2**62, 2**63 - 1, -(2**63)])
-def test_varint_matches_reference_encoding(spark, n):
+def test_varint_matches_plain_python_encoding(spark, n):
     got = one_column(spark, [n], varint_long, "long")[0]
     assert bytes(got) == py_varint(n)
 

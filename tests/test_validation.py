@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logrollup.operators import validate
 from logrollup.schema import LOG_MESSAGES_SCHEMA
 
-# A well-formed request; each case below changes it.
+# A made-up, well-formed request for the tests; each case below changes it.
 BASE = {
     "ip": "192.0.2.1",
     "timestamp": "2024-12-30T06:19:01Z",
