@@ -421,7 +421,7 @@ def _state_partitions(spark: SparkSession) -> int:
 
 def _stream_job(spark: SparkSession, tables_dir: str, kind: jobs.StatsKind) -> DataFrame:
     out = new_run_dir(spark, f"{kind.name}_stream_job")
-    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1)
+    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1, spread_to=_state_partitions(spark))
     queries = streaming.start_stats_stream_job(
         spark, raw, kind, out, trigger=_ONCE, state_partitions=_state_partitions(spark)
     )
@@ -442,7 +442,7 @@ def bytes_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dead_letter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous dead-letter routing; returns the dead-letter table."""
     out = new_run_dir(spark, "dead_letter_stream")
-    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1)
+    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1, spread_to=_state_partitions(spark))
     q = streaming.start_reject_stream(
         spark, raw, f"{out}/rejects", f"{out}/_checkpoints/rejects", trigger=_ONCE,
         state_partitions=_state_partitions(spark),
@@ -454,7 +454,7 @@ def dead_letter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minute_delta_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-trigger one-minute request counts; returns every trigger's rows with its batch_id."""
     out = new_run_dir(spark, "minute_delta_stream")
-    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1)
+    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1, spread_to=_state_partitions(spark))
     q = streaming.start_minute_delta_stream(
         spark, raw, f"{out}/deltas", f"{out}/_checkpoints/deltas", trigger=_ONCE,
         state_partitions=_state_partitions(spark),
@@ -465,7 +465,7 @@ def minute_delta_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _delta_rollup_stream(spark: SparkSession, tables_dir: str, kind: jobs.StatsKind, table: str) -> DataFrame:
     out = new_run_dir(spark, f"delta_rollup_stream_{kind.name}")
-    deltas = stream_table(spark, tables_dir, table, max_files_per_trigger=1)
+    deltas = stream_table(spark, tables_dir, table, max_files_per_trigger=1, spread_to=_state_partitions(spark))
     q = streaming.start_delta_rollup_stream(
         spark, deltas, kind, f"{out}/statistics", f"{out}/_checkpoints/statistics", trigger=_ONCE,
         state_partitions=_state_partitions(spark),
@@ -486,7 +486,7 @@ def delta_rollup_stream_bytes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _current_totals_stream(spark: SparkSession, tables_dir: str, table: str, keys: list[str], measure: str) -> DataFrame:
     out = new_run_dir(spark, f"current_totals_{table}")
-    updates = stream_table(spark, tables_dir, table, max_files_per_trigger=1)
+    updates = stream_table(spark, tables_dir, table, max_files_per_trigger=1, spread_to=_state_partitions(spark))
     q = streaming.start_current_totals_stream(
         spark, updates, keys, [measure], f"{out}/current", f"{out}/_checkpoints/current", trigger=_ONCE,
         state_partitions=_state_partitions(spark),
@@ -513,7 +513,7 @@ def bounded_state_stream(spark: SparkSession, tables_dir: str, lateness: str = "
     Returns the latest published total of every key.
     """
     out = new_run_dir(spark, "bounded_state_stream")
-    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1)
+    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1, spread_to=_state_partitions(spark))
     queries = streaming.start_bounded_stats_streams(
         spark, raw, jobs.HTTPCODE, out, lateness=lateness, trigger=_ONCE, state_partitions=_state_partitions(spark)
     )

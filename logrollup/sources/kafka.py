@@ -13,21 +13,30 @@ from pyspark.sql import functions as F
 from logrollup.schema import MSG_KEY, MSG_OFFSET, MSG_PARTITION, MSG_TIME
 
 
-def kafka_reader_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
-    """Options for reading a topic from the earliest offset, committed records only."""
-    return {
+def kafka_reader_options(bootstrap_servers: str, topic: str, min_partitions: int | None = None) -> dict[str, str]:
+    """Options for reading a topic from the earliest offset, committed records only.
+
+    ``min_partitions`` splits large topic partitions over more Spark tasks, so that a topic with
+    few partitions still parses on every core.
+    """
+    options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "kafka.isolation.level": "read_committed",
         "failOnDataLoss": "true",
     }
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return options
 
 
-def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, streaming: bool = True) -> DataFrame:
+def read_topic(
+    spark: SparkSession, bootstrap_servers: str, topic: str, streaming: bool = True, min_partitions: int | None = None
+) -> DataFrame:
     """A topic as key, value text and message coordinates (the landed-table layout)."""
     reader = spark.readStream if streaming else spark.read
-    raw = reader.format("kafka").options(**kafka_reader_options(bootstrap_servers, topic)).load()
+    raw = reader.format("kafka").options(**kafka_reader_options(bootstrap_servers, topic, min_partitions)).load()
     return from_kafka_frame(raw)
 
 

@@ -41,14 +41,18 @@ def stream_table(
     tables_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """The same table as a file stream: each newly landed part file becomes input.
 
     The path is given as a one-name glob so that a table landed as a single file and one landed as
-    a folder of part files are both accepted by the file stream source.
+    a folder of part files are both accepted by the file stream source. ``spread_to`` spreads each
+    micro-batch round-robin over that many tasks before any per-row work, for triggers that hold
+    only a few large files.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     base, leaf = tables_dir.rstrip("/"), f"{name}.parquet"
-    return reader.parquet(f"{base}/{{{leaf}}}")
+    df = reader.parquet(f"{base}/{{{leaf}}}")
+    return df.repartition(spread_to) if spread_to else df
