@@ -41,3 +41,15 @@ def bytes_records(stats: DataFrame, topics: Mapping[str, str], schema_id: int =
         stats_key(F.col("stat_date"), F.col("hostname")).alias("key"),
         registry_frame(schema_id, body).alias("value"),
     )
+
+
+def reject_records(rejects: DataFrame, topic: str) -> DataFrame:
+    """Dead-letter messages: ``topic, key, value`` with the raw key and value unchanged.
+
+    The reason travels in the dead-letter table; topic messages carry the original record only.
+    """
+    return rejects.select(
+        F.lit(topic).alias("topic"),
+        F.col("msg_key").alias("key"),
+        F.encode(F.col("value"), "UTF-8").alias("value"),
+    )

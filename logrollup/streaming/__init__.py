@@ -4,6 +4,8 @@ current published totals and the opt-in bounded-state variant."""
 from logrollup.streaming.jobs import (
     await_all,
     bounded_totals,
+    observe_ingest,
+    trigger_throughput,
     published_totals,
     read_current_totals,
     read_dead_letters,
@@ -22,6 +24,8 @@ from logrollup.streaming.jobs import (
 __all__ = [
     "await_all",
     "bounded_totals",
+    "observe_ingest",
+    "trigger_throughput",
     "published_totals",
     "read_current_totals",
     "read_dead_letters",

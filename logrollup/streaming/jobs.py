@@ -125,6 +125,25 @@ def published_totals(spark: SparkSession, table_dir: str, kind: StatsKind) -> Da
     return latest.select("grain", *kind.schema.fieldNames())
 
 
+INGEST_METRICS = "ingest"
+
+
+def observe_ingest(requests: DataFrame) -> DataFrame:
+    """Count valid requests per trigger as observed metrics (read from the query's progress)."""
+    return requests.observe(INGEST_METRICS, F.count(F.lit(1)).alias("valid_messages"))
+
+
+def trigger_throughput(progress, trigger_seconds: int) -> dict[str, int]:
+    """Valid messages of one trigger and the whole per-second rate over the trigger interval.
+
+    ``progress`` is an entry of ``query.recentProgress`` (or its JSON form as a dict).
+    """
+    observed = progress["observedMetrics"] if isinstance(progress, Mapping) else progress.observedMetrics
+    metrics = (observed or {}).get(INGEST_METRICS)
+    count = int(metrics["valid_messages"]) if metrics is not None else 0
+    return {"valid_messages": count, "per_second": count // trigger_seconds}
+
+
 def start_stats_stream(
     spark: SparkSession,
     raw: DataFrame,
@@ -140,7 +159,7 @@ def start_stats_stream(
     """Start the running-totals query of one job over a stream of raw messages."""
     topics = dict(topics or kind.grain_outputs)
     g = grains(label_offset, day_boundary)
-    totals = running_totals(valid_request_stream(raw), kind, [g[n] for n in topics])
+    totals = running_totals(observe_ingest(valid_request_stream(raw)), kind, [g[n] for n in topics])
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(stats_publisher(table_dir, kind, topics))

@@ -159,3 +159,10 @@ def test_kafka_frames_without_a_broker(spark):
     assert (landed.msg_partition, landed.msg_offset, landed.msg_key, landed.value) == (3, 17, "k", '{"ip":"1.2.3.4"}')
     out = to_kafka_frame(spark.createDataFrame([("T_JOB_5M_BYTES", "a_b", bytearray(b"\x00"))], "topic string, key string, value binary"))
     assert out.dtypes == [("topic", "string"), ("key", "binary"), ("value", "binary")]
+
+
+def test_reject_records_keep_raw_key_and_value(spark):
+    rejects = queries.rejected_logs(spark, data_dir("odd"))
+    recs = records.reject_records(rejects, "HTTPCODE_VALIDATOR_FAILED")
+    got = {(r.key, None if r.value is None else bytes(r.value).decode()) for r in recs.collect()}
+    assert got == {(r.msg_key, r.value) for r in rejects.collect()}

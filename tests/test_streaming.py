@@ -203,3 +203,14 @@ def test_bounded_state_drops_rows_past_the_lateness_limit(spark, scratch_dir):
     totals = {(r.grain, r.stat_date): r["count"] for r in streaming.published_totals(spark, f"{out}/statistics", jobs.HTTPCODE).collect()}
     assert totals[("1d", "202501050000")] == 3
     assert ("1d", "202501030000") not in totals
+
+
+def test_throughput_is_observed_per_trigger(spark, scratch_dir):
+    tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
+    land_logs(tables, range(4))
+    raw = stream_table(spark, tables, "log_messages", max_files_per_trigger=1)
+    q = streaming.start_stats_stream(spark, raw, jobs.BYTES, f"{out}/s", f"{out}/_ck", trigger=ONCE, state_partitions=2)
+    streaming.await_all([q])
+    counts = [streaming.trigger_throughput(p, 5)["valid_messages"] for p in q.recentProgress if p.numInputRows]
+    assert counts == [2, 1, 1, 1]
+    assert streaming.trigger_throughput({"observedMetrics": {"ingest": {"valid_messages": 12}}}, 5) == {"valid_messages": 12, "per_second": 2}
