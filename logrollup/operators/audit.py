@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logrollup.operators.rollup import MINUTE, fan_out
+from logrollup.operators.rollup import MINUTE, fan_out, time_rollup
 from logrollup.schema import MESSAGE_ID
 
 
@@ -117,3 +117,28 @@ def redelivered(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+def error_rates(valid: DataFrame, grain) -> DataFrame:
+    """Requests, client errors (4xx), server errors (5xx) and the error share per bucket and host.
+
+    ``valid`` holds one row per distinct valid request. One aggregation, partial before the
+    shuffle, so a busy host is combined map-side.
+    """
+    status = F.col("status")
+    client = F.sum(status.between(400, 499).cast(T.LongType())).alias("client_errors")
+    server = F.sum(status.between(500, 599).cast(T.LongType())).alias("server_errors")
+    out = time_rollup(valid, grain, [F.col("host").alias("hostname")], [F.count(F.lit(1)).alias("requests"), client, server])
+    share = (F.col("client_errors") + F.col("server_errors")) / F.col("requests")
+    return out.withColumn("error_share", share.cast(T.DoubleType()))
+
+
+def top_hosts(per_host: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` hosts serving the most bytes in each bucket (ties: more requests, then host name).
+
+    ``per_host`` has ``stat_date, hostname, requests, bytes`` (one row per bucket and host, so each
+    window partition holds one bucket's hosts, never raw requests).
+    """
+    order = Window.partitionBy("stat_date").orderBy(F.desc("bytes"), F.desc("requests"), F.asc("hostname"))
+    ranked = per_host.withColumn("rank", F.row_number().over(order).cast(T.LongType()))
+    return ranked.where(F.col("rank") <= n).select("stat_date", "rank", "hostname", "requests", "bytes")

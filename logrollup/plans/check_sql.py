@@ -383,3 +383,22 @@ WHERE o.count IS DISTINCT FROM p.count"""
 
 DELTAS_VS_PUBLISHED_SQL = _disagreements(CODE_DELTAS_PER_GRAIN_SQL, "from_deltas")
 LOGS_VS_PUBLISHED_SQL = _disagreements(PUBLISHED_REQUEST_COUNTS_SQL, "recomputed")
+
+HOURLY_HOST_ERROR_RATES_SQL = _with(
+    f"""SELECT {_GRAIN_LABEL['1h']} AS stat_date, host AS hostname, count(*) AS requests,
+  count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+  CAST(count(*) FILTER (WHERE status BETWEEN 400 AND 599) AS DOUBLE) / count(*) AS error_share
+FROM valid GROUP BY ALL"""
+)
+
+TOP_HOSTS_PER_DAY_SQL = _with(
+    f""", per_host AS (
+  SELECT {_GRAIN_LABEL['1d']} AS stat_date, host AS hostname, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
+  FROM valid GROUP BY ALL
+)
+SELECT stat_date, rank, hostname, requests, bytes FROM (
+  SELECT *, row_number() OVER (PARTITION BY stat_date ORDER BY bytes DESC, requests DESC, hostname ASC) AS rank
+  FROM per_host
+) WHERE rank <= 10"""
+)

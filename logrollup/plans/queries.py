@@ -240,6 +240,22 @@ def grain_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- operational reports ---------------------------------------------------------------------
 
 
+def host_error_rate_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and hour: requests, 4xx and 5xx answers and the share of errors among them."""
+    valid = validate.valid_requests(read_log_messages(spark, tables_dir))
+    return audit.error_rates(valid, grains()["1h"])
+
+
+def top_hosts_1d(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ten hosts serving the most bytes on each published day, with their requests."""
+    valid = validate.valid_requests(read_log_messages(spark, tables_dir))
+    per_host = rollup.time_rollup(
+        valid, grains()["1d"], [F.col("host").alias("hostname")], [rollup.count_measure().alias("requests"), rollup.bytes_measure()]
+    )
+    return audit.top_hosts(per_host, n)
+
+
+
 def reject_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct, valid and rejected messages per arrival hour."""
     checked = validate.validated(read_log_messages(spark, tables_dir), keep=("msg_time",))

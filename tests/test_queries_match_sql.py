@@ -68,6 +68,8 @@ CHECKS = {
     "delta_rollup_stream_bytes": "BYTE_DELTAS_PER_GRAIN_SQL",
     "current_httpcode_totals_stream": "LATEST_REQUEST_TOTALS_SQL",
     "current_bytes_totals_stream": "LATEST_BYTE_TOTALS_SQL",
+    "host_error_rate_1h": "HOURLY_HOST_ERROR_RATES_SQL",
+    "top_hosts_1d": "TOP_HOSTS_PER_DAY_SQL",
 }
 
 
