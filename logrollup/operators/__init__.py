@@ -44,6 +44,7 @@ __all__ = [
     "reject_rate_hourly",
     "rejected_logs",
     "rejected_rows",
+    "reject_summary",
     "relabel_rollup",
     "request_counts",
     "time_rollup",

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,11 +145,13 @@ def run_stats_job(
 
         valid = verdicts.where(F.col("error_code").isNull()).select("event_time", "host", "status", "bytes")
         stats = grain_stats(rollup.minute_counts(valid), kind, tuple(grain_outputs), label_offset, day_boundary)
-        stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+        # All grains in one aggregation, stored once; each output then reads its own grain folder.
+        stats.write.partitionBy("grain").parquet(f"{work}/stats")
+        stored = spark.read.schema(T.StructType([*kind.schema.fields, T.StructField("grain", T.StringType())]))
         for grain, name in grain_outputs.items():
             folders[grain] = f"{output_dir}/{name}"
-            write_version(stats.where(F.col("grain") == grain).select(*kind.schema.fieldNames()), folders[grain])
-        stats.unpersist()
+            one_grain = stored.parquet(f"{work}/stats").where(F.col("grain") == grain)
+            write_version(one_grain.select(*kind.schema.fieldNames()), folders[grain])
     finally:
         remove_own_folder(spark, work)
     return folders

@@ -166,3 +166,13 @@ def test_reject_records_keep_raw_key_and_value(spark):
     recs = records.reject_records(rejects, "HTTPCODE_VALIDATOR_FAILED")
     got = {(r.key, None if r.value is None else bytes(r.value).decode()) for r in recs.collect()}
     assert got == {(r.msg_key, r.value) for r in rejects.collect()}
+
+
+def test_stats_job_with_no_valid_message(spark, scratch_dir):
+    # made-up input in which every message is rejected
+    from logrollup.schema import LOG_MESSAGES_SCHEMA
+
+    raw = spark.createDataFrame([(0, 0, None, None, "[1]"), (0, 1, None, None, None)], LOG_MESSAGES_SCHEMA)
+    folders = jobs.run_stats_job(spark, raw, f"{scratch_dir}/out", jobs.HTTPCODE)
+    assert jobs.published_stats(spark, folders, jobs.HTTPCODE).count() == 0
+    assert jobs.published_rejects(spark, folders).count() == 2

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import collections
 import datetime
-import os
 
 import pytest
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import glob
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from logrollup import streaming

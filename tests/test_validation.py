@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from logrollup.operators import validate
 from logrollup.schema import LOG_MESSAGES_SCHEMA
