@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logrollup.functions.fields import is_ipv4, iso_event_time
-from logrollup.functions.timebuckets import grains, label_epoch
+from logrollup.functions.timebuckets import grains, label_epoch, render_label
 from logrollup.operators import audit, rollup, validate
 from logrollup.operators.latest import latest_per_key
 from logrollup.schema import (
@@ -416,12 +416,27 @@ def bytes_avro_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stats_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both jobs' published statistics as ``topic, key, value`` messages for the six topics.
 
-    Both come from one minute-level aggregation of the logs.
+    One pass: the minute counts are fanned out to every published grain and aggregated once with
+    two grouping sets, per host and status (request counts) and per host (bytes).
     """
+    g = grains()
     minutes = rollup.minute_counts(validate.valid_requests(read_log_messages(spark, tables_dir)))
-    codes = jobs.grain_stats(minutes, jobs.HTTPCODE)
-    byts = jobs.grain_stats(minutes, jobs.BYTES)
-    return records.httpcode_records(codes, HTTPCODE_TOPICS).unionByName(records.bytes_records(byts, BYTES_TOPICS))
+    fanned = rollup.fan_out(minutes, rollup.MINUTE, [g[n] for n in PUBLISHED_GRAINS], ["hostname", "httpcode", "count", "bytes"])
+    both = fanned.groupingSets(
+        [["grain", "start", "render", "hostname", "httpcode"], ["grain", "start", "render", "hostname"]],
+        "grain", "start", "render", "hostname", "httpcode",
+    ).agg(
+        F.sum("count").cast(T.LongType()).alias("count"),
+        F.sum("bytes").cast(T.LongType()).alias("bytes"),
+        F.grouping_id().alias("_set"),
+    )
+    labelled = both.withColumn("stat_date", render_label(F.col("start"), F.col("render")))
+    codes = records.httpcode_record_columns(HTTPCODE_TOPICS)
+    byts = records.bytes_record_columns(BYTES_TOPICS)
+    is_codes = F.col("_set") == 0
+    return labelled.select(
+        *[F.when(is_codes, c).otherwise(b).alias(name) for c, b, name in zip(codes, byts, ("topic", "key", "value"))]
+    )
 
 
 # --- streaming jobs, run to the end of the landed input --------------------------------------

@@ -41,6 +41,11 @@ def write_version(
 ) -> str:
     """Write ``df`` as a new version of the table; returns the version id."""
     version = version or new_version()
+    if partition_by:
+        # Gather each partition's rows into few tasks (adaptive execution splits big ones and
+        # merges small ones), so a partitioned write makes a few files per partition, not one
+        # per task and partition.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if options:
         writer = writer.options(**options)

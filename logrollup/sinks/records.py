@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logrollup.functions.avro_binary import encode_record, registry_frame
@@ -15,32 +15,44 @@ DEFAULT_HTTPCODE_SCHEMA_ID = 1
 DEFAULT_BYTES_SCHEMA_ID = 2
 
 
-def httpcode_records(stats: DataFrame, topics: Mapping[str, str], schema_id: int = DEFAULT_HTTPCODE_SCHEMA_ID) -> DataFrame:
-    """``topic, key, value`` for request statistics with a ``grain`` column.
+def _topic_of_grain(topics: Mapping[str, str]) -> Column:
+    return F.create_map(*[x for g, t in topics.items() for x in (F.lit(g), F.lit(t))])[F.col("grain")]
+
+
+def httpcode_record_columns(topics: Mapping[str, str], schema_id: int = DEFAULT_HTTPCODE_SCHEMA_ID) -> list[Column]:
+    """``topic, key, value`` expressions over request statistics with a ``grain`` column.
 
     The key is ``<stat_date>_<hostname>_<httpcode>``; the value is the registry-framed Avro record
     (stat_date string, hostname string, httpcode int, count long).
     """
-    topic = F.create_map(*[x for g, t in topics.items() for x in (F.lit(g), F.lit(t))])[F.col("grain")]
     body = encode_record(
         [(F.col("stat_date"), "string"), (F.col("hostname"), "string"), (F.col("httpcode"), "int"), (F.col("count"), "long")]
     )
-    return stats.select(
-        topic.alias("topic"),
+    return [
+        _topic_of_grain(topics).alias("topic"),
         stats_key(F.col("stat_date"), F.col("hostname"), F.col("httpcode")).alias("key"),
         registry_frame(schema_id, body).alias("value"),
-    )
+    ]
 
 
-def bytes_records(stats: DataFrame, topics: Mapping[str, str], schema_id: int = DEFAULT_BYTES_SCHEMA_ID) -> DataFrame:
-    """``topic, key, value`` for byte statistics with a ``grain`` column; key ``<stat_date>_<hostname>``."""
-    topic = F.create_map(*[x for g, t in topics.items() for x in (F.lit(g), F.lit(t))])[F.col("grain")]
+def bytes_record_columns(topics: Mapping[str, str], schema_id: int = DEFAULT_BYTES_SCHEMA_ID) -> list[Column]:
+    """``topic, key, value`` expressions over byte statistics; key ``<stat_date>_<hostname>``."""
     body = encode_record([(F.col("stat_date"), "string"), (F.col("hostname"), "string"), (F.col("bytes"), "long")])
-    return stats.select(
-        topic.alias("topic"),
+    return [
+        _topic_of_grain(topics).alias("topic"),
         stats_key(F.col("stat_date"), F.col("hostname")).alias("key"),
         registry_frame(schema_id, body).alias("value"),
-    )
+    ]
+
+
+def httpcode_records(stats: DataFrame, topics: Mapping[str, str], schema_id: int = DEFAULT_HTTPCODE_SCHEMA_ID) -> DataFrame:
+    """Request statistics with a ``grain`` column as ``topic, key, value`` messages."""
+    return stats.select(*httpcode_record_columns(topics, schema_id))
+
+
+def bytes_records(stats: DataFrame, topics: Mapping[str, str], schema_id: int = DEFAULT_BYTES_SCHEMA_ID) -> DataFrame:
+    """Byte statistics with a ``grain`` column as ``topic, key, value`` messages."""
+    return stats.select(*bytes_record_columns(topics, schema_id))
 
 
 def reject_records(rejects: DataFrame, topic: str) -> DataFrame:
