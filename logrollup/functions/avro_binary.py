@@ -8,23 +8,23 @@ which built-in expressions can produce without an Avro library on the classpath.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _zigzag(n: Column) -> Column:
+def zigzag(n: Column) -> Column:
+    """Zig-zag mapping of a signed long onto an unsigned one (as a signed 64-bit bit pattern)."""
     n = n.cast(T.LongType())
     return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
 
 
-def varint_long(n: Column) -> Column:
-    """Avro ``long``/``int``: zig-zag, then little-endian groups of seven bits, high bit = more.
+def varint_from_zigzag(z: Column) -> Column:
+    """Little-endian groups of seven bits of a zig-zag value, high bit = more groups follow.
 
     A 64-bit value needs at most ten groups; groups above the highest set bit are left out (the
-    first group is always written).
+    first group is always written). ``z`` is best a plain column: it is referenced many times.
     """
-    z = _zigzag(n)
     hex_parts = []
     for i in range(10):
         group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(F.lit(127))
@@ -36,6 +36,11 @@ def varint_long(n: Column) -> Column:
     return F.unhex(F.concat(*hex_parts))
 
 
+def varint_long(n: Column) -> Column:
+    """Avro ``long``/``int``: zig-zag, then variable-length groups of seven bits."""
+    return varint_from_zigzag(zigzag(n))
+
+
 def avro_string(s: Column) -> Column:
     """Avro ``string``: byte length as a long, then the UTF-8 bytes."""
     utf8 = F.encode(s, "UTF-8")
@@ -61,3 +66,25 @@ def encode_record(members: list[tuple[Column, str]]) -> Column:
         else:
             raise ValueError(f"unsupported Avro type {kind}")
     return F.concat(*parts)
+
+
+def encode_records(df: DataFrame, members: list[tuple[str, str]], out: str = "record") -> DataFrame:
+    """Add column ``out``: the Avro encoding of the named columns, in two steps.
+
+    The zig-zag values and UTF-8 bytes are computed as columns first, so the (large) variable-length
+    encoding refers to plain columns instead of repeating their expressions.
+    """
+    staged, parts = [], []
+    for i, (name, kind) in enumerate(members):
+        if kind == "string":
+            utf8 = F.encode(F.col(name), "UTF-8")
+            staged += [utf8.alias(f"_utf8_{i}"), zigzag(F.octet_length(utf8)).alias(f"_z_{i}")]
+            parts += [varint_from_zigzag(F.col(f"_z_{i}")), F.col(f"_utf8_{i}")]
+        elif kind in ("int", "long"):
+            staged.append(zigzag(F.col(name)).alias(f"_z_{i}"))
+            parts.append(varint_from_zigzag(F.col(f"_z_{i}")))
+        else:
+            raise ValueError(f"unsupported Avro type {kind}")
+    helper = [c for i in range(len(members)) for c in (f"_utf8_{i}", f"_z_{i}")]
+    with_parts = df.select("*", *staged)
+    return with_parts.withColumn(out, F.concat(*parts)).drop(*[c for c in helper if c in with_parts.columns])

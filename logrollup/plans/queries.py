@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logrollup.functions.avro_binary import encode_records, registry_frame
 from logrollup.functions.fields import is_ipv4, iso_event_time
 from logrollup.functions.timebuckets import grains, label_epoch, render_label
 from logrollup.operators import audit, rollup, validate
@@ -431,11 +432,16 @@ def stats_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.grouping_id().alias("_set"),
     )
     labelled = both.withColumn("stat_date", render_label(F.col("start"), F.col("render")))
-    codes = records.httpcode_record_columns(HTTPCODE_TOPICS)
-    byts = records.bytes_record_columns(BYTES_TOPICS)
+    encoded = encode_records(
+        encode_records(labelled, records.HTTPCODE_MEMBERS, "_code_record"), records.BYTES_MEMBERS, "_byte_record"
+    )
     is_codes = F.col("_set") == 0
-    return labelled.select(
-        *[F.when(is_codes, c).otherwise(b).alias(name) for c, b, name in zip(codes, byts, ("topic", "key", "value"))]
+    return encoded.select(
+        F.when(is_codes, records.topic_of_grain(HTTPCODE_TOPICS)).otherwise(records.topic_of_grain(BYTES_TOPICS)).alias("topic"),
+        F.when(is_codes, records.httpcode_key()).otherwise(records.bytes_key()).alias("key"),
+        F.when(
+            is_codes, registry_frame(records.DEFAULT_HTTPCODE_SCHEMA_ID, F.col("_code_record"))
+        ).otherwise(registry_frame(records.DEFAULT_BYTES_SCHEMA_ID, F.col("_byte_record"))).alias("value"),
     )
 
 

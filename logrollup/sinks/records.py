@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logrollup.functions.avro_binary import encode_record, registry_frame
+from logrollup.functions.avro_binary import encode_records, registry_frame
 from logrollup.functions.keys import stats_key
 
 # Schema ids used when no registry assigns them.
@@ -15,44 +15,41 @@ DEFAULT_HTTPCODE_SCHEMA_ID = 1
 DEFAULT_BYTES_SCHEMA_ID = 2
 
 
-def _topic_of_grain(topics: Mapping[str, str]) -> Column:
-    return F.create_map(*[x for g, t in topics.items() for x in (F.lit(g), F.lit(t))])[F.col("grain")]
+HTTPCODE_MEMBERS = [("stat_date", "string"), ("hostname", "string"), ("httpcode", "int"), ("count", "long")]
+BYTES_MEMBERS = [("stat_date", "string"), ("hostname", "string"), ("bytes", "long")]
 
 
-def httpcode_record_columns(topics: Mapping[str, str], schema_id: int = DEFAULT_HTTPCODE_SCHEMA_ID) -> list[Column]:
-    """``topic, key, value`` expressions over request statistics with a ``grain`` column.
+def topic_of_grain(topics: Mapping[str, str]) -> Column:
+    """The topic name of a statistics row, from its ``grain`` column."""
+    return F.create_map(*[x for g, t in topics.items() for x in (F.lit(g), F.lit(t))])[F.col("grain")]
 
-    The key is ``<stat_date>_<hostname>_<httpcode>``; the value is the registry-framed Avro record
-    (stat_date string, hostname string, httpcode int, count long).
-    """
-    body = encode_record(
-        [(F.col("stat_date"), "string"), (F.col("hostname"), "string"), (F.col("httpcode"), "int"), (F.col("count"), "long")]
-    )
-    return [
-        _topic_of_grain(topics).alias("topic"),
-        stats_key(F.col("stat_date"), F.col("hostname"), F.col("httpcode")).alias("key"),
-        registry_frame(schema_id, body).alias("value"),
-    ]
+
+def httpcode_key() -> Column:
+    return stats_key(F.col("stat_date"), F.col("hostname"), F.col("httpcode"))
 
 
-def bytes_record_columns(topics: Mapping[str, str], schema_id: int = DEFAULT_BYTES_SCHEMA_ID) -> list[Column]:
-    """``topic, key, value`` expressions over byte statistics; key ``<stat_date>_<hostname>``."""
-    body = encode_record([(F.col("stat_date"), "string"), (F.col("hostname"), "string"), (F.col("bytes"), "long")])
-    return [
-        _topic_of_grain(topics).alias("topic"),
-        stats_key(F.col("stat_date"), F.col("hostname")).alias("key"),
-        registry_frame(schema_id, body).alias("value"),
-    ]
+def bytes_key() -> Column:
+    return stats_key(F.col("stat_date"), F.col("hostname"))
 
 
 def httpcode_records(stats: DataFrame, topics: Mapping[str, str], schema_id: int = DEFAULT_HTTPCODE_SCHEMA_ID) -> DataFrame:
-    """Request statistics with a ``grain`` column as ``topic, key, value`` messages."""
-    return stats.select(*httpcode_record_columns(topics, schema_id))
+    """Request statistics with a ``grain`` column as ``topic, key, value`` messages.
+
+    The key is ``<stat_date>_<hostname>_<httpcode>``; the value is the registry-framed Avro record
+    (stat_date string, hostname string, httpcode int, count long).
+    """
+    encoded = encode_records(stats, HTTPCODE_MEMBERS, "_record")
+    return encoded.select(
+        topic_of_grain(topics).alias("topic"), httpcode_key().alias("key"), registry_frame(schema_id, F.col("_record")).alias("value")
+    )
 
 
 def bytes_records(stats: DataFrame, topics: Mapping[str, str], schema_id: int = DEFAULT_BYTES_SCHEMA_ID) -> DataFrame:
-    """Byte statistics with a ``grain`` column as ``topic, key, value`` messages."""
-    return stats.select(*bytes_record_columns(topics, schema_id))
+    """Byte statistics with a ``grain`` column as ``topic, key, value`` messages; key ``<stat_date>_<hostname>``."""
+    encoded = encode_records(stats, BYTES_MEMBERS, "_record")
+    return encoded.select(
+        topic_of_grain(topics).alias("topic"), bytes_key().alias("key"), registry_frame(schema_id, F.col("_record")).alias("value")
+    )
 
 
 def reject_records(rejects: DataFrame, topic: str) -> DataFrame:

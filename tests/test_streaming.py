@@ -213,3 +213,28 @@ def test_throughput_is_observed_per_trigger(spark, scratch_dir):
     counts = [streaming.trigger_throughput(p, 5)["valid_messages"] for p in q.recentProgress if p.numInputRows]
     assert counts == [2, 1, 1, 1]
     assert streaming.trigger_throughput({"observedMetrics": {"ingest": {"valid_messages": 12}}}, 5) == {"valid_messages": 12, "per_second": 2}
+
+
+def test_minute_delta_stream_laws_on_landed_tables(spark):
+    from logrollup.plans import queries
+
+    from .conftest import data_dir
+
+    tables = data_dir("sf0.001")
+    deltas = queries.minute_delta_stream(spark, tables)
+    assert deltas.where("count = 0").count() == 0
+    summed = deltas.groupBy("stat_date", "hostname", "httpcode").agg(F.sum("count").alias("count"))
+    minute = queries.httpcode_1m(spark, tables)
+    assert summed.exceptAll(minute).count() == 0 and minute.exceptAll(summed).count() == 0
+
+
+def test_bounded_state_stream_counts_at_most_the_true_totals(spark):
+    from logrollup.plans import queries
+
+    from .conftest import data_dir
+
+    tables = data_dir("sf0.001")
+    bounded = queries.bounded_state_stream(spark, tables)
+    true = queries.httpcode_stats_job(spark, tables)
+    joined = bounded.join(true.withColumnRenamed("count", "true_count"), ["grain", "stat_date", "hostname", "httpcode"], "left")
+    assert joined.where("true_count IS NULL OR count > true_count").count() == 0
