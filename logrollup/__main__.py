@@ -77,15 +77,11 @@ def main(argv: list[str] | None = None) -> int:
         else kafka.read_topic(spark, args.kafka_bootstrap, args.topic, streaming=True)
     )
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
-    stats = streaming.start_stats_stream(
-        spark, raw, kind, f"{args.output_dir}/statistics", f"{args.output_dir}/_checkpoints/statistics",
-        topics=outputs, label_offset=args.label_offset, day_boundary=args.day_boundary, trigger=trigger,
+    queries = streaming.start_stats_stream_job(
+        spark, raw, kind, args.output_dir, topics=outputs, reject_output=args.reject_output,
+        label_offset=args.label_offset, day_boundary=args.day_boundary, trigger=trigger,
     )
-    rejects = streaming.start_reject_stream(
-        spark, raw, f"{args.output_dir}/{args.reject_output or kind.reject_output}",
-        f"{args.output_dir}/_checkpoints/rejects", trigger=trigger,
-    )
-    streaming.await_all([stats, rejects])
+    streaming.await_all(queries)
     return 0
 
 

@@ -50,6 +50,17 @@ REJECT_SCHEMA = T.StructType(
 )
 REJECT_COLUMNS = [f.name for f in REJECT_SCHEMA.fields]
 
+# One row per message: the reject columns, then the typed fields statistics need (null for rejects).
+VERDICT_SCHEMA = T.StructType(
+    [
+        *REJECT_SCHEMA.fields,
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("host", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("bytes", T.LongType()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class StatsKind:
@@ -79,6 +90,7 @@ def message_verdicts(raw: DataFrame) -> DataFrame:
     key and value. Valid rows stay narrow so this table is small enough to materialise."""
     checked = validate.validated(raw, keep=("msg_time", "msg_key", "value", "host", "ip", "status", "bytes", "timestamp"))
     rejected = F.col("error_code").isNotNull()
+    valid = F.col("error_code").isNull()
     return validate.distinct_messages(
         checked.select(
             *MESSAGE_ID,
@@ -88,10 +100,10 @@ def message_verdicts(raw: DataFrame) -> DataFrame:
             "error_code",
             "error_field",
             "error_value",
-            F.timestamp_seconds(F.unix_seconds(F.col("event_time"))).alias("event_time"),
-            "host",
-            F.col("status_num").cast(T.IntegerType()).alias("status"),
-            F.col("bytes_num").alias("bytes"),
+            F.when(valid, F.timestamp_seconds(F.unix_seconds(F.col("event_time")))).alias("event_time"),
+            F.when(valid, F.col("host")).alias("host"),
+            F.when(valid, F.col("status_num").cast(T.IntegerType())).alias("status"),
+            F.when(valid, F.col("bytes_num")).alias("bytes"),
         )
     )
 

@@ -13,11 +13,15 @@ from logrollup.streaming.jobs import (
     running_totals,
     start_bounded_stats_streams,
     start_current_totals_stream,
+    start_dead_letters_from_verdicts,
     start_delta_rollup_stream,
     start_minute_delta_stream,
     start_reject_stream,
     start_stats_stream,
     start_stats_stream_job,
+    start_totals_from_verdicts,
+    start_verdict_stream,
+    stream_verdicts,
     valid_request_stream,
 )
 
@@ -33,10 +37,14 @@ __all__ = [
     "running_totals",
     "start_bounded_stats_streams",
     "start_current_totals_stream",
+    "start_dead_letters_from_verdicts",
     "start_delta_rollup_stream",
     "start_minute_delta_stream",
     "start_reject_stream",
     "start_stats_stream",
     "start_stats_stream_job",
+    "start_totals_from_verdicts",
+    "start_verdict_stream",
+    "stream_verdicts",
     "valid_request_stream",
 ]

@@ -12,6 +12,9 @@ Design:
 * **Publication** goes through ``foreachBatch``: each trigger's rows are written as a new version
   of the folder ``batch_id=<n>``, so a batch replayed after a failure replaces its earlier attempt
   instead of adding to it. The current value of a key is its row from the highest batch.
+* **One parse per message.** The whole job first decodes, validates and deduplicates every message
+  into a verdict table (file sink, committed exactly once through its log); the running totals
+  and the dead letters are two streams over that table.
 * **Dead letters** use Spark's file sink in append mode, which commits each batch exactly once
   through its own log.
 * Checkpoints live under the given folder, so a restart resumes from the last committed batch.
@@ -34,7 +37,7 @@ from logrollup.functions.timebuckets import DEFAULT_LABEL_OFFSET, Grain, grains,
 from logrollup.operators import validate
 from logrollup.operators.latest import latest_per_key
 from logrollup.operators.rollup import fan_out, relabel_rollup
-from logrollup.plans.jobs import REJECT_COLUMNS, REJECT_SCHEMA, StatsKind
+from logrollup.plans.jobs import REJECT_COLUMNS, REJECT_SCHEMA, VERDICT_SCHEMA, StatsKind, message_verdicts
 from logrollup.schema import MESSAGE_ID, PUBLISHED_GRAINS
 from logrollup.sinks.publish import read_current, write_version
 
@@ -195,30 +198,125 @@ def read_dead_letters(spark: SparkSession, reject_dir: str) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).parquet(reject_dir)
 
 
+def _ensure_folder(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
+def start_verdict_stream(
+    spark: SparkSession,
+    raw: DataFrame,
+    verdict_dir: str,
+    checkpoint_dir: str,
+    trigger: Mapping[str, object] | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Decode, validate and deduplicate every message once, appending its verdict to a table.
+
+    Valid messages keep only what statistics need; rejects keep their raw key and value. The file
+    sink commits each trigger exactly once through its log, and streams reading the table see
+    committed files only.
+    """
+    writer = (
+        message_verdicts(raw).writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", verdict_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    with _state_partitions(spark, state_partitions):
+        return _trigger(writer, trigger).start()
+
+
+def stream_verdicts(spark: SparkSession, verdict_dir: str) -> DataFrame:
+    """The verdict table as a stream (one row per message; copies already removed)."""
+    _ensure_folder(spark, verdict_dir)
+    return spark.readStream.schema(VERDICT_SCHEMA).parquet(verdict_dir)
+
+
+def start_totals_from_verdicts(
+    spark: SparkSession,
+    verdict_dir: str,
+    kind: StatsKind,
+    table_dir: str,
+    checkpoint_dir: str,
+    topics: Mapping[str, str] | None = None,
+    label_offset: str = DEFAULT_LABEL_OFFSET,
+    day_boundary: str = "utc",
+    trigger: Mapping[str, object] | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Running totals of one job over the valid rows of the verdict table."""
+    topics = dict(topics or kind.grain_outputs)
+    g = grains(label_offset, day_boundary)
+    valid = stream_verdicts(spark, verdict_dir).where(F.col("error_code").isNull())
+    requests = valid.select(
+        "event_time", F.col("host").alias("hostname"), F.col("status").alias("httpcode"), "bytes"
+    )
+    totals = running_totals(observe_ingest(requests), kind, [g[n] for n in topics])
+    writer = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(stats_publisher(table_dir, kind, topics))
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    with _state_partitions(spark, state_partitions):
+        return _trigger(writer, trigger).start()
+
+
+def start_dead_letters_from_verdicts(
+    spark: SparkSession,
+    verdict_dir: str,
+    reject_dir: str,
+    checkpoint_dir: str,
+    trigger: Mapping[str, object] | None = None,
+) -> StreamingQuery:
+    """Append the rejected rows of the verdict table, unchanged and with their reason, to the
+    dead-letter table (no parsing and no state: the verdicts are already one row per message)."""
+    rejects = stream_verdicts(spark, verdict_dir).where(F.col("error_code").isNotNull()).select(*REJECT_COLUMNS)
+    writer = (
+        rejects.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", reject_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return _trigger(writer, trigger).start()
+
+
 def start_stats_stream_job(
     spark: SparkSession,
     raw: DataFrame,
     kind: StatsKind,
     output_dir: str,
+    topics: Mapping[str, str] | None = None,
+    reject_output: str | None = None,
     label_offset: str = DEFAULT_LABEL_OFFSET,
     day_boundary: str = "utc",
     trigger: Mapping[str, object] | None = None,
     state_partitions: int | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """A whole continuous job: running totals per grain and the dead-letter stream.
+) -> list[StreamingQuery]:
+    """A whole continuous job: one pass that validates and deduplicates every message into the
+    verdict table, and two queries over it that keep the running totals per grain and append
+    dead letters.
 
-    Outputs: ``<output_dir>/statistics`` (per-batch changed totals) and
-    ``<output_dir>/<reject topic>``; checkpoints under ``<output_dir>/_checkpoints``.
+    Outputs: ``<output_dir>/verdicts``, ``<output_dir>/statistics`` (per-batch changed totals)
+    and ``<output_dir>/<reject output>``; checkpoints under ``<output_dir>/_checkpoints``. With an
+    ``availableNow`` trigger the verdict pass runs to the end first, then the other two.
     """
-    stats = start_stats_stream(
-        spark, raw, kind, f"{output_dir}/statistics", f"{output_dir}/_checkpoints/statistics",
+    verdict_dir = f"{output_dir}/verdicts"
+    first = start_verdict_stream(
+        spark, raw, verdict_dir, f"{output_dir}/_checkpoints/verdicts", trigger=trigger, state_partitions=state_partitions
+    )
+    if trigger and "availableNow" in trigger:
+        await_all([first])
+    totals = start_totals_from_verdicts(
+        spark, verdict_dir, kind, f"{output_dir}/statistics", f"{output_dir}/_checkpoints/statistics", topics=topics,
         label_offset=label_offset, day_boundary=day_boundary, trigger=trigger, state_partitions=state_partitions,
     )
-    rejects = start_reject_stream(
-        spark, raw, f"{output_dir}/{kind.reject_output}", f"{output_dir}/_checkpoints/rejects",
-        trigger=trigger, state_partitions=state_partitions,
+    letters = start_dead_letters_from_verdicts(
+        spark, verdict_dir, f"{output_dir}/{reject_output or kind.reject_output}", f"{output_dir}/_checkpoints/rejects",
+        trigger=trigger,
     )
-    return stats, rejects
+    return [first, totals, letters]
 
 
 # --- one-minute deltas -----------------------------------------------------------------------

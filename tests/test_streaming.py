@@ -36,9 +36,12 @@ def land_logs(tables, seqs, start_offset=0):
 
 
 def run_bytes_job(spark, tables, out):
+    """Running totals straight from the raw stream: one trigger per landed file."""
     raw = stream_table(spark, tables, "log_messages", max_files_per_trigger=1)
-    queries = streaming.start_stats_stream_job(spark, raw, jobs.BYTES, out, trigger=ONCE, state_partitions=2)
-    streaming.await_all(queries)
+    q = streaming.start_stats_stream(
+        spark, raw, jobs.BYTES, f"{out}/statistics", f"{out}/_checkpoints/statistics", trigger=ONCE, state_partitions=2
+    )
+    streaming.await_all([q])
 
 
 def forget_last_commit(checkpoint_dir):
@@ -238,3 +241,26 @@ def test_bounded_state_stream_counts_at_most_the_true_totals(spark):
     true = queries.httpcode_stats_job(spark, tables)
     joined = bounded.join(true.withColumnRenamed("count", "true_count"), ["grain", "stat_date", "hostname", "httpcode"], "left")
     assert joined.where("true_count IS NULL OR count > true_count").count() == 0
+
+
+def test_whole_job_parses_once_and_survives_a_restart(spark, scratch_dir):
+    tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
+
+    def run():
+        raw = stream_table(spark, tables, "log_messages", max_files_per_trigger=1)
+        streaming.await_all(streaming.start_stats_stream_job(spark, raw, jobs.BYTES, out, trigger=ONCE, state_partitions=2))
+
+    land_logs(tables, [0, 1])
+    land(tables, "log_messages", 10, [log_row(1, 0, "[1]")], LOG_SCHEMA)
+    run()
+    land_logs(tables, [2, 3], start_offset=3)
+    # a redelivered reject and a redelivered valid message after the restart
+    land(tables, "log_messages", 11, [log_row(1, 0, "[1]"), log_row(0, 0, request("2024-12-30T06:19:01Z", 100))], LOG_SCHEMA)
+    run()
+    totals = {(r.grain, r.stat_date): r.bytes for r in streaming.published_totals(spark, f"{out}/statistics", jobs.BYTES).collect()}
+    assert totals[("5m", "202412301515")] == 350
+    assert sum(v for (g, _), v in totals.items() if g == "1d") == 362
+    letters = streaming.read_dead_letters(spark, f"{out}/BYTES_VALIDATOR_FAILED").collect()
+    assert [(r.msg_partition, r.msg_offset, r.error_code) for r in letters] == [(1, 0, "MALFORMED_JSON")]
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    assert verdicts.count() == verdicts.select("msg_partition", "msg_offset").distinct().count() == 6
