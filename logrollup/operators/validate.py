@@ -52,7 +52,12 @@ def decode(raw: DataFrame) -> DataFrame:
     """
     doc = "_doc"
     parsed = raw.select(*raw.columns, F.explode(F.array(parse_document(F.col("value")))).alias(doc))
-    malformed = F.col("value").isNull() | F.col(doc).isNull() | F.col(f"{doc}.{CORRUPT_COLUMN}").isNotNull()
+    # Spark's reader stops after the first complete value and ignores what follows; a strict JSON
+    # object ends with its closing brace, apart from JSON white space.
+    closes = F.right(F.expr("trim(TRAILING ' \t\n\r' FROM value)"), F.lit(1)) == "}"
+    malformed = (
+        F.col("value").isNull() | F.col(doc).isNull() | F.col(f"{doc}.{CORRUPT_COLUMN}").isNotNull() | ~closes
+    )
     members = [F.when(~F.col("malformed"), F.col(f"{doc}.{name}")).alias(name) for name in LOG_FIELDS]
     return parsed.withColumn("malformed", malformed).select(*raw.columns, "malformed", *members)
 

@@ -87,6 +87,8 @@ CASES = [
     ("{'ip': 'x'}", "MALFORMED_JSON", None),
     ('{"status": NaN}', "MALFORMED_JSON", None),
     (" " + message() + " ", None, None),
+    (message() + "\n", None, None),
+    (message() + " trailing", "MALFORMED_JSON", None),
     (message().replace('"ip"', '"IP"'), "JSON_E_0001", "ip"),
 ]
 
