@@ -22,11 +22,11 @@ from pyspark.sql import types as T
 from logrollup.functions.timebuckets import DEFAULT_LABEL_OFFSET, grains
 from logrollup.operators import rollup, validate
 from logrollup.schema import (
+    BYTES_AVRO_SCHEMA,
     BYTES_REJECT_TOPIC,
     BYTES_STATS_SCHEMA,
     BYTES_TOPICS,
     HTTPCODE_AVRO_SCHEMA,
-    BYTES_AVRO_SCHEMA,
     HTTPCODE_REJECT_TOPIC,
     HTTPCODE_STATS_SCHEMA,
     HTTPCODE_TOPICS,

@@ -12,25 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logrollup import streaming
 from logrollup.functions.avro_binary import encode_records, registry_frame
 from logrollup.functions.fields import is_ipv4, iso_event_time
 from logrollup.functions.timebuckets import grains, label_epoch, render_label
 from logrollup.operators import audit, rollup, validate
 from logrollup.operators.latest import latest_per_key
+from logrollup.plans import jobs
 from logrollup.schema import (
+    BYTES_RANGE,
     BYTES_TOPICS,
     HTTPCODE_TOPICS,
     MESSAGE_ID,
     MISSING_FIELD,
     PUBLISHED_GRAINS,
     STATUS_RANGE,
-    BYTES_RANGE,
+    TABLE_SCHEMAS,
 )
-from logrollup.plans import jobs
 from logrollup.session import new_run_dir
 from logrollup.sinks import records
-from logrollup import streaming
-from logrollup.schema import TABLE_SCHEMAS
 from logrollup.sources.tables import read_log_messages, read_table, stream_table
 
 # --- decoding and validation ----------------------------------------------------------------
@@ -452,15 +452,21 @@ def stats_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 _ONCE = {"availableNow": True}
 
 
-def _state_partitions(spark: SparkSession) -> int:
+def _parallelism(spark: SparkSession) -> int:
+    """Tasks per trigger and state partitions for a run over the landed tables."""
     return spark.sparkContext.defaultParallelism
 
 
+def _landed_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """A landed table as a stream, one file per trigger, spread over all cores."""
+    return stream_table(spark, tables_dir, table, max_files_per_trigger=1, spread_to=_parallelism(spark))
+
+
 def _stream_job(spark: SparkSession, tables_dir: str, kind: jobs.StatsKind) -> DataFrame:
     out = new_run_dir(spark, f"{kind.name}_stream_job")
-    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1, spread_to=_state_partitions(spark))
+    raw = _landed_stream(spark, tables_dir, "log_messages")
     queries = streaming.start_stats_stream_job(
-        spark, raw, kind, out, trigger=_ONCE, state_partitions=_state_partitions(spark)
+        spark, raw, kind, out, trigger=_ONCE, state_partitions=_parallelism(spark)
     )
     streaming.await_all(queries)
     return streaming.published_totals(spark, f"{out}/statistics", kind)
@@ -479,10 +485,10 @@ def bytes_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dead_letter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous dead-letter routing; returns the dead-letter table."""
     out = new_run_dir(spark, "dead_letter_stream")
-    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1, spread_to=_state_partitions(spark))
+    raw = _landed_stream(spark, tables_dir, "log_messages")
     q = streaming.start_reject_stream(
         spark, raw, f"{out}/rejects", f"{out}/_checkpoints/rejects", trigger=_ONCE,
-        state_partitions=_state_partitions(spark),
+        state_partitions=_parallelism(spark),
     )
     streaming.await_all([q])
     return streaming.read_dead_letters(spark, f"{out}/rejects")
@@ -491,10 +497,10 @@ def dead_letter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minute_delta_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-trigger one-minute request counts; returns every trigger's rows with its batch_id."""
     out = new_run_dir(spark, "minute_delta_stream")
-    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1, spread_to=_state_partitions(spark))
+    raw = _landed_stream(spark, tables_dir, "log_messages")
     q = streaming.start_minute_delta_stream(
         spark, raw, f"{out}/deltas", f"{out}/_checkpoints/deltas", trigger=_ONCE,
-        state_partitions=_state_partitions(spark),
+        state_partitions=_parallelism(spark),
     )
     streaming.await_all([q])
     return streaming.read_minute_deltas(spark, f"{out}/deltas")
@@ -502,10 +508,10 @@ def minute_delta_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _delta_rollup_stream(spark: SparkSession, tables_dir: str, kind: jobs.StatsKind, table: str) -> DataFrame:
     out = new_run_dir(spark, f"delta_rollup_stream_{kind.name}")
-    deltas = stream_table(spark, tables_dir, table, max_files_per_trigger=1, spread_to=_state_partitions(spark))
+    deltas = _landed_stream(spark, tables_dir, table)
     q = streaming.start_delta_rollup_stream(
         spark, deltas, kind, f"{out}/statistics", f"{out}/_checkpoints/statistics", trigger=_ONCE,
-        state_partitions=_state_partitions(spark),
+        state_partitions=_parallelism(spark),
     )
     streaming.await_all([q])
     return streaming.published_totals(spark, f"{out}/statistics", kind)
@@ -523,10 +529,10 @@ def delta_rollup_stream_bytes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _current_totals_stream(spark: SparkSession, tables_dir: str, table: str, keys: list[str], measure: str) -> DataFrame:
     out = new_run_dir(spark, f"current_totals_{table}")
-    updates = stream_table(spark, tables_dir, table, max_files_per_trigger=1, spread_to=_state_partitions(spark))
+    updates = _landed_stream(spark, tables_dir, table)
     q = streaming.start_current_totals_stream(
         spark, updates, keys, [measure], f"{out}/current", f"{out}/_checkpoints/current", trigger=_ONCE,
-        state_partitions=_state_partitions(spark),
+        state_partitions=_parallelism(spark),
     )
     streaming.await_all([q])
     schema = TABLE_SCHEMAS[table]
@@ -550,9 +556,9 @@ def bounded_state_stream(spark: SparkSession, tables_dir: str, lateness: str = "
     Returns the latest published total of every key.
     """
     out = new_run_dir(spark, "bounded_state_stream")
-    raw = stream_table(spark, tables_dir, "log_messages", max_files_per_trigger=1, spread_to=_state_partitions(spark))
+    raw = _landed_stream(spark, tables_dir, "log_messages")
     queries = streaming.start_bounded_stats_streams(
-        spark, raw, jobs.HTTPCODE, out, lateness=lateness, trigger=_ONCE, state_partitions=_state_partitions(spark)
+        spark, raw, jobs.HTTPCODE, out, lateness=lateness, trigger=_ONCE, state_partitions=_parallelism(spark)
     )
     streaming.await_all(queries)
     return streaming.published_totals(spark, f"{out}/statistics", jobs.HTTPCODE)
