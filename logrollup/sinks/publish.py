@@ -88,26 +88,39 @@ def current_paths(spark: SparkSession, table_dir: str, partition_by: Sequence[st
     return sorted(newest.values())
 
 
-def read_current(
+def read_paths(
     spark: SparkSession,
     table_dir: str,
+    paths: Sequence[str],
     schema: T.StructType,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The current content of a published table.
-
-    ``schema`` is the data schema; partition columns are read back as text from folder names.
-    """
+    """Read the given version folders of a table; partition columns come back as text."""
     full = T.StructType(
         [*schema.fields, T.StructField(VERSION_COLUMN, T.StringType())]
         + [T.StructField(p, T.StringType()) for p in partition_by]
     )
-    paths = current_paths(spark, table_dir, partition_by)
     if not paths:
         return spark.createDataFrame([], full).drop(VERSION_COLUMN)
     reader = spark.read.format(fmt).schema(full).option("basePath", table_dir.rstrip("/"))
     if options:
         reader = reader.options(**options)
-    return reader.load(paths).drop(VERSION_COLUMN)
+    return reader.load(list(paths)).drop(VERSION_COLUMN)
+
+
+def read_current(
+    spark: SparkSession,
+    table_dir: str,
+    schema: T.StructType,
+    partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The current content of a published table.
+
+    ``schema`` is the data schema; partition columns are read back as text from folder names.
+    """
+    paths = current_paths(spark, table_dir, partition_by)
+    return read_paths(spark, table_dir, paths, schema, partition_by, fmt, options)

@@ -4,6 +4,8 @@ current published totals and the opt-in bounded-state variant."""
 from logrollup.streaming.jobs import (
     await_all,
     bounded_totals,
+    compact_current_totals,
+    compact_published_totals,
     observe_ingest,
     trigger_throughput,
     published_totals,
@@ -28,6 +30,8 @@ from logrollup.streaming.jobs import (
 __all__ = [
     "await_all",
     "bounded_totals",
+    "compact_current_totals",
+    "compact_published_totals",
     "observe_ingest",
     "trigger_throughput",
     "published_totals",

@@ -24,6 +24,7 @@ State store: RocksDB (see ``logrollup.session.RECOMMENDED_CONF``) keeps large st
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -39,7 +40,7 @@ from logrollup.operators.latest import latest_per_key
 from logrollup.operators.rollup import fan_out, relabel_rollup
 from logrollup.plans.jobs import REJECT_COLUMNS, REJECT_SCHEMA, VERDICT_SCHEMA, StatsKind, message_verdicts
 from logrollup.schema import MESSAGE_ID, PUBLISHED_GRAINS
-from logrollup.sinks.publish import read_current, write_version
+from logrollup.sinks.publish import current_paths, read_current, read_paths, write_version
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -119,13 +120,57 @@ def stats_publisher(table_dir: str, kind: StatsKind, topics: Mapping[str, str])
     return write
 
 
-def published_totals(spark: SparkSession, table_dir: str, kind: StatsKind) -> DataFrame:
-    """The latest published value of every key: its row from the highest batch."""
+SNAPSHOT = "_snapshot"
+
+
+def _batch_of(path: str) -> int:
+    return int(re.search(r"batch_id=(\d+)", path).group(1))
+
+
+def batch_rows(spark: SparkSession, table_dir: str, schema: T.StructType, partition_by: Sequence[str]) -> DataFrame:
+    """Every row a per-batch table holds that can still matter: the newest snapshot (if any) and
+    the batches written after it. Partition columns come back as data; ``batch_id`` as a long."""
+    typed = [T.StructField(p, T.LongType() if p == "batch_id" else T.StringType()) for p in partition_by]
+    snapshot = read_current(spark, f"{table_dir}/{SNAPSHOT}", T.StructType([*schema.fields, *typed]))
+    covered = snapshot.agg(F.max("batch_id")).first()[0]  # one number
+    paths = current_paths(spark, table_dir, partition_by)
+    if covered is not None:
+        paths = [p for p in paths if _batch_of(p) > covered]
+    fresh = read_paths(spark, table_dir, paths, schema, partition_by)
+    return snapshot.unionByName(fresh.withColumn("batch_id", F.col("batch_id").cast(T.LongType())))
+
+
+def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key from its highest batch (all columns kept)."""
+    others = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
+def compact_batches(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str], partition_by: Sequence[str]) -> str:
+    """Store the current row of every key as a new snapshot version, so that readers skip the
+    batches it covers. Safe to run beside the stream: later batches are read on top of it, and a
+    replayed batch it covers repeats what the snapshot already holds."""
+    return write_version(latest_rows(batch_rows(spark, table_dir, schema, partition_by), keys), f"{table_dir}/{SNAPSHOT}")
+
+
+def _stats_layout(kind: StatsKind) -> tuple[T.StructType, list[str]]:
     schema = T.StructType([T.StructField("grain", T.StringType()), *kind.schema.fields, T.StructField("key", T.StringType())])
-    rows = read_current(spark, table_dir, schema, partition_by=["topic", "batch_id"])
     keys = ["grain", *[f for f in kind.schema.fieldNames() if f != kind.measure]]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.col(kind.measure), F.col("batch_id").cast(T.LongType())).alias(kind.measure))
-    return latest.select("grain", *kind.schema.fieldNames())
+    return schema, keys
+
+
+def published_totals(spark: SparkSession, table_dir: str, kind: StatsKind) -> DataFrame:
+    """The latest published value of every key: its row from the highest batch."""
+    schema, keys = _stats_layout(kind)
+    rows = batch_rows(spark, table_dir, schema, ["topic", "batch_id"])
+    return latest_rows(rows, keys).select("grain", *kind.schema.fieldNames())
+
+
+def compact_published_totals(spark: SparkSession, table_dir: str, kind: StatsKind) -> str:
+    """Snapshot the published totals of a statistics stream (see ``compact_batches``)."""
+    schema, keys = _stats_layout(kind)
+    return compact_batches(spark, table_dir, schema, keys, ["topic", "batch_id"])
 
 
 INGEST_METRICS = "ingest"
@@ -425,12 +470,14 @@ def start_current_totals_stream(
 
 
 def read_current_totals(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    rows = read_current(spark, table_dir, schema, partition_by=["batch_id"])
-    values = [f for f in schema.fieldNames() if f not in keys]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id").cast(T.LongType())).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    """The stored table of current totals: one row per key, from its highest batch."""
+    rows = batch_rows(spark, table_dir, schema, ["batch_id"])
+    return latest_rows(rows, keys).select(*schema.fieldNames())
+
+
+def compact_current_totals(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str]) -> str:
+    """Snapshot the stored table of current totals (see ``compact_batches``)."""
+    return compact_batches(spark, table_dir, schema, keys, ["batch_id"])
 
 
 # --- opt-in bounded state ----------------------------------------------------------------------

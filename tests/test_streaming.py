@@ -264,3 +264,22 @@ def test_whole_job_parses_once_and_survives_a_restart(spark, scratch_dir):
     assert [(r.msg_partition, r.msg_offset, r.error_code) for r in letters] == [(1, 0, "MALFORMED_JSON")]
     verdicts = spark.read.parquet(f"{out}/verdicts")
     assert verdicts.count() == verdicts.select("msg_partition", "msg_offset").distinct().count() == 6
+
+
+def test_compaction_keeps_totals_and_skips_covered_batches(spark, scratch_dir):
+    tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
+    land_logs(tables, [0, 1])
+    run_bytes_job(spark, tables, out)
+    table = f"{out}/statistics"
+    before = sorted(tuple(r) for r in streaming.published_totals(spark, table, jobs.BYTES).collect())
+    streaming.compact_published_totals(spark, table, jobs.BYTES)
+    assert sorted(tuple(r) for r in streaming.published_totals(spark, table, jobs.BYTES).collect()) == before
+    # after the snapshot, only the snapshot rows are read
+    schema, _ = streaming.jobs._stats_layout(jobs.BYTES)
+    assert streaming.jobs.batch_rows(spark, table, schema, ["topic", "batch_id"]).count() == len(before)
+
+    land_logs(tables, [2, 3], start_offset=3)
+    run_bytes_job(spark, tables, out)
+    totals = {(r.grain, r.stat_date): r.bytes for r in streaming.published_totals(spark, table, jobs.BYTES).collect()}
+    assert totals[("5m", "202412301515")] == 350
+    assert sum(v for (g, _), v in totals.items() if g == "1d") == 362
