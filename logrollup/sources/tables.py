@@ -26,10 +26,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     return spread_small_input(df) if spread else df
 
 
+def _input_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Repartition round-robin to the default parallelism when the input has fewer splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    """Repartition round-robin over all cores when a small input comes in fewer splits than cores.
+
+    Only inputs of at most one ``spark.sql.files.maxPartitionBytes`` per core qualify: for larger
+    ones, reading the few big splits as they are beats shuffling the raw rows. The check looks at
+    file sizes only when there are fewer splits than cores, so it never lists a large table.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    split_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
+    )
+    return df.repartition(cores) if _input_bytes(df) <= cores * split_bytes else df
 
 
 def read_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
