@@ -137,7 +137,8 @@ def top_hosts(per_host: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` hosts serving the most bytes in each bucket (ties: more requests, then host name).
 
     ``per_host`` has ``stat_date, hostname, requests, bytes`` (one row per bucket and host, so each
-    window partition holds one bucket's hosts, never raw requests).
+    window partition holds one bucket's hosts, never raw requests). Spark plans the rank filter as
+    a partial group limit before the shuffle, so each task sends at most ``n`` rows per bucket.
     """
     order = Window.partitionBy("stat_date").orderBy(F.desc("bytes"), F.desc("requests"), F.asc("hostname"))
     ranked = per_host.withColumn("rank", F.row_number().over(order).cast(T.LongType()))
