@@ -28,7 +28,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     for name in ("stats-job", "stream-job"):
         s = sub.add_parser(name)
-        s.add_argument("--job", choices=sorted(jobs.KINDS), required=True)
+        s.add_argument("--job", choices=[*sorted(jobs.KINDS), "both"], required=True,
+                       help="httpcode, bytes, or both (batch only: both jobs from one pass)")
         src = s.add_mutually_exclusive_group(required=True)
         src.add_argument("--tables-dir", help="folder holding log_messages.parquet")
         src.add_argument("--kafka-bootstrap", help="Kafka bootstrap servers; reads --topic")
@@ -48,6 +49,19 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"logrollup-{args.command}-{args.job}", master=args.master)
+    if args.job == "both":
+        if args.command != "stats-job" or args.output or args.reject_output:
+            raise SystemExit("--job both is a batch backfill with the default output names")
+        raw = (
+            tables.read_log_messages(spark, args.tables_dir)
+            if args.tables_dir
+            else kafka.read_topic(spark, args.kafka_bootstrap, args.topic, streaming=False)
+        )
+        done = jobs.run_stats_jobs(spark, raw, args.output_dir, label_offset=args.label_offset, day_boundary=args.day_boundary)
+        for job, folders in done.items():
+            for grain, folder in folders.items():
+                print(f"{job}\t{grain}\t{folder}")
+        return 0
     kind = jobs.KINDS[args.job]
     outputs = dict(kind.grain_outputs)
     for item in args.output:

@@ -12,7 +12,7 @@ ends.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,27 +143,56 @@ def run_stats_job(
     ``<output_dir>/<grain output>``, each as a new version that replaces the previous run's output.
     Returns the table folders by grain (and ``"rejects"``).
     """
-    reject_output = reject_output or kind.reject_output
-    grain_outputs = dict(grain_outputs or kind.grain_outputs)
-    work = new_run_dir(spark, f"{kind.name}-stats-job-work")
+    return run_stats_jobs(
+        spark, raw, output_dir, [kind],
+        reject_outputs={kind.name: reject_output} if reject_output else None,
+        grain_outputs={kind.name: grain_outputs} if grain_outputs else None,
+        label_offset=label_offset, day_boundary=day_boundary,
+    )[kind.name]
+
+
+def run_stats_jobs(
+    spark: SparkSession,
+    raw: DataFrame,
+    output_dir: str,
+    kinds: Sequence[StatsKind] = (),
+    reject_outputs: Mapping[str, str] | None = None,
+    grain_outputs: Mapping[str, Mapping[str, str]] | None = None,
+    label_offset: str = DEFAULT_LABEL_OFFSET,
+    day_boundary: str = "utc",
+) -> dict[str, dict[str, str]]:
+    """Backfill several statistics jobs (default: both) from one pass over the raw messages.
+
+    Messages are decoded, validated and deduplicated once into a work table; one minute-level
+    aggregation (requests and bytes per minute, host and status) then serves every job. Each job's
+    dead letters and grains are written as new versions of its own outputs. Returns, per job name,
+    its table folders by grain (and ``"rejects"``).
+    """
+    kinds = list(kinds) or [HTTPCODE, BYTES]
+    work = new_run_dir(spark, "stats-jobs-work")
+    folders: dict[str, dict[str, str]] = {}
     try:
         # One pass over the source: the verdict of every message, stored in the shared folder.
         message_verdicts(raw).write.parquet(f"{work}/verdicts")
         verdicts = spark.read.parquet(f"{work}/verdicts")
-
-        rejects = verdicts.where(F.col("error_code").isNotNull()).select(*REJECT_COLUMNS)
-        folders = {"rejects": f"{output_dir}/{reject_output}"}
-        write_version(rejects, folders["rejects"])
-
         valid = verdicts.where(F.col("error_code").isNull()).select("event_time", "host", "status", "bytes")
-        stats = grain_stats(rollup.minute_counts(valid), kind, tuple(grain_outputs), label_offset, day_boundary)
-        # All grains in one aggregation, stored once; each output then reads its own grain folder.
-        stats.write.partitionBy("grain").parquet(f"{work}/stats")
-        stored = spark.read.schema(T.StructType([*kind.schema.fields, T.StructField("grain", T.StringType())]))
-        for grain, name in grain_outputs.items():
-            folders[grain] = f"{output_dir}/{name}"
-            one_grain = stored.parquet(f"{work}/stats").where(F.col("grain") == grain)
-            write_version(one_grain.select(*kind.schema.fieldNames()), folders[grain])
+        rollup.minute_counts(valid).write.parquet(f"{work}/minutes")
+        minutes = spark.read.parquet(f"{work}/minutes")
+
+        for kind in kinds:
+            outputs = dict((grain_outputs or {}).get(kind.name) or kind.grain_outputs)
+            mine = {"rejects": f"{output_dir}/{(reject_outputs or {}).get(kind.name) or kind.reject_output}"}
+            write_version(verdicts.where(F.col("error_code").isNotNull()).select(*REJECT_COLUMNS), mine["rejects"])
+
+            # All grains in one aggregation, stored once; each output then reads its own grain.
+            stats_dir = f"{work}/stats_{kind.name}"
+            grain_stats(minutes, kind, tuple(outputs), label_offset, day_boundary).write.partitionBy("grain").parquet(stats_dir)
+            stored = spark.read.schema(T.StructType([*kind.schema.fields, T.StructField("grain", T.StringType())]))
+            for grain, name in outputs.items():
+                mine[grain] = f"{output_dir}/{name}"
+                one_grain = stored.parquet(stats_dir).where(F.col("grain") == grain)
+                write_version(one_grain.select(*kind.schema.fieldNames()), mine[grain])
+            folders[kind.name] = mine
     finally:
         remove_own_folder(spark, work)
     return folders

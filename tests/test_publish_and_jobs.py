@@ -176,3 +176,19 @@ def test_stats_job_with_no_valid_message(spark, scratch_dir):
     folders = jobs.run_stats_job(spark, raw, f"{scratch_dir}/out", jobs.HTTPCODE)
     assert jobs.published_stats(spark, folders, jobs.HTTPCODE).count() == 0
     assert jobs.published_rejects(spark, folders).count() == 2
+
+
+def test_both_jobs_from_one_pass_match_separate_runs(spark, scratch_dir):
+    raw = read_log_messages(spark, data_dir("odd"))
+    together = jobs.run_stats_jobs(spark, raw, f"{scratch_dir}/both")
+    for kind in (jobs.HTTPCODE, jobs.BYTES):
+        alone = jobs.run_stats_job(spark, raw, f"{scratch_dir}/{kind.name}", kind)
+        a = jobs.published_stats(spark, together[kind.name], kind)
+        b = jobs.published_stats(spark, alone, kind)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        ra, rb = jobs.published_rejects(spark, together[kind.name]), jobs.published_rejects(spark, alone)
+        assert ra.exceptAll(rb).count() == 0 and rb.exceptAll(ra).count() == 0
+    assert sorted(os.listdir(f"{scratch_dir}/both")) == [
+        "BYTES_VALIDATOR_FAILED", "HTTPCODE_VALIDATOR_FAILED", "T_JOB_1D_BYTES", "T_JOB_1D_HTTPCODE",
+        "T_JOB_1H_BYTES", "T_JOB_1H_HTTPCODE", "T_JOB_5M_BYTES", "T_JOB_5M_HTTPCODE",
+    ]
