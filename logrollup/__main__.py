@@ -29,7 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("stats-job", "stream-job"):
         s = sub.add_parser(name)
         s.add_argument("--job", choices=[*sorted(jobs.KINDS), "both"], required=True,
-                       help="httpcode, bytes, or both (batch only: both jobs from one pass)")
+                       help="httpcode, bytes, or both (both jobs from one pass over the logs)")
         src = s.add_mutually_exclusive_group(required=True)
         src.add_argument("--tables-dir", help="folder holding log_messages.parquet")
         src.add_argument("--kafka-bootstrap", help="Kafka bootstrap servers; reads --topic")
@@ -49,9 +49,27 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"logrollup-{args.command}-{args.job}", master=args.master)
+    if args.job == "both" and args.command == "stream-job":
+        if args.output or args.reject_output:
+            raise SystemExit("--job both uses the default output names")
+        from logrollup import streaming
+
+        raw = (
+            tables.stream_table(spark, args.tables_dir, "log_messages")
+            if args.tables_dir
+            else kafka.read_topic(spark, args.kafka_bootstrap, args.topic, streaming=True)
+        )
+        trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
+        streaming.await_all(
+            streaming.start_stats_stream_jobs(
+                spark, raw, args.output_dir, [jobs.HTTPCODE, jobs.BYTES], label_offset=args.label_offset,
+                day_boundary=args.day_boundary, trigger=trigger,
+            )
+        )
+        return 0
     if args.job == "both":
-        if args.command != "stats-job" or args.output or args.reject_output:
-            raise SystemExit("--job both is a batch backfill with the default output names")
+        if args.output or args.reject_output:
+            raise SystemExit("--job both uses the default output names")
         raw = (
             tables.read_log_messages(spark, args.tables_dir)
             if args.tables_dir

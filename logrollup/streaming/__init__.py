@@ -21,6 +21,7 @@ from logrollup.streaming.jobs import (
     start_reject_stream,
     start_stats_stream,
     start_stats_stream_job,
+    start_stats_stream_jobs,
     start_totals_from_verdicts,
     start_verdict_stream,
     stream_verdicts,
@@ -47,6 +48,7 @@ __all__ = [
     "start_reject_stream",
     "start_stats_stream",
     "start_stats_stream_job",
+    "start_stats_stream_jobs",
     "start_totals_from_verdicts",
     "start_verdict_stream",
     "stream_verdicts",

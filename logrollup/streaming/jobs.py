@@ -364,6 +364,43 @@ def start_stats_stream_job(
     return [first, totals, letters]
 
 
+def start_stats_stream_jobs(
+    spark: SparkSession,
+    raw: DataFrame,
+    output_dir: str,
+    kinds: Sequence[StatsKind],
+    label_offset: str = DEFAULT_LABEL_OFFSET,
+    day_boundary: str = "utc",
+    trigger: Mapping[str, object] | None = None,
+    state_partitions: int | None = None,
+) -> list[StreamingQuery]:
+    """Several continuous jobs over one verdict stream: each message is parsed and deduplicated
+    once, then every job keeps its own running totals (``<output_dir>/<job>/statistics``) and dead
+    letters (``<output_dir>/<reject output>``)."""
+    verdict_dir = f"{output_dir}/verdicts"
+    first = start_verdict_stream(
+        spark, raw, verdict_dir, f"{output_dir}/_checkpoints/verdicts", trigger=trigger, state_partitions=state_partitions
+    )
+    if trigger and "availableNow" in trigger:
+        await_all([first])
+    queries = [first]
+    for kind in kinds:
+        queries.append(
+            start_totals_from_verdicts(
+                spark, verdict_dir, kind, f"{output_dir}/{kind.name}/statistics",
+                f"{output_dir}/_checkpoints/{kind.name}/statistics", label_offset=label_offset,
+                day_boundary=day_boundary, trigger=trigger, state_partitions=state_partitions,
+            )
+        )
+        queries.append(
+            start_dead_letters_from_verdicts(
+                spark, verdict_dir, f"{output_dir}/{kind.reject_output}", f"{output_dir}/_checkpoints/{kind.name}/rejects",
+                trigger=trigger,
+            )
+        )
+    return queries
+
+
 # --- one-minute deltas -----------------------------------------------------------------------
 
 MINUTE_DELTA_SCHEMA = T.StructType(

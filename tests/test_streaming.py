@@ -283,3 +283,17 @@ def test_compaction_keeps_totals_and_skips_covered_batches(spark, scratch_dir):
     totals = {(r.grain, r.stat_date): r.bytes for r in streaming.published_totals(spark, table, jobs.BYTES).collect()}
     assert totals[("5m", "202412301515")] == 350
     assert sum(v for (g, _), v in totals.items() if g == "1d") == 362
+
+
+def test_both_jobs_from_one_verdict_stream(spark, scratch_dir):
+    tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
+    land_logs(tables, range(4))
+    land(tables, "log_messages", 10, [log_row(1, 0, "[1]")], LOG_SCHEMA)
+    raw = stream_table(spark, tables, "log_messages", max_files_per_trigger=1)
+    queries = streaming.start_stats_stream_jobs(spark, raw, out, [jobs.HTTPCODE, jobs.BYTES], trigger=ONCE, state_partitions=2)
+    streaming.await_all(queries)
+    byts = {(r.grain, r.stat_date): r.bytes for r in streaming.published_totals(spark, f"{out}/bytes/statistics", jobs.BYTES).collect()}
+    codes = {(r.grain, r.stat_date): r["count"] for r in streaming.published_totals(spark, f"{out}/httpcode/statistics", jobs.HTTPCODE).collect()}
+    assert byts[("1h", "202412301500")] == 350 and codes[("1h", "202412301500")] == 3
+    for name in ("HTTPCODE_VALIDATOR_FAILED", "BYTES_VALIDATOR_FAILED"):
+        assert streaming.read_dead_letters(spark, f"{out}/{name}").count() == 1
