@@ -70,15 +70,7 @@ def _trigger(writer, trigger: Mapping[str, object] | None):
 
 def valid_request_stream(raw: DataFrame) -> DataFrame:
     """Distinct valid requests of a message stream: ids, event time, host, status, bytes."""
-    checked = validate.validated(raw, ("host",))
-    rows = checked.where(F.col("error_code").isNull()).select(
-        *MESSAGE_ID,
-        F.timestamp_seconds(F.unix_seconds(F.col("event_time"))).alias("event_time"),
-        F.col("host").alias("hostname"),
-        F.col("status_num").cast(T.IntegerType()).alias("httpcode"),
-        F.col("bytes_num").alias("bytes"),
-    )
-    return validate.distinct_messages(rows)
+    return validate.distinct_messages(valid_request_rows_with_copies(raw))
 
 
 def _measure(kind: StatsKind) -> Column:
@@ -547,7 +539,7 @@ def start_bounded_stats_streams(
 ) -> list[StreamingQuery]:
     """One bounded-state query per published grain (state eviction needs the window in the key)."""
     g = grains(label_offset, day_boundary)
-    requests = valid_request_stream_unbounded(raw)
+    requests = valid_request_rows_with_copies(raw)
     queries = []
     for name in PUBLISHED_GRAINS:
         totals = bounded_totals(requests, kind, g[name], lateness)
@@ -561,7 +553,7 @@ def start_bounded_stats_streams(
     return queries
 
 
-def valid_request_stream_unbounded(raw: DataFrame) -> DataFrame:
+def valid_request_rows_with_copies(raw: DataFrame) -> DataFrame:
     """Valid requests of a message stream, copies not yet removed (for watermarked deduplication)."""
     checked = validate.validated(raw, ("host",))
     return checked.where(F.col("error_code").isNull()).select(
