@@ -6,6 +6,7 @@ from logrollup.streaming.jobs import (
     bounded_totals,
     compact_current_totals,
     compact_published_totals,
+    kafka_stats_publisher,
     observe_ingest,
     trigger_throughput,
     published_totals,
@@ -24,6 +25,7 @@ from logrollup.streaming.jobs import (
     start_stats_stream_jobs,
     start_totals_from_verdicts,
     start_verdict_stream,
+    stats_records,
     stream_verdicts,
     valid_request_stream,
 )
@@ -33,6 +35,7 @@ __all__ = [
     "bounded_totals",
     "compact_current_totals",
     "compact_published_totals",
+    "kafka_stats_publisher",
     "observe_ingest",
     "trigger_throughput",
     "published_totals",
@@ -51,6 +54,7 @@ __all__ = [
     "start_stats_stream_jobs",
     "start_totals_from_verdicts",
     "start_verdict_stream",
+    "stats_records",
     "stream_verdicts",
     "valid_request_stream",
 ]

@@ -41,6 +41,13 @@ from logrollup.operators.rollup import fan_out, relabel_rollup
 from logrollup.plans.jobs import REJECT_COLUMNS, REJECT_SCHEMA, VERDICT_SCHEMA, StatsKind, message_verdicts
 from logrollup.schema import MESSAGE_ID, PUBLISHED_GRAINS
 from logrollup.sinks.publish import current_paths, read_current, read_paths, write_version
+from logrollup.sinks.records import (
+    DEFAULT_BYTES_SCHEMA_ID,
+    DEFAULT_HTTPCODE_SCHEMA_ID,
+    bytes_records,
+    httpcode_records,
+)
+from logrollup.sources.kafka import write_records
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -112,6 +119,30 @@ def stats_publisher(table_dir: str, kind: StatsKind, topics: Mapping[str, str])
     return write
 
 
+def kafka_stats_publisher(
+    bootstrap_servers: str, kind: StatsKind, topics: Mapping[str, str] | None = None, schema_id: int | None = None
+) -> BatchWriter:
+    """``foreachBatch`` writer that sends each trigger's changed totals to the statistics topics as
+    keyed, registry-framed Avro records (needs the Kafka package on the classpath).
+
+    Kafka delivery is at least once: a replayed trigger sends its totals again, which consumers
+    that keep the latest value per key absorb, because totals replace rather than add.
+    """
+    topics = dict(topics or kind.grain_outputs)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_records(stats_records(batch, kind, topics, schema_id), bootstrap_servers)
+
+    return write
+
+
+def stats_records(stats: DataFrame, kind: StatsKind, topics: Mapping[str, str], schema_id: int | None = None) -> DataFrame:
+    """``topic, key, value`` records of statistics rows with a ``grain`` column."""
+    if kind.measure == "count":
+        return httpcode_records(stats, topics, schema_id or DEFAULT_HTTPCODE_SCHEMA_ID)
+    return bytes_records(stats, topics, schema_id or DEFAULT_BYTES_SCHEMA_ID)
+
+
 SNAPSHOT = "_snapshot"
 
 

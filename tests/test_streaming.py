@@ -297,3 +297,12 @@ def test_both_jobs_from_one_verdict_stream(spark, scratch_dir):
     assert byts[("1h", "202412301500")] == 350 and codes[("1h", "202412301500")] == 3
     for name in ("HTTPCODE_VALIDATOR_FAILED", "BYTES_VALIDATOR_FAILED"):
         assert streaming.read_dead_letters(spark, f"{out}/{name}").count() == 1
+
+
+def test_stats_records_of_a_trigger(spark):
+    # the rows a trigger publishes, as keyed topic records (the Kafka send itself needs a broker)
+    batch = spark.createDataFrame([("1h", "202412301500", "h_x", 350)], "grain string, stat_date string, hostname string, bytes long")
+    rec = streaming.stats_records(batch, jobs.BYTES, jobs.BYTES.grain_outputs).first()
+    assert (rec.topic, rec.key) == ("T_JOB_1H_BYTES", "202412301500_h_x")
+    assert bytes(rec.value)[:5] == b"\x00\x00\x00\x00\x02"
+    assert callable(streaming.kafka_stats_publisher("localhost:9092", jobs.BYTES))
