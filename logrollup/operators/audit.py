@@ -143,3 +143,19 @@ def top_hosts(per_host: DataFrame, n: int = 10) -> DataFrame:
     order = Window.partitionBy("stat_date").orderBy(F.desc("bytes"), F.desc("requests"), F.asc("hostname"))
     ranked = per_host.withColumn("rank", F.row_number().over(order).cast(T.LongType()))
     return ranked.where(F.col("rank") <= n).select("stat_date", "rank", "hostname", "requests", "bytes")
+
+
+def host_reject_rates(verdicts: DataFrame) -> DataFrame:
+    """Per arrival day (UTC) and host as sent: distinct messages, rejected ones and their share.
+
+    ``verdicts`` holds one row per distinct message with ``msg_time``, ``host`` (null when the
+    document or its host could not be read) and ``error_code``. The day is computed from epoch
+    seconds, so the session time zone plays no part.
+    """
+    e = F.unix_seconds(F.col("msg_time"))
+    day = F.date_from_unix_date(F.floor(e / F.lit(86400)).cast(T.IntegerType())).alias("arrival_date")
+    rejected = F.col("error_code").isNotNull().cast(T.LongType())
+    out = verdicts.groupBy(day, F.col("host").alias("hostname")).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(rejected).alias("rejected")
+    )
+    return out.withColumn("reject_share", (F.col("rejected") / F.col("messages")).cast(T.DoubleType()))

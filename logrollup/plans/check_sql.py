@@ -402,3 +402,10 @@ SELECT stat_date, rank, hostname, requests, bytes FROM (
   FROM per_host
 ) WHERE rank <= 10"""
 )
+
+DAILY_HOST_REJECT_RATES_SQL = _with(
+    """SELECT CAST(msg_time AS DATE) AS arrival_date, host AS hostname, count(*) AS messages,
+  count(*) FILTER (WHERE error_code IS NOT NULL) AS rejected,
+  CAST(count(*) FILTER (WHERE error_code IS NOT NULL) AS DOUBLE) / count(*) AS reject_share
+FROM verdict GROUP BY ALL"""
+)

@@ -257,6 +257,13 @@ def top_hosts_1d(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
 
 
 
+def host_reject_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day and host as sent: messages received, rejected, and the rejected share."""
+    checked = validate.validated(read_log_messages(spark, tables_dir), keep=("msg_time", "host"))
+    verdicts = validate.distinct_messages(checked.select(*MESSAGE_ID, "msg_time", "host", "error_code"))
+    return audit.host_reject_rates(verdicts)
+
+
 def reject_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct, valid and rejected messages per arrival hour."""
     checked = validate.validated(read_log_messages(spark, tables_dir), keep=("msg_time",))

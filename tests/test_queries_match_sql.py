@@ -69,6 +69,7 @@ CHECKS = {
     "current_bytes_totals_stream": "LATEST_BYTE_TOTALS_SQL",
     "host_error_rate_1h": "HOURLY_HOST_ERROR_RATES_SQL",
     "top_hosts_1d": "TOP_HOSTS_PER_DAY_SQL",
+    "host_reject_rate_daily": "DAILY_HOST_REJECT_RATES_SQL",
 }
 
 
