@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--master")
         if name == "stream-job":
             s.add_argument("--trigger-seconds", type=int, default=10)
+            s.add_argument("--kafka-output", metavar="BOOTSTRAP", help="publish running totals to the statistics topics")
             s.add_argument("--once", action="store_true", help="process the available input, then stop")
     return p
 
@@ -109,9 +110,10 @@ def main(argv: list[str] | None = None) -> int:
         else kafka.read_topic(spark, args.kafka_bootstrap, args.topic, streaming=True)
     )
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
+    publisher = streaming.kafka_stats_publisher(args.kafka_output, kind, outputs) if args.kafka_output else None
     queries = streaming.start_stats_stream_job(
         spark, raw, kind, args.output_dir, topics=outputs, reject_output=args.reject_output,
-        label_offset=args.label_offset, day_boundary=args.day_boundary, trigger=trigger,
+        label_offset=args.label_offset, day_boundary=args.day_boundary, trigger=trigger, publisher=publisher,
     )
     streaming.await_all(queries)
     return 0

@@ -313,8 +313,13 @@ def start_totals_from_verdicts(
     day_boundary: str = "utc",
     trigger: Mapping[str, object] | None = None,
     state_partitions: int | None = None,
+    publisher: BatchWriter | None = None,
 ) -> StreamingQuery:
-    """Running totals of one job over the valid rows of the verdict table."""
+    """Running totals of one job over the valid rows of the verdict table.
+
+    Each trigger's changed totals go to ``publisher`` (default: versioned Parquet per trigger in
+    ``table_dir``; ``kafka_stats_publisher`` sends them to the statistics topics instead).
+    """
     topics = dict(topics or kind.grain_outputs)
     g = grains(label_offset, day_boundary)
     valid = stream_verdicts(spark, verdict_dir).where(F.col("error_code").isNull())
@@ -324,7 +329,7 @@ def start_totals_from_verdicts(
     totals = running_totals(observe_ingest(requests), kind, [g[n] for n in topics])
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(stats_publisher(table_dir, kind, topics))
+        .foreachBatch(publisher or stats_publisher(table_dir, kind, topics))
         .option("checkpointLocation", checkpoint_dir)
     )
     with _state_partitions(spark, state_partitions):
@@ -361,6 +366,7 @@ def start_stats_stream_job(
     day_boundary: str = "utc",
     trigger: Mapping[str, object] | None = None,
     state_partitions: int | None = None,
+    publisher: BatchWriter | None = None,
 ) -> list[StreamingQuery]:
     """A whole continuous job: one pass that validates and deduplicates every message into the
     verdict table, and two queries over it that keep the running totals per grain and append
@@ -379,6 +385,7 @@ def start_stats_stream_job(
     totals = start_totals_from_verdicts(
         spark, verdict_dir, kind, f"{output_dir}/statistics", f"{output_dir}/_checkpoints/statistics", topics=topics,
         label_offset=label_offset, day_boundary=day_boundary, trigger=trigger, state_partitions=state_partitions,
+        publisher=publisher,
     )
     letters = start_dead_letters_from_verdicts(
         spark, verdict_dir, f"{output_dir}/{reject_output or kind.reject_output}", f"{output_dir}/_checkpoints/rejects",

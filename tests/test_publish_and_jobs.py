@@ -192,3 +192,17 @@ def test_both_jobs_from_one_pass_match_separate_runs(spark, scratch_dir):
         "BYTES_VALIDATOR_FAILED", "HTTPCODE_VALIDATOR_FAILED", "T_JOB_1D_BYTES", "T_JOB_1D_HTTPCODE",
         "T_JOB_1H_BYTES", "T_JOB_1H_HTTPCODE", "T_JOB_5M_BYTES", "T_JOB_5M_HTTPCODE",
     ]
+
+
+def test_only_folders_made_in_this_run_can_be_removed(spark, scratch_dir):
+    import pytest
+
+    from logrollup.session import new_run_dir, remove_own_folder
+
+    with pytest.raises(ValueError):
+        remove_own_folder(spark, scratch_dir)
+    assert os.path.isdir(scratch_dir)
+    mine = new_run_dir(spark, "removal-check")
+    write_version(spark.createDataFrame([("a", 1)], SCHEMA), f"{mine}/t")
+    remove_own_folder(spark, mine)
+    assert not os.path.exists(mine.replace("file:", ""))

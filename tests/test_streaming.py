@@ -306,3 +306,16 @@ def test_stats_records_of_a_trigger(spark):
     assert (rec.topic, rec.key) == ("T_JOB_1H_BYTES", "202412301500_h_x")
     assert bytes(rec.value)[:5] == b"\x00\x00\x00\x00\x02"
     assert callable(streaming.kafka_stats_publisher("localhost:9092", jobs.BYTES))
+
+
+def test_totals_go_to_the_given_publisher(spark, scratch_dir):
+    tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
+    land_logs(tables, range(2))
+    seen = []
+
+    def collect(batch, batch_id):
+        seen.extend(tuple(r) for r in streaming.stats_records(batch, jobs.BYTES, jobs.BYTES.grain_outputs).select("topic", "key").collect())
+
+    raw = stream_table(spark, tables, "log_messages", max_files_per_trigger=1)
+    streaming.await_all(streaming.start_stats_stream_job(spark, raw, jobs.BYTES, out, trigger=ONCE, state_partitions=2, publisher=collect))
+    assert ("T_JOB_1D_BYTES", "202412300000_h.example") in seen and len(seen) == 6
