@@ -102,3 +102,15 @@ def test_every_query_is_checked_or_has_no_fixed_result():
     unchecked = {"minute_delta_stream", "bounded_state_stream", "stats_topic_records"}
     public = {n for n in dir(queries) if not n.startswith("_") and callable(getattr(queries, n))}
     assert set(CHECKS) | unchecked <= public
+
+
+@pytest.mark.parametrize("name", ["time_buckets", "reject_rate_hourly", "host_reject_rate_daily", "stat_time_recover"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    tables = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = rows_of(getattr(queries, name)(spark, tables).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == rows_of(duck(tables).execute(getattr(check_sql, CHECKS[name])).fetchall())
