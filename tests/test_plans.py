@@ -48,3 +48,25 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<msg_partition:int,msg_offset:bigint>" in text
     text = plan_text(queries.httpcode_5m(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<msg_partition:int,msg_offset:bigint,value:string>" in text
+
+
+def test_small_inputs_spread_and_large_ones_do_not(spark):
+    from logrollup.sources.tables import read_log_messages, spread_small_input
+
+    cores = spark.sparkContext.defaultParallelism
+    # one row group: fewer splits than cores and small, so it is spread over every core
+    assert read_log_messages(spark, data_dir("sf0.001")).rdd.getNumPartitions() == cores
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        # with tiny splits the input already has more splits than cores: read as it is
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+        plain = spark.read.parquet(f"{data_dir('sf0.001')}/log_messages.parquet")
+        assert spread_small_input(plain) is plain
+        # a few splits but more data than one split per core: not worth shuffling the raw rows
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+        big_splits = spark.read.parquet(f"{data_dir('sf0.001')}/log_messages.parquet").coalesce(1)
+        assert spread_small_input(big_splits) is big_splits
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
