@@ -66,7 +66,10 @@ def whole_number(text: Column) -> Column:
     ``false`` give 1 and 0, null stays null, and anything else (other text, arrays, objects, NaN,
     Infinity, empty text, values outside 64 bits) gives -1.
     """
-    decimal = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(T.DecimalType(38, 18)))
+    # Fraction digits past the 18th cannot change the truncated value, but the cast would round
+    # them (0.9999999999999999999 would become 1), so they are cut off first.
+    cut = F.regexp_replace(text, r"(\.\d{18})\d+", "$1")
+    decimal = F.when(text.rlike(_DECIMAL_TEXT), cut.try_cast(T.DecimalType(38, 18)))
     return (
         F.when(text.isNull(), F.lit(None).cast(T.LongType()))
         .when(text == "true", F.lit(1).cast(T.LongType()))

@@ -20,7 +20,7 @@ def _num(t: str) -> str:
         f"CASE WHEN {t} IS NULL THEN NULL WHEN {t} = 'true' THEN 1 WHEN {t} = 'false' THEN 0 "
         f"WHEN regexp_full_match({t}, '{_INT}') THEN coalesce(TRY_CAST(trim({t}) AS BIGINT), -1) "
         f"WHEN regexp_full_match({t}, '{_DEC}') "
-        f"THEN coalesce(TRY_CAST(trunc(TRY_CAST(trim({t}) AS DECIMAL(38,18))) AS BIGINT), -1) "
+        f"THEN coalesce(TRY_CAST(trunc(TRY_CAST(regexp_replace(trim({t}), '(\\.\\d{{18}})\\d+', '\\1') AS DECIMAL(38,18))) AS BIGINT), -1) "
         f"ELSE -1 END"
     )
 

@@ -129,6 +129,9 @@ def test_label_epoch_rejects_bad_labels(spark, label, ok):
         ("1e3", 1000),
         ("1000.0", 1000),
         ("-0.0", 0),
+        ("0.9999999999999999999", 0),
+        ("-12.99999999999999999999", -12),
+        ("1.5e1", 15),
         ("true", 1),
         ("false", 0),
         ("TRUE", -1),

@@ -25,7 +25,8 @@ def test_document_is_parsed_once(spark):
 def test_checks_are_not_copied_into_filters(spark):
     df = queries.httpcode_5m(spark, data_dir("sf0.001"))
     text = optimized_text(df)
-    assert text.count("regexp_replace(") == 1
+    # the time fix-up and the status and bytes fraction cut-offs, once each
+    assert text.count("regexp_replace(") == 3
     assert text.count("decimal(38,18)") == 2  # status and bytes, once each
 
 
