@@ -7,6 +7,7 @@ fixed offset in seconds, so the session time zone and daylight saving never matt
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -17,15 +18,15 @@ DEFAULT_LABEL_OFFSET = "+09:00"
 
 
 def offset_seconds(offset: str) -> int:
-    """'+09:00' -> 32400; accepts +hh, +hh:mm, +hhmm and Z."""
+    """'+09:00' -> 32400; accepts Z/UTC, +h, +hh, +h:mm, +hh:mm and +hhmm (or with -)."""
     text = offset.strip().upper()
-    if text in ("Z", "UTC", "+00", "+00:00"):
+    if text in ("Z", "UTC"):
         return 0
-    sign = -1 if text.startswith("-") else 1
-    digits = text.lstrip("+-").replace(":", "")
-    hours = int(digits[:2])
-    minutes = int(digits[2:4]) if len(digits) >= 4 else 0
-    return sign * (hours * 3600 + minutes * 60)
+    match = re.fullmatch(r"([+-])(\d{1,2})(?::?(\d{2}))?", text)
+    if not match or int(match.group(2)) > 18 or int(match.group(3) or 0) > 59:
+        raise ValueError(f"not a UTC offset: {offset!r}")
+    sign = -1 if match.group(1) == "-" else 1
+    return sign * (int(match.group(2)) * 3600 + int(match.group(3) or 0) * 60)
 
 
 @dataclass(frozen=True)

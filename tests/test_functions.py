@@ -107,6 +107,11 @@ def test_offset_parsing():
     assert offset_seconds("-05:30") == -19800
     assert offset_seconds("Z") == 0
     assert offset_seconds("+0900") == 32400
+    assert offset_seconds("+5:30") == 19800
+    assert offset_seconds("+9") == 32400
+    for bad in ("09:00", "+25:00", "+09:75", "nine"):
+        with pytest.raises(ValueError):
+            offset_seconds(bad)
 
 
 @pytest.mark.parametrize(
