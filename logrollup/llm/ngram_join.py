@@ -25,7 +25,7 @@ from logrollup.llm.working import settled
 #: Shingles that the order treats as frequent: the most common ones, 16 bytes each on every executor.
 FREQUENT = 2**19
 #: Shingles among which a task counts repeats at a time.
-COUNTED_SHINGLES = 8_000_000
+COUNTED_SHINGLES = 4_000_000
 #: Shingles that one fragment of the order holds, on average.
 FRAGMENT_SHINGLES = 500_000
 #: Texts of a family that one task compares with as many others.

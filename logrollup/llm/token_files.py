@@ -32,7 +32,7 @@ TEXTS_AT_ONCE = 1000
 #: A segment is closed once it holds this many ids; a document is never split.
 SEGMENT_IDS = 65_536
 #: Distinct words whose ids a Python worker keeps.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 #: White space next to a space, where words can't be encoded one by one.
 _UNEVEN_SPACE = re.compile(r"\s |\s$| \s")
 
