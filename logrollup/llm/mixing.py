@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logrollup.llm.working import settled
+from logrollup.llm.working import known_small, settled
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Most copies of one document in a mix.
@@ -21,8 +21,6 @@ MOST_COPIES = 3
 BUCKETS = 4096
 #: Times that later documents fill what the document at the cut would have overrun.
 FILLS = 5
-#: Sources up to which the plan, one row per source, is broadcast.
-BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -54,11 +52,6 @@ def source_targets(sized: DataFrame) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def _known_small(sources: DataFrame) -> DataFrame:
-    """One row per source; broadcast where their number is small, joined by shuffling otherwise."""
-    return F.broadcast(sources) if sources.count() <= BROADCAST_SOURCES else sources
-
-
 def _place(share: Column) -> Column:
     """A document's place in the Pareto order, 0 to 1: its random odds over its inclusion odds."""
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(2**52)) + 0.5) / 2.0**52
@@ -69,7 +62,7 @@ def _place(share: Column) -> Column:
 
 def _with_source(frame: DataFrame, plan: DataFrame) -> DataFrame:
     """Rows with their source's plan and their place in its order."""
-    plan = _known_small(plan.withColumnRenamed("source", "plan_source"))
+    plan = known_small(plan.withColumnRenamed("source", "plan_source"))
     frame = frame.join(plan, frame["source"].eqNullSafe(plan["plan_source"]), "left").drop("plan_source")
     return frame.withColumn("place", _place(F.col("share") * F.greatest(F.col("preference"), F.lit(0.0))))
 
@@ -107,13 +100,13 @@ def mixing_plan(sized: DataFrame) -> DataFrame:
         cut = settled(_cut(pool))
         cuts.append(cut.select("number", F.struct("limit", "last", F.lit(False).alias("alone")).alias("cut")))
         after = cut.select("number", "last", (F.col("limit") - F.col("used")).alias("left"))
-        pool = order.drop("left").join(_known_small(after), "number")
+        pool = order.drop("left").join(known_small(after), "number")
         pool = pool.where("size <= left and struct(place, doc_id) > last").drop("last")
         state = state.join(after.select("number", F.col("left").alias("now")), "number", "left")
         state = state.select("number", F.coalesce("now", "left").alias("left"))
     taken = _cuts_per_source(cuts)
     # One more document closes the gap if that brings the source nearer to its target.
-    rest = order.drop("left").join(_known_small(settled(state.join(taken, "number", "left"))), "number")
+    rest = order.drop("left").join(known_small(settled(state.join(taken, "number", "left"))), "number")
     rest = rest.where(~_is_cut_in() & (F.col("size") > F.col("left")) & (F.col("size") < 2 * F.col("left")))
     nearest = rest.groupBy("number").agg(F.min(F.struct("size", "place", "doc_id")).alias("least"))
     last = F.struct("least.place", "least.doc_id").alias("last")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from logrollup.llm.components import connected_components, stars
 from logrollup.llm.shingles import mixed, shingle_sets
-from logrollup.llm.working import settled
+from logrollup.llm.working import known_small, settled
 
 #: Shingles that the order treats as frequent: the most common ones, 16 bytes each on every executor.
 FREQUENT = 2**19
@@ -233,7 +233,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = members.join(blocks, "family").withColumn("block", block).withColumn("other", other)
     members = members.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-    texts = members.drop("blocks", "other").join(docs, "doc_id")
+    texts = docs.join(known_small(settled(members.drop("blocks", "other"))), "doc_id")
     linked = settled(
         texts.groupBy("family", "left", "right").applyInArrow(_compare(percent), "doc_id long, n_links long, root long")
     )

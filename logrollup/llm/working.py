@@ -1,12 +1,17 @@
-"""Helpers that the corpus operators share: stored intermediate results and task-sized groups."""
+"""Helpers that the corpus operators share: stored intermediate results and joins with small tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logrollup.session import shared_dir
 
 
+#: Rows up to which a stored table of a few narrow columns is sent to all executors for a join.
+BROADCAST_ROWS = 500_000
+
+
 def settled(frame: DataFrame) -> DataFrame:
     """The frame, computed once and stored in the shared checkpoint folder.
 
@@ -14,3 +19,8 @@ def settled(frame: DataFrame) -> DataFrame:
     """
     shared_dir(frame.sparkSession)
     return frame.checkpoint()
+
+
+def known_small(frame: DataFrame) -> DataFrame:
+    """A stored, narrow table for use in a join: broadcast up to BROADCAST_ROWS rows, shuffled beyond."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
