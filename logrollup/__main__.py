@@ -43,12 +43,15 @@ def _parser() -> argparse.ArgumentParser:
         if name == "stream-job":
             s.add_argument("--trigger-seconds", type=int, default=10)
             s.add_argument("--kafka-output", metavar="BOOTSTRAP", help="publish running totals to the statistics topics")
+            s.add_argument("--schema-id", type=int, help="registry schema id of the published records")
             s.add_argument("--once", action="store_true", help="process the available input, then stop")
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if args.job == "both" and getattr(args, "kafka_output", None):
+        raise SystemExit("--kafka-output publishes one job: start one per --job instead of --job both")
     spark = build_session(f"logrollup-{args.command}-{args.job}", master=args.master)
     if args.job == "both" and args.command == "stream-job":
         if args.output or args.reject_output:
@@ -110,7 +113,7 @@ def main(argv: list[str] | None = None) -> int:
         else kafka.read_topic(spark, args.kafka_bootstrap, args.topic, streaming=True)
     )
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
-    publisher = streaming.kafka_stats_publisher(args.kafka_output, kind, outputs) if args.kafka_output else None
+    publisher = streaming.kafka_stats_publisher(args.kafka_output, kind, outputs, args.schema_id) if args.kafka_output else None
     queries = streaming.start_stats_stream_job(
         spark, raw, kind, args.output_dir, topics=outputs, reject_output=args.reject_output,
         label_offset=args.label_offset, day_boundary=args.day_boundary, trigger=trigger, publisher=publisher,

@@ -6,6 +6,7 @@ from logrollup.functions.fields import (
     is_ipv4,
     iso_event_time,
     parse_document,
+    whole_document,
     whole_number,
 )
 from logrollup.functions.keys import stats_key
@@ -20,6 +21,7 @@ __all__ = [
     "label_epoch",
     "offset_seconds",
     "parse_document",
+    "whole_document",
     "render_label",
     "stats_key",
     "whole_number",

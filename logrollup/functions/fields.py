@@ -12,20 +12,14 @@ from pyspark.sql import types as T
 
 from logrollup.schema import LOG_FIELDS
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 # Every member is read as text: numbers and booleans keep their literal text, arrays and objects
 # their compact JSON text, so that coercion can decide later what a value means.
-DOCUMENT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in LOG_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
+DOCUMENT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in LOG_FIELDS])
 
 # Strict JSON: no single quotes, comments, unquoted names, NaN/Infinity literals, leading zeros,
-# stray backslash escapes or raw control characters. Anything else lands in the corrupt column.
+# stray backslash escapes or raw control characters. Anything else reads as null.
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowSingleQuotes": "false",
     "allowComments": "false",
     "allowUnquotedFieldNames": "false",
@@ -48,15 +42,27 @@ _MISSING_SECONDS = r"(T\d\d:\d\d)(?=[Z+-])"
 
 # Decimal or exponent number text (ASCII digits only), optionally padded with white space.
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+# The same in parts: sign, digits before and after the point, exponent.
+_DECIMAL_PARTS = r"^\s*([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\s*\z"
+
+# Stands behind a document to show that reading came to its end.
+_END_MARK = "~end~"
 
 
 def parse_document(value: Column) -> Column:
-    """Parse JSON text into a struct of the eight members as text plus the corrupt-record column.
+    """Parse JSON text together with an end mark behind it; ``whole_document`` takes the result apart.
 
-    Text that is not a JSON object (arrays, scalars, broken or single-quoted text) fills the
-    corrupt column; empty text gives a null struct.
+    Spark's reader stops after the first complete value. As the first element of an array whose last
+    element is the mark, a document with anything behind it is told from a good one in a single parse.
     """
-    return F.from_json(value, DOCUMENT_SCHEMA, STRICT_JSON_OPTIONS)
+    marked = F.concat(F.lit("["), value, F.lit(f',{{"{LOG_FIELDS[0]}":"{_END_MARK}"}}]'))
+    return F.from_json(marked, T.ArrayType(DOCUMENT_SCHEMA), STRICT_JSON_OPTIONS)
+
+
+def whole_document(parsed: Column) -> Column:
+    """The eight members as text, or null unless the text was one strict JSON object and nothing else."""
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[LOG_FIELDS[0]] == _END_MARK)
+    return F.when(whole, F.get(parsed, F.lit(0)))
 
 
 def whole_number(text: Column) -> Column:
@@ -66,15 +72,22 @@ def whole_number(text: Column) -> Column:
     ``false`` give 1 and 0, null stays null, and anything else (other text, arrays, objects, NaN,
     Infinity, empty text, values outside 64 bits) gives -1.
     """
-    # Fraction digits past the 18th cannot change the truncated value, but the cast would round
-    # them (0.9999999999999999999 would become 1), so they are cut off first.
-    cut = F.regexp_replace(text, r"(\.\d{18})\d+", "$1")
-    decimal = F.when(text.rlike(_DECIMAL_TEXT), cut.try_cast(T.DecimalType(38, 18)))
+    # The whole part is spelled out from the digits, so nothing is rounded. The magnitude is looked at
+    # first: an exponent can ask for any number of digits, and one message must not stall a task.
+    sign, before, after, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, i) for i in (1, 2, 3, 4))
+    places = F.length(before) + F.coalesce(exponent.try_cast(T.IntegerType()), F.lit(0))
+    digits = F.rpad(F.substring(F.concat(before, after), F.lit(1), places), places, F.lit("0"))
+    spelled = F.when(places < 1, F.lit(0).cast(T.LongType())).otherwise(F.concat(sign, digits).try_cast(T.LongType()))
+    magnitude = F.abs(text.try_cast(T.DoubleType()))
+    decimal = F.when(
+        text.rlike(_DECIMAL_TEXT),
+        F.when(magnitude < 0.5, F.lit(0).cast(T.LongType())).when(magnitude < 1e19, spelled),
+    )
     return (
         F.when(text.isNull(), F.lit(None).cast(T.LongType()))
         .when(text == "true", F.lit(1).cast(T.LongType()))
         .when(text == "false", F.lit(0).cast(T.LongType()))
-        .otherwise(F.coalesce(text.try_cast(T.LongType()), decimal.try_cast(T.LongType()), F.lit(-1).cast(T.LongType())))
+        .otherwise(F.coalesce(text.try_cast(T.LongType()), decimal, F.lit(-1).cast(T.LongType())))
     )
 
 

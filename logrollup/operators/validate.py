@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logrollup.functions.fields import CORRUPT_COLUMN, is_ipv4, iso_event_time, parse_document, whole_number
+from logrollup.functions.fields import is_ipv4, iso_event_time, parse_document, whole_document, whole_number
 from logrollup.schema import (
     BAD_VALUE,
     BYTES_RANGE,
@@ -50,16 +50,9 @@ def decode(raw: DataFrame) -> DataFrame:
     The document is parsed once per row: the parse sits behind a generator, which stops the
     optimizer from copying it into every later predicate that reads a member.
     """
-    doc = "_doc"
-    parsed = raw.select(*raw.columns, F.explode(F.array(parse_document(F.col("value")))).alias(doc))
-    # Spark's reader stops after the first complete value and ignores what follows; a strict JSON
-    # object ends with its closing brace, apart from JSON white space.
-    closes = F.right(F.expr("trim(TRAILING ' \t\n\r' FROM value)"), F.lit(1)) == "}"
-    malformed = (
-        F.col("value").isNull() | F.col(doc).isNull() | F.col(f"{doc}.{CORRUPT_COLUMN}").isNotNull() | ~closes
-    )
-    members = [F.when(~F.col("malformed"), F.col(f"{doc}.{name}")).alias(name) for name in LOG_FIELDS]
-    return parsed.withColumn("malformed", malformed).select(*raw.columns, "malformed", *members)
+    parsed = raw.select(*raw.columns, F.explode(F.array(parse_document(F.col("value")))).alias("_parsed"))
+    doc = whole_document(F.col("_parsed"))
+    return parsed.select(*raw.columns, doc.isNull().alias("malformed"), *[doc[name].alias(name) for name in LOG_FIELDS])
 
 
 def coerce(decoded: DataFrame) -> DataFrame:
@@ -197,6 +190,7 @@ def valid_requests(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     the raw row or document (for example ``msg_time`` or ``method``). Only these columns reach
     the deduplicating shuffle.
     """
+    extra = [name for name in dict.fromkeys(extra) if name not in (*MESSAGE_ID, "event_time", "host", "status", "bytes")]
     checked = validated(raw, ("host", *extra))
     rows = checked.where(F.col("error_code").isNull()).select(
         *MESSAGE_ID,

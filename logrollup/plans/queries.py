@@ -209,12 +209,15 @@ def bytes_1d_local(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rollup_custom(spark: SparkSession, tables_dir: str, grain: str = "1h", dimensions=("method",)) -> DataFrame:
-    """Requests and bytes per bucket of a chosen grain, host and chosen request members."""
+    """Requests and bytes per bucket of a chosen grain, host and chosen columns of valid requests.
+
+    A dimension named like a measure is returned as ``<name>_value``.
+    """
     valid = validate.valid_requests(read_log_messages(spark, tables_dir), extra=tuple(dimensions))
     return rollup.time_rollup(
         valid,
         grains()[grain],
-        [F.col("host").alias("hostname"), *dimensions],
+        [F.col("host").alias("hostname"), *(F.col(d).alias("bytes_value" if d == "bytes" else d) for d in dimensions)],
         [rollup.count_measure(), rollup.bytes_measure()],
     )
 
@@ -453,8 +456,7 @@ def stats_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- streaming jobs, run to the end of the landed input --------------------------------------
-# Each starts its queries with an availableNow trigger over the landed table (one file per
-# trigger), waits for them, and returns what they published.
+# Each starts its queries with an availableNow trigger over the landed table, waits for them, and returns what they published.
 
 _ONCE = {"availableNow": True}
 
@@ -464,14 +466,9 @@ def _parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _landed_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """A landed table as a stream, one file per trigger, spread over all cores."""
-    return stream_table(spark, tables_dir, table, max_files_per_trigger=1, spread_to=_parallelism(spark))
-
-
 def _stream_job(spark: SparkSession, tables_dir: str, kind: jobs.StatsKind) -> DataFrame:
     out = new_run_dir(spark, f"{kind.name}_stream_job")
-    raw = _landed_stream(spark, tables_dir, "log_messages")
+    raw = stream_table(spark, tables_dir, "log_messages")
     queries = streaming.start_stats_stream_job(
         spark, raw, kind, out, trigger=_ONCE, state_partitions=_parallelism(spark)
     )
@@ -492,7 +489,7 @@ def bytes_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dead_letter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous dead-letter routing; returns the dead-letter table."""
     out = new_run_dir(spark, "dead_letter_stream")
-    raw = _landed_stream(spark, tables_dir, "log_messages")
+    raw = stream_table(spark, tables_dir, "log_messages")
     q = streaming.start_reject_stream(
         spark, raw, f"{out}/rejects", f"{out}/_checkpoints/rejects", trigger=_ONCE,
         state_partitions=_parallelism(spark),
@@ -504,7 +501,7 @@ def dead_letter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minute_delta_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-trigger one-minute request counts; returns every trigger's rows with its batch_id."""
     out = new_run_dir(spark, "minute_delta_stream")
-    raw = _landed_stream(spark, tables_dir, "log_messages")
+    raw = stream_table(spark, tables_dir, "log_messages")
     q = streaming.start_minute_delta_stream(
         spark, raw, f"{out}/deltas", f"{out}/_checkpoints/deltas", trigger=_ONCE,
         state_partitions=_parallelism(spark),
@@ -515,7 +512,7 @@ def minute_delta_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _delta_rollup_stream(spark: SparkSession, tables_dir: str, kind: jobs.StatsKind, table: str) -> DataFrame:
     out = new_run_dir(spark, f"delta_rollup_stream_{kind.name}")
-    deltas = _landed_stream(spark, tables_dir, table)
+    deltas = stream_table(spark, tables_dir, table)
     q = streaming.start_delta_rollup_stream(
         spark, deltas, kind, f"{out}/statistics", f"{out}/_checkpoints/statistics", trigger=_ONCE,
         state_partitions=_parallelism(spark),
@@ -536,7 +533,7 @@ def delta_rollup_stream_bytes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _current_totals_stream(spark: SparkSession, tables_dir: str, table: str, keys: list[str], measure: str) -> DataFrame:
     out = new_run_dir(spark, f"current_totals_{table}")
-    updates = _landed_stream(spark, tables_dir, table)
+    updates = stream_table(spark, tables_dir, table)
     q = streaming.start_current_totals_stream(
         spark, updates, keys, [measure], f"{out}/current", f"{out}/_checkpoints/current", trigger=_ONCE,
         state_partitions=_parallelism(spark),
@@ -563,7 +560,7 @@ def bounded_state_stream(spark: SparkSession, tables_dir: str, lateness: str = "
     Returns the latest published total of every key.
     """
     out = new_run_dir(spark, "bounded_state_stream")
-    raw = _landed_stream(spark, tables_dir, "log_messages")
+    raw = stream_table(spark, tables_dir, "log_messages")
     queries = streaming.start_bounded_stats_streams(
         spark, raw, jobs.HTTPCODE, out, lateness=lateness, trigger=_ONCE, state_partitions=_parallelism(spark)
     )

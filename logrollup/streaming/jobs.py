@@ -25,6 +25,7 @@ State store: RocksDB (see ``logrollup.session.RECOMMENDED_CONF``) keeps large st
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -139,8 +140,8 @@ def kafka_stats_publisher(
 def stats_records(stats: DataFrame, kind: StatsKind, topics: Mapping[str, str], schema_id: int | None = None) -> DataFrame:
     """``topic, key, value`` records of statistics rows with a ``grain`` column."""
     if kind.measure == "count":
-        return httpcode_records(stats, topics, schema_id or DEFAULT_HTTPCODE_SCHEMA_ID)
-    return bytes_records(stats, topics, schema_id or DEFAULT_BYTES_SCHEMA_ID)
+        return httpcode_records(stats, topics, DEFAULT_HTTPCODE_SCHEMA_ID if schema_id is None else schema_id)
+    return bytes_records(stats, topics, DEFAULT_BYTES_SCHEMA_ID if schema_id is None else schema_id)
 
 
 SNAPSHOT = "_snapshot"
@@ -604,8 +605,17 @@ def valid_request_rows_with_copies(raw: DataFrame) -> DataFrame:
 
 
 def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait for queries started with ``availableNow`` to finish; re-raise a query's failure."""
-    for q in queries:
-        q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    """Wait for all queries to end, or for at most ``timeout_s`` seconds.
+
+    As soon as one fails, the others are stopped and its error is raised, so a job never goes on
+    without one of its parts.
+    """
+    end = None if timeout_s is None else time.monotonic() + timeout_s
+    running = list(queries)
+    try:
+        while running and (end is None or time.monotonic() < end):
+            running = [q for q in running if not q.awaitTermination(1)]
+    except Exception:
+        for q in queries:
+            q.stop()
+        raise

@@ -213,3 +213,24 @@ def test_avro_record_round_trip(spark):
 def test_avro_string_counts_utf8_bytes(spark):
     got = bytes(one_column(spark, ["é"], avro_string)[0])
     assert got == py_varint(2) + "é".encode()
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("1e-99999999", 0),
+        ("1e99999999", -1),
+        ("0e99999999", 0),
+        ("0.0000000000000000002e21", 200),
+        ("9.99999999999999999999e-1", 0),
+        ("-1.99999999999999999999e0", -1),
+        ("12.99999999999999999999999", 12),
+        ("9223372036854775807.9", 9223372036854775807),
+        ("9223372036854775808.0", -1),
+        ("123456789e-3", 123456),
+        ("+.5e1", 5),
+        ("5.e2", 500),
+    ],
+)
+def test_whole_number_is_exact_for_any_exponent(spark, text, expected):
+    assert one_column(spark, [text], whole_number) == [expected]

@@ -3,6 +3,8 @@ every shuffle, pruned scans."""
 
 from __future__ import annotations
 
+import pytest
+
 from logrollup.plans import queries
 
 from .conftest import data_dir
@@ -25,9 +27,9 @@ def test_document_is_parsed_once(spark):
 def test_checks_are_not_copied_into_filters(spark):
     df = queries.httpcode_5m(spark, data_dir("sf0.001"))
     text = optimized_text(df)
-    # the time fix-up and the status and bytes fraction cut-offs, once each
-    assert text.count("regexp_replace(") == 3
-    assert text.count("decimal(38,18)") == 2  # status and bytes, once each
+    # the time fix-up and the whole parts of status and bytes, once each
+    assert text.count("regexp_replace(") == 1
+    assert text.count("rpad(") == 2
 
 
 def test_no_python_evaluation(spark):
@@ -51,23 +53,12 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<msg_partition:int,msg_offset:bigint,value:string>" in text
 
 
-def test_small_inputs_spread_and_large_ones_do_not(spark):
-    from logrollup.sources.tables import read_log_messages, spread_small_input
-
-    cores = spark.sparkContext.defaultParallelism
-    # one row group: fewer splits than cores and small, so it is spread over every core
-    assert read_log_messages(spark, data_dir("sf0.001")).rdd.getNumPartitions() == cores
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    try:
-        # with tiny splits the input already has more splits than cores: read as it is
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-        plain = spark.read.parquet(f"{data_dir('sf0.001')}/log_messages.parquet")
-        assert spread_small_input(plain) is plain
-        # a few splits but more data than one split per core: not worth shuffling the raw rows
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
-        spark.conf.set("spark.sql.files.openCostInBytes", "1k")
-        big_splits = spark.read.parquet(f"{data_dir('sf0.001')}/log_messages.parquet").coalesce(1)
-        assert spread_small_input(big_splits) is big_splits
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-        spark.conf.unset("spark.sql.files.openCostInBytes")
+def test_no_shuffle_between_scan_and_parse(spark):
+    text = plan_text(queries.decode_log_messages(spark, data_dir("sf0.001")))
+    assert "RoundRobinPartitioning" not in text
+
+
+@pytest.mark.parametrize("dimension", ["status", "ip", "event_time", "bytes", "path"])
+def test_rollup_accepts_every_column_of_valid_requests(spark, dimension):
+    rolled = queries.rollup_custom(spark, data_dir("sf0.001"), dimensions=(dimension,))
+    assert rolled.agg({"count": "sum"}).first()[0] == queries.valid_logs(spark, data_dir("sf0.001")).count()

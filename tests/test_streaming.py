@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from logrollup import streaming
 from logrollup.plans import jobs
 from logrollup.sinks.publish import read_current
@@ -319,3 +321,16 @@ def test_totals_go_to_the_given_publisher(spark, scratch_dir):
     raw = stream_table(spark, tables, "log_messages", max_files_per_trigger=1)
     streaming.await_all(streaming.start_stats_stream_job(spark, raw, jobs.BYTES, out, trigger=ONCE, state_partitions=2, publisher=collect))
     assert ("T_JOB_1D_BYTES", "202412300000_h.example") in seen and len(seen) == 6
+
+
+def test_a_failing_query_ends_the_whole_job(spark, scratch_dir):
+    source = spark.readStream.format("rate").load()
+
+    def fail(batch, batch_id):
+        raise ValueError("publishing failed")
+
+    endless = source.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/a").start()
+    broken = source.writeStream.foreachBatch(fail).option("checkpointLocation", f"{scratch_dir}/b").start()
+    with pytest.raises(Exception, match="publishing failed"):
+        streaming.await_all([endless, broken])
+    assert not endless.isActive

@@ -147,3 +147,22 @@ def test_members_keep_text_unchanged(spark):
     assert float(row.bytes) == 1000.0
     assert row.user_agent == '[1,{"a":2}]'
     assert row.malformed is False
+
+
+@pytest.mark.parametrize(
+    ("behind", "malformed"),
+    [("", False), (" \n", False), (message(), True), ("\n" + message(), True), (" xx }", True), ("]", True), ("] junk }", True), (",", True)],
+)
+def test_nothing_may_follow_the_document(spark, behind, malformed):
+    """Made-up messages with something behind a good document, such as joined records."""
+    rows = [(0, 0, None, None, message() + behind)]
+    decoded = validate.decode(spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_time timestamp, msg_key string, value string"))
+    found = decoded.first()
+    assert found.malformed is malformed
+    assert found.host == (None if malformed else BASE["host"])
+
+
+@pytest.mark.parametrize("value", [None, "", "null", "3", "[]", "[" + message() + "]", "{'ip':'1'}", '{"ip":', '"x"'])
+def test_other_json_is_malformed(spark, value):
+    schema = "msg_partition int, msg_offset long, msg_time timestamp, msg_key string, value string"
+    assert validate.decode(spark.createDataFrame([(0, 0, None, None, value)], schema)).first().malformed
