@@ -16,15 +16,15 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logrollup.llm.byte_level import words_apart
+
 #: How byte-level tokenizers split text before merging; white space is the Unicode property.
 WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
-#: White space next to a space, where a text can't be taken apart at its spaces.
-_UNEVEN_SPACE = regex.compile(r"\s |\s$| \s")
 #: Distinct words whose counts a Python worker keeps.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 TEXTS_AT_ONCE = 1000
 
 
@@ -76,29 +76,21 @@ class TokenCounter:
         self.special = [token["content"] for token in settings.get("added_tokens", [])]
         self.any_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.known: dict[str, int] = {}
-        self.parts: dict[str, int] = {}
-
-    def _merged(self, word: str) -> int:
-        if word not in self.parts:
-            self.parts[word] = merged_length([self.letters[byte] for byte in word.encode()], self.ranks)
-        return self.parts[word]
 
     def _count_plain(self, text: str) -> int:
-        return sum(map(self._merged, WORDS.findall(text)))
+        words = WORDS.findall(text)
+        if len(words) > 1:
+            return sum(self.known.get(word) or self._count_plain(word) for word in words)
+        return merged_length([self.letters[byte] for byte in text.encode()], self.ranks)
 
     def counts(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text.
 
-        A space belongs to the word after it, so texts are taken apart at their spaces and the counts
-        of words seen before are looked up.
+        Texts are taken apart into words, and the counts of words seen before are looked up.
         """
-        if len(self.known) + len(self.parts) > KEPT_WORDS:
+        if len(self.known) > KEPT_WORDS:
             self.known.clear()
-            self.parts.clear()
-        words: list[list[str] | None] = []
-        for text in texts:
-            apart = "\0" not in text and not _UNEVEN_SPACE.search(text) and not self.any_special.search(text)
-            words.append(text.replace(" ", "\0 ").split("\0") if apart else None)
+        words = [None if self.any_special.search(text) else words_apart(text) for text in texts]
         for word in set().union(*filter(None, words)) - self.known.keys():
             self.known[word] = self._count_plain(word)
         known = self.known.__getitem__

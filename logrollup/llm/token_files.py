@@ -15,7 +15,6 @@ distances (lowest bit first).
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logrollup.llm.byte_level import words_apart
+
 BLOCK_IDS = 1024
 PACKED_PERCENT = 95
 #: Texts that are encoded together.
@@ -32,9 +33,7 @@ TEXTS_AT_ONCE = 1000
 #: A segment is closed once it holds this many ids; a document is never split.
 SEGMENT_IDS = 65_536
 #: Distinct words whose ids a Python worker keeps.
-KEPT_WORDS = 300_000
-#: White space next to a space, where words can't be encoded one by one.
-_UNEVEN_SPACE = re.compile(r"\s |\s$| \s")
+KEPT_WORDS = 500_000
 
 _HEAD = np.dtype([("least", "<u4"), ("n", "<u2"), ("bits", "u1"), ("spare", "u1"), ("outliers", "<u2"), ("spare2", "<u2")])
 
@@ -128,8 +127,7 @@ class Encoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         words: list[list[str] | None] = []
         for text in texts:
-            apart = self.tab and "\0" not in text and not _UNEVEN_SPACE.search(text) and not any(s in text for s in self.special)
-            words.append(text.replace(" ", "\0 ").split("\0") if apart else None)
+            words.append(words_apart(text) if self.tab and not any(s in text for s in self.special) else None)
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         self._learn(list(set().union(*filter(None, words)) - self.known.keys()))

@@ -14,7 +14,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def made_up_texts():
     rng = random.Random(3)
-    parts = [" ", "  ", "\n", "\t", "it's", "'ll", "words", "é!", "12a", "\x1c", "\x85", "\0", "<|endoftext|>", "日本", "...", "　", "²"]
+    parts = [",", ".", "a, b. c", "x.\n", " ", "  ", "\n", "\t", "it's", "'ll", "words", "é!", "12a", "\x1c", "\x85", "\0", "<|endoftext|>", "日本", "...", "　", "²"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(10))) for _ in range(3000)]
     return texts + [" ".join("".join(rng.choices("abcdeinorstß", k=rng.randrange(1, 25))) for _ in range(300)), "a" * 5000, " " * 300]
 

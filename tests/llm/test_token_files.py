@@ -33,7 +33,7 @@ def test_typical_ids_take_few_bits():
 def test_encoder_equals_the_library(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     own, library, rng = Encoder(path), Tokenizer.from_file(path), random.Random(2)
-    parts = [" ", "  ", "\n", "\t", "it's", "word", "é!", "12a", " ", " ", "\x1c", "\x85", "<|endoftext|>", "日本", "..."]
+    parts = [",", ".", "a, b. c", "x.\n", " ", "  ", "\n", "\t", "it's", "word", "é!", "12a", " ", " ", "\x1c", "\x85", "<|endoftext|>", "日本", "..."]
     texts = ["".join(rng.choices([*parts, "\0"], k=rng.randrange(9))) for _ in range(3000)]
     for text, ids in zip(texts, own.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
