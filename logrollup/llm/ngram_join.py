@@ -25,9 +25,11 @@ from logrollup.llm.working import known_small, settled
 #: Shingles that the order treats as frequent: the most common ones, 16 bytes each on every executor.
 FREQUENT = 2**19
 #: Shingles among which a task counts repeats at a time.
-COUNTED_SHINGLES = 4_000_000
+COUNTED_SHINGLES = 1_500_000
 #: Shingles that one fragment of the order holds, on average.
-FRAGMENT_SHINGLES = 500_000
+FRAGMENT_SHINGLES = 200_000
+#: Texts whose shingles are packed together.
+PACKED_TEXTS = 2000
 #: Texts of a family that one task compares with as many others.
 BLOCK_TEXTS = 512
 #: Distinct shingles for which overlaps are counted at once.
@@ -112,7 +114,7 @@ def _cut_order(bits: int):
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b[i : i + PACKED_TEXTS] for b in batches for i in range(0, b.num_rows, PACKED_TEXTS)):
             sets = [np.frombuffer(x, np.uint64) for x in batch["first"].to_pylist()]
             lengths = [len(x) for x in sets]
             columns = [np.concatenate([np.empty(0, np.uint64), *sets])]

@@ -2,7 +2,7 @@
 
 Words are runs of bytes other than space and the control characters 9 to 13, with A-Z lower-cased.
 A shingle is the 64-bit fingerprint of five consecutive words; a text of one to four words has a
-single shingle, its whole word sequence. Texts are hashed a few megabytes at a time, so memory
+single shingle, its whole word sequence. Texts are hashed a few hundred kilobytes at a time, so memory
 follows the longest single text and not the batch.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WORDS_PER_SHINGLE = 5
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 400_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
