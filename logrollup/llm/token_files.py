@@ -29,11 +29,11 @@ from logrollup.llm.byte_level import words_apart
 BLOCK_IDS = 1024
 PACKED_PERCENT = 95
 #: Texts that are encoded together.
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 250
 #: A segment is closed once it holds this many ids; a document is never split.
 SEGMENT_IDS = 65_536
 #: Distinct words whose ids a Python worker keeps.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 
 _HEAD = np.dtype([("least", "<u4"), ("n", "<u2"), ("bits", "u1"), ("spare", "u1"), ("outliers", "<u2"), ("spare2", "<u2")])
 
