@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logrollup.llm.working import in_small_batches
+
 #: Edits allowed in a match, in percent of the item's characters.
 ERROR_PERCENT = 8
 #: Characters of items that tasks hold at once; larger benchmarks take more than one pass.
@@ -127,7 +129,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spaces. Null and empty texts match nothing, nor do items without text; rows that repeat a doc_id
     are searched one by one.
     """
-    found = None
+    docs, found = in_small_batches(docs), None
     for block in _item_blocks(benchmark):
         rows = docs.select("doc_id", F.explode(_matches(ItemSearch(block))("text")).alias("match")).select("doc_id", "match.*")
         found = rows if found is None else found.union(rows)
@@ -136,6 +138,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of docs in which no benchmark item is found, unchanged."""
+    docs = in_small_batches(docs)
     for block in _item_blocks(benchmark):
         docs = docs.where(F.size(_matches(ItemSearch(block))("text")) == 0)
     return docs

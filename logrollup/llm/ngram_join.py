@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from logrollup.llm.components import connected_components, stars
 from logrollup.llm.shingles import mixed, shingle_sets
-from logrollup.llm.working import known_small, settled
+from logrollup.llm.working import in_small_batches, known_small, settled
 
 #: Shingles that the order treats as frequent: the most common ones, 16 bytes each on every executor.
 FREQUENT = 2**19
@@ -28,8 +28,6 @@ FREQUENT = 2**19
 COUNTED_SHINGLES = 1_500_000
 #: Shingles that one fragment of the order holds, on average.
 FRAGMENT_SHINGLES = 200_000
-#: Texts whose shingles are packed together.
-PACKED_TEXTS = 2000
 #: Texts of a family that one task compares with as many others.
 BLOCK_TEXTS = 512
 #: Distinct shingles for which overlaps are counted at once.
@@ -114,7 +112,7 @@ def _cut_order(bits: int):
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b[i : i + PACKED_TEXTS] for b in batches for i in range(0, b.num_rows, PACKED_TEXTS)):
+        for batch in batches:
             sets = [np.frombuffer(x, np.uint64) for x in batch["first"].to_pylist()]
             lengths = [len(x) for x in sets]
             columns = [np.concatenate([np.empty(0, np.uint64), *sets])]
@@ -213,7 +211,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     empty text has an empty set and links with nothing. Rows that repeat a doc_id each get a row, and
     count as one document where their texts differ.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, n_shingles long, set_low long, set_high long, first binary"
     profiles = settled(docs.mapInArrow(_profiles(frequent_shingles(docs), percent), schema))
 

@@ -16,12 +16,12 @@ from logrollup.llm.passage_dedup import repeated_passages
 from logrollup.llm.token_counts import token_count
 from logrollup.llm.token_files import token_index, write_token_files
 from logrollup.llm.toxicity import TOXIC_SCORE, learn_grammar
-from logrollup.llm.working import settled
+from logrollup.llm.working import in_small_batches, settled
 from logrollup.session import new_run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    return in_small_batches(spark.read.parquet(f"{tables_dir}/{name}.parquet"))
 
 
 def default_tokenizer() -> str:

@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logrollup.llm.byte_level import words_apart
+from logrollup.llm.working import in_small_batches
 
 BLOCK_IDS = 1024
 PACKED_PERCENT = 95
 #: Texts that are encoded together.
 TEXTS_AT_ONCE = 250
 #: A segment is closed once it holds this many ids; a document is never split.
-SEGMENT_IDS = 65_536
+SEGMENT_IDS = 16_384
 #: Distinct words whose ids a Python worker keeps.
 KEPT_WORDS = 150_000
 
@@ -194,7 +195,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     ranges of doc_id upwards, ``segment`` the segments within one, and ``first_id`` says how many ids
     of the file lie before the segment. A lost task writes its range again, and Spark commits each once.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     files = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(_segments(tokenizer, end_id), SEGMENTS).write.option("compression", "none").parquet(folder)
@@ -219,7 +220,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     start counts the ids of all documents before it, n_tokens its own with the end id, and ids_crc32
     is the checksum of its ids as little-endian unsigned 32-bit integers, all from the stored blocks.
     """
-    stored = spark.read.schema(SEGMENTS).parquet(folder)
+    stored = in_small_batches(spark.read.schema(SEGMENTS).parquet(folder))
     held = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
     totals = stored.groupBy("file").agg(F.sum(held).alias("ids"))
     before = totals.select("file", (F.sum("ids").over(Window.orderBy("file")) - F.col("ids")).alias("before"))
@@ -240,4 +241,4 @@ def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of a folder of token files, its doc_id and ids (the end id included)."""
-    return spark.read.schema(SEGMENTS).parquet(folder).mapInArrow(_ids, "doc_id long, ids array<long>")
+    return in_small_batches(spark.read.schema(SEGMENTS).parquet(folder)).mapInArrow(_ids, "doc_id long, ids array<long>")

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logrollup.llm.working import in_small_batches
+
 #: Labelled texts of either kind that the grammar learns from, at most.
 SAMPLE_TEXTS = 4000
 #: Insults and stems that a grammar keeps, those found in most toxic texts first.
@@ -203,6 +205,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame) -> ToxicityGrammar:
     insult if it stands between many different neighbours in toxic texts (copies of one text don't
     make it one) and hardly ever occurs in others. Without toxic labels the built-in lists stand.
     """
+    docs = in_small_batches(docs)
     ids = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
     order = F.xxhash64("doc_id")
     chosen = [ids.where(F.col("toxic") == kind).orderBy(order, "doc_id").limit(SAMPLE_TEXTS) for kind in (0, 1)]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from logrollup.session import shared_dir
 
 
+#: Rows that a Python worker gets at once. Texts can be long, and both sides hold the whole batch.
+TEXTS_PER_BATCH = 500
 #: Rows up to which a stored table of a few narrow columns is sent to all executors for a join.
 BROADCAST_ROWS = 500_000
 
@@ -21,6 +23,14 @@ def settled(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """The frame, with its session set to hand at most TEXTS_PER_BATCH rows at a time to Python workers."""
+    conf, key = frame.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= TEXTS_PER_BATCH:
+        conf.set(key, TEXTS_PER_BATCH)
+    return frame
+
+
 def known_small(frame: DataFrame) -> DataFrame:
     """A stored, narrow table for use in a join: broadcast up to BROADCAST_ROWS rows, shuffled beyond."""
     return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
