@@ -409,3 +409,46 @@ DAILY_HOST_REJECT_RATES_SQL = _with(
   CAST(count(*) FILTER (WHERE error_code IS NOT NULL) AS DOUBLE) / count(*) AS reject_share
 FROM verdict GROUP BY ALL"""
 )
+
+BILLED_BANDWIDTH_SQL = _with(
+    """, buckets AS (
+  SELECT host, date_trunc('month', make_timestamp((e - e % 300 + 32400) * 1000000)) AS month_start, sum(bytes) AS bytes
+  FROM valid GROUP BY host, e - e % 300
+), ranked AS (
+  SELECT *, day(last_day(month_start)) * 288 AS samples,
+    row_number() OVER (PARTITION BY host, month_start ORDER BY bytes DESC) AS place
+  FROM buckets
+)
+SELECT strftime(month_start, '%Y%m') AS month, host AS hostname, CAST(samples AS BIGINT) AS samples,
+  CAST(coalesce(max(bytes) FILTER (place = samples * 5 // 100 + 1), 0) AS BIGINT) AS billed_bytes,
+  CAST(max(bytes) AS BIGINT) AS peak_bytes, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM ranked GROUP BY month_start, host, samples"""
+)
+
+# A failing bucket opens an incident unless the bucket just before it failed too.
+ERROR_INCIDENTS_SQL = _with(
+    f""", failing AS (
+  SELECT host, e - e % 300 AS b, count(*) AS requests, count(*) FILTER (status BETWEEN 500 AND 599) AS errors
+  FROM valid GROUP BY host, e - e % 300
+  HAVING count(*) FILTER (status BETWEEN 500 AND 599) * 10 >= count(*)
+), opened AS (
+  SELECT *, CASE WHEN lag(b) OVER (PARTITION BY host ORDER BY b) = b - 300 THEN 0 ELSE 1 END AS opens FROM failing
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY host ORDER BY b) AS incident FROM opened
+)
+SELECT host AS hostname, {_label('min(b)')} AS first_bucket, {_label('max(b)')} AS last_bucket, count(*) AS buckets,
+  CAST(sum(requests) AS BIGINT) AS requests, CAST(sum(errors) AS BIGINT) AS errors
+FROM numbered GROUP BY host, incident"""
+)
+
+VISITOR_SESSIONS_SQL = _with(
+    """, opened AS (
+  SELECT *, CASE WHEN e - lag(e) OVER visits < 1800 THEN 0 ELSE 1 END AS opens
+  FROM valid WINDOW visits AS (PARTITION BY host, ip, user_agent ORDER BY e)
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY host, ip, user_agent ORDER BY e) AS visit FROM opened
+)
+SELECT host AS hostname, ip, user_agent, min(event_time) AS session_start, max(event_time) AS session_end,
+  count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM numbered GROUP BY host, ip, user_agent, visit"""
+)

@@ -35,6 +35,7 @@ from logrollup.schema import (
 )
 from logrollup.session import new_run_dir, remove_own_folder
 from logrollup.sinks.publish import AVRO_FORMAT, read_current, write_version
+from logrollup.sinks.records import bytes_records, httpcode_records, reject_records
 
 REJECT_SCHEMA = T.StructType(
     [
@@ -127,6 +128,28 @@ def log_stats(raw: DataFrame, kind: StatsKind, label_offset: str = DEFAULT_LABEL
     return grain_stats(minutes, kind, PUBLISHED_GRAINS, label_offset, day_boundary)
 
 
+def topic_messages(
+    verdicts: DataFrame,
+    httpcode_schema_id: int,
+    bytes_schema_id: int,
+    label_offset: str = DEFAULT_LABEL_OFFSET,
+    day_boundary: str = "utc",
+) -> DataFrame:
+    """Everything both jobs owe their consumers as ``topic, key, value`` messages.
+
+    ``verdicts`` is a stored table of ``message_verdicts``, as it is read several times. Each rejected
+    message goes unchanged to the dead-letter topic of either job.
+    """
+    minutes = rollup.minute_counts(verdicts.where(F.col("error_code").isNull()))
+    rejects = verdicts.where(F.col("error_code").isNotNull())
+    requests, served = (grain_stats(minutes, k, PUBLISHED_GRAINS, label_offset, day_boundary) for k in (HTTPCODE, BYTES))
+    messages = httpcode_records(requests, HTTPCODE_TOPICS, httpcode_schema_id)
+    messages = messages.unionByName(bytes_records(served, BYTES_TOPICS, bytes_schema_id))
+    for topic in (HTTPCODE_REJECT_TOPIC, BYTES_REJECT_TOPIC):
+        messages = messages.unionByName(reject_records(rejects, topic))
+    return messages
+
+
 def run_stats_job(
     spark: SparkSession,
     raw: DataFrame,

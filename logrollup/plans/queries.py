@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from logrollup import streaming
 from logrollup.functions.avro_binary import encode_records, registry_frame
 from logrollup.functions.fields import is_ipv4, iso_event_time
-from logrollup.functions.timebuckets import grains, label_epoch, render_label
-from logrollup.operators import audit, rollup, validate
+from logrollup.functions.timebuckets import DEFAULT_LABEL_OFFSET, grains, label_epoch, render_label
+from logrollup.operators import audit, rollup, usage, validate
 from logrollup.operators.latest import latest_per_key
 from logrollup.plans import jobs
 from logrollup.schema import (
@@ -259,6 +259,20 @@ def top_hosts_1d(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
     return audit.top_hosts(per_host, n)
 
 
+def bandwidth_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and host, the 95th percentile of its five-minute byte totals, by which traffic is billed."""
+    return usage.billed_bandwidth(validate.valid_requests(read_log_messages(spark, tables_dir)))
+
+
+def error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages per host: runs of five-minute buckets with a tenth or more of server errors."""
+    return usage.error_incidents(validate.valid_requests(read_log_messages(spark, tables_dir)))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each client to a host, ended by 30 minutes without a request."""
+    return usage.visitor_sessions(validate.valid_requests(read_log_messages(spark, tables_dir), extra=("ip", "user_agent")))
+
 
 def host_reject_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day and host as sent: messages received, rejected, and the rejected share."""
@@ -424,6 +438,21 @@ def bytes_avro_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _avro_export(spark, tables_dir, jobs.BYTES)
 
 
+def topic_publication_job(
+    spark: SparkSession,
+    tables_dir: str,
+    httpcode_schema_id: int = 300,
+    bytes_schema_id: int = 0,
+    label_offset: str = DEFAULT_LABEL_OFFSET,
+    day_boundary: str = "utc",
+) -> DataFrame:
+    """All messages that both jobs publish: statistics on six topics, rejects on two dead-letter topics."""
+    work = new_run_dir(spark, "topic-messages")
+    jobs.message_verdicts(read_log_messages(spark, tables_dir)).write.parquet(f"{work}/verdicts")
+    verdicts = spark.read.parquet(f"{work}/verdicts")
+    return jobs.topic_messages(verdicts, httpcode_schema_id, bytes_schema_id, label_offset, day_boundary)
+
+
 def stats_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both jobs' published statistics as ``topic, key, value`` messages for the six topics.
 

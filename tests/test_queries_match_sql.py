@@ -70,6 +70,9 @@ CHECKS = {
     "host_error_rate_1h": "HOURLY_HOST_ERROR_RATES_SQL",
     "top_hosts_1d": "TOP_HOSTS_PER_DAY_SQL",
     "host_reject_rate_daily": "DAILY_HOST_REJECT_RATES_SQL",
+    "bandwidth_billing": "BILLED_BANDWIDTH_SQL",
+    "error_incidents": "ERROR_INCIDENTS_SQL",
+    "visitor_sessions": "VISITOR_SESSIONS_SQL",
 }
 
 
@@ -99,7 +102,7 @@ def test_query_matches_sql(spark, folder, name):
 
 
 def test_every_query_is_checked_or_has_no_fixed_result():
-    unchecked = {"minute_delta_stream", "bounded_state_stream", "stats_topic_records"}
+    unchecked = {"minute_delta_stream", "bounded_state_stream", "stats_topic_records", "topic_publication_job"}
     public = {n for n in dir(queries) if not n.startswith("_") and callable(getattr(queries, n))}
     assert set(CHECKS) | unchecked <= public
 
