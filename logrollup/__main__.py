@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--master")
         if name == "stream-job":
             s.add_argument("--trigger-seconds", type=int, default=10)
-            s.add_argument("--kafka-output", metavar="BOOTSTRAP", help="publish running totals to the statistics topics")
+            s.add_argument("--kafka-output", metavar="BOOTSTRAP", help="publish running totals and rejects to their topics")
             s.add_argument("--schema-id", type=int, help="registry schema id of the published records")
             s.add_argument("--once", action="store_true", help="process the available input, then stop")
     return p
@@ -114,9 +114,12 @@ def main(argv: list[str] | None = None) -> int:
     )
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
     publisher = streaming.kafka_stats_publisher(args.kafka_output, kind, outputs, args.schema_id) if args.kafka_output else None
+    reject_topic = args.reject_output or kind.reject_output
+    reject_publisher = streaming.kafka_reject_publisher(args.kafka_output, reject_topic) if args.kafka_output else None
     queries = streaming.start_stats_stream_job(
         spark, raw, kind, args.output_dir, topics=outputs, reject_output=args.reject_output,
         label_offset=args.label_offset, day_boundary=args.day_boundary, trigger=trigger, publisher=publisher,
+        reject_publisher=reject_publisher,
     )
     streaming.await_all(queries)
     return 0

@@ -6,6 +6,7 @@ from logrollup.streaming.jobs import (
     bounded_totals,
     compact_current_totals,
     compact_published_totals,
+    kafka_reject_publisher,
     kafka_stats_publisher,
     observe_ingest,
     trigger_throughput,
@@ -35,6 +36,7 @@ __all__ = [
     "bounded_totals",
     "compact_current_totals",
     "compact_published_totals",
+    "kafka_reject_publisher",
     "kafka_stats_publisher",
     "observe_ingest",
     "trigger_throughput",

@@ -47,6 +47,7 @@ from logrollup.sinks.records import (
     DEFAULT_HTTPCODE_SCHEMA_ID,
     bytes_records,
     httpcode_records,
+    reject_records,
 )
 from logrollup.sources.kafka import write_records
 
@@ -144,6 +145,18 @@ def stats_records(stats: DataFrame, kind: StatsKind, topics: Mapping[str, str],
     return bytes_records(stats, topics, DEFAULT_BYTES_SCHEMA_ID if schema_id is None else schema_id)
 
 
+def kafka_reject_publisher(bootstrap_servers: str, topic: str) -> BatchWriter:
+    """``foreachBatch`` writer that sends each trigger's rejects, unchanged, to a dead-letter topic.
+
+    A replayed trigger sends its rejects again (at least once).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_records(reject_records(batch, topic), bootstrap_servers)
+
+    return write
+
+
 SNAPSHOT = "_snapshot"
 
 
@@ -343,16 +356,16 @@ def start_dead_letters_from_verdicts(
     reject_dir: str,
     checkpoint_dir: str,
     trigger: Mapping[str, object] | None = None,
+    publisher: BatchWriter | None = None,
 ) -> StreamingQuery:
     """Append the rejected rows of the verdict table, unchanged and with their reason, to the
-    dead-letter table (no parsing and no state: the verdicts are already one row per message)."""
+    dead-letter table (no parsing and no state: the verdicts are already one row per message).
+
+    With a ``publisher`` each trigger's rejects go to it instead of the table.
+    """
     rejects = stream_verdicts(spark, verdict_dir).where(F.col("error_code").isNotNull()).select(*REJECT_COLUMNS)
-    writer = (
-        rejects.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", reject_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = rejects.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
+    writer = writer.foreachBatch(publisher) if publisher else writer.format("parquet").option("path", reject_dir)
     return _trigger(writer, trigger).start()
 
 
@@ -368,6 +381,7 @@ def start_stats_stream_job(
     trigger: Mapping[str, object] | None = None,
     state_partitions: int | None = None,
     publisher: BatchWriter | None = None,
+    reject_publisher: BatchWriter | None = None,
 ) -> list[StreamingQuery]:
     """A whole continuous job: one pass that validates and deduplicates every message into the
     verdict table, and two queries over it that keep the running totals per grain and append
@@ -390,7 +404,7 @@ def start_stats_stream_job(
     )
     letters = start_dead_letters_from_verdicts(
         spark, verdict_dir, f"{output_dir}/{reject_output or kind.reject_output}", f"{output_dir}/_checkpoints/rejects",
-        trigger=trigger,
+        trigger=trigger, publisher=reject_publisher,
     )
     return [first, totals, letters]
 

@@ -7,9 +7,11 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from logrollup import streaming
 from logrollup.operators import usage
-from logrollup.plans import queries
+from logrollup.plans import jobs, queries
 from logrollup.schema import BYTES_REJECT_TOPIC, HTTPCODE_REJECT_TOPIC
+from logrollup.sources.tables import read_log_messages
 
 from .conftest import data_dir
 
@@ -54,3 +56,15 @@ def test_published_messages_are_all_statistics_and_every_reject_twice(spark):
     rejects = queries.rejected_logs(spark, tables).select("msg_key", "value").collect()
     expected = [(t, r.msg_key, None if r.value is None else r.value.encode()) for t in (HTTPCODE_REJECT_TOPIC, BYTES_REJECT_TOPIC) for r in rejects]
     assert counted(sent.where(dead)) == collections.Counter(expected)
+
+
+def test_a_continuous_job_hands_its_rejects_to_the_publisher(spark, scratch_dir):
+    tables, sent = data_dir("odd"), []
+    jobs.message_verdicts(read_log_messages(spark, tables)).write.parquet(f"{scratch_dir}/verdicts")
+    query = streaming.start_dead_letters_from_verdicts(
+        spark, f"{scratch_dir}/verdicts", f"{scratch_dir}/unused", f"{scratch_dir}/progress", {"availableNow": True},
+        publisher=lambda batch, batch_id: sent.extend(tuple(r) for r in batch.select("msg_partition", "msg_offset").collect()),
+    )
+    streaming.await_all([query])
+    expected = queries.rejected_logs(spark, tables).select("msg_partition", "msg_offset").collect()
+    assert sorted(sent) == sorted(tuple(r) for r in expected)
