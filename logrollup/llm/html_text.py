@@ -1,8 +1,8 @@
 """Extract the main text of web pages.
 
-A page is cut into blocks at its block-level tags. First each block is judged by itself: by the part
-of the page it stands in, by how much of it is links, by its length and by the share of function
-words. Then short blocks, which say little by themselves, take over the verdict of the nearest block
+A page is cut into blocks at its block-level tags. Blocks in marked surroundings, such as menus and
+footers, are left out, unless the page has its running text only there. The others are judged by how
+much of them is links, by their length and by the share of function words. Then short blocks, which say little by themselves, take over the verdict of the nearest block
 that has one.
 """
 
@@ -32,7 +32,7 @@ FUNCTION_WORDS = frozenset(
 )
 
 #: Elements whose content is never text of the page.
-_DROPPED = "script|style|noscript|template|textarea|select|svg|iframe|object|head"
+_DROPPED = "script|style|noscript|template|textarea|select|svg|iframe|object|title"
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -55,54 +55,72 @@ _MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 GOOD, BAD, SHORT = 1, -1, 0
 
 
+@dataclass(eq=False)
+class Around:
+    """An element that is marked as standing around the article."""
+
+    outer: Around | None
+    depth: int
+
+
 @dataclass
 class Block:
     text: str
     link_chars: int
-    around: bool
+    #: The marked surroundings that the block stands in, from the innermost.
+    around: Around | None
     article: bool
 
     def verdict(self) -> int:
-        """GOOD or BAD by the block itself, SHORT if it says too little."""
-        if self.around:
-            return BAD
+        """GOOD in an article, else GOOD or BAD by the block itself, SHORT if it says too little."""
         if self.article:
             return GOOD
         if self.link_chars > MENU_LINKS * len(self.text):
             return BAD
-        if len(self.text) < LONG_BLOCK:
-            return SHORT
-        words = re.findall(r"\w+", self.text.lower())
-        return GOOD if sum(word in FUNCTION_WORDS for word in words) >= TEXT_FUNCTION_WORDS * len(words) else SHORT
-
+        return GOOD if self.running() else SHORT
 
-def _part(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element stands around the article, and whether it holds it."""
-    names = {x for found in _NAMES.findall(attributes) for x in re.split(r"[\W_]+", "".join(found).lower())} if attributes else set()
+    def running(self) -> bool:
+        """Whether the block is running text."""
+        if len(self.text) < LONG_BLOCK or self.link_chars > MENU_LINKS * len(self.text):
+            return False
+        words = re.findall(r"\w+", self.text.lower())
+        return sum(word in FUNCTION_WORDS for word in words) >= TEXT_FUNCTION_WORDS * len(words)
+
+
+def _part(tag: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element is hidden, whether it stands around the article, and whether it holds it."""
+    names, hidden = set(), False
+    for name, *values in _ATTRIBUTE.findall(attributes or ""):
+        name, value = name.lower(), "".join(values)
+        if name in ("class", "id", "role"):
+            names.update(re.split(r"[\W_]+", value.lower()))
+        elif name == "hidden" and value.lower() != "false" or name == "style" and _NOT_SHOWN.search(value):
+            hidden = True
     if tag in ("html", "body"):
-        return False, False
-    around = tag in _AROUND or not names.isdisjoint(_AROUND_NAMES) or bool(attributes and _HIDDEN.search(attributes))
-    return around, not around and (tag in _ARTICLE or not names.isdisjoint(_ARTICLE_NAMES))
+        return False, False, False
+    around = tag in _AROUND or not names.isdisjoint(_AROUND_NAMES)
+    return hidden, around, not around and (tag in _ARTICLE or not names.isdisjoint(_ARTICLE_NAMES))
 
 
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page that have text, in page order."""
+    """The blocks of a page that have text and are shown, in page order."""
     found: list[Block] = []
     pieces: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []
+    open_: list[tuple[str, bool, Around | None, bool]] = []
     links = link_chars = at = 0
 
     def close() -> None:
         nonlocal link_chars
         if text := " ".join(html.unescape("".join(pieces)).split()):
-            around, article = open_[-1][1:] if open_ else (False, False)
-            found.append(Block(text, link_chars, around, article))
+            _, hidden, around, article = open_[-1] if open_ else ("", False, None, False)
+            if not hidden:
+                found.append(Block(text, link_chars, around, article))
         pieces.clear()
         link_chars = 0
 
@@ -121,7 +139,7 @@ def blocks(page: str) -> list[Block]:
         if not tag or tag == "br":
             continue
         attributes = mark["attributes"]
-        if tag in _INLINE and not (open_ and open_[-1][0] == tag or attributes and _part(tag, attributes)[0]):
+        if tag in _INLINE and not (open_ and open_[-1][0] == tag or attributes and any(_part(tag, attributes)[:2])):
             continue
         close()
         if mark["end"]:
@@ -130,23 +148,45 @@ def blocks(page: str) -> list[Block]:
         elif tag not in _VOID and not attributes.endswith("/"):
             if open_ and tag in _ONCE_OPEN and open_[-1][0] == tag:
                 open_.pop()
-            around, article = _part(tag, attributes)
-            above = open_[-1][1:] if open_ else (False, False)
-            if tag == "header" and not above[1]:
-                around = True
-            open_.append((tag, around or above[0], article or above[1]))
+            hidden, marked, article = _part(tag, attributes)
+            _, in_hidden, around, in_article = open_[-1] if open_ else ("", False, None, False)
+            if marked or tag == "header" and not in_article:
+                around = Around(around, around.depth + 1 if around else 1)
+            open_.append((tag, hidden or in_hidden, around, article or in_article))
     pieces.append(page[at:])
     close()
     return found
 
 
+def _wrappers(found: list[Block]) -> set[Around | None]:
+    """Marked elements that are not surroundings, as the page's running text stands only in them.
+
+    A form or a "content-sidebar-wrap" can enclose a whole page. Text of an article element goes first,
+    then the least enclosed, then the longest.
+    """
+    if any(block.article and not block.around and block.verdict() == GOOD for block in found):
+        return {None}
+    running = [block for block in found if block.running()]
+    running = [block for block in running if block.article] or running
+    sizes: dict[Around | None, int] = {}
+    for block in running:
+        sizes[block.around] = sizes.get(block.around, 0) + len(block.text)
+    wrapper = min(sizes, key=lambda around: (around.depth if around else 0, -sizes[around]), default=None)
+    wrappers = {None}
+    while wrapper:
+        wrappers.add(wrapper)
+        wrapper = wrapper.outer
+    return wrappers
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks in page order, one per line; empty if there is none.
 
     A page of nothing but short blocks is kept whole.
     """
     found = blocks(page or "")
-    verdicts = [block.verdict() for block in found]
+    wrappers = _wrappers(found)
+    verdicts = [block.verdict() if block.around in wrappers else BAD for block in found]
     decided = [i for i, verdict in enumerate(verdicts) if verdict != SHORT]
     kept, k = [], 0
     for i, block in enumerate(found):

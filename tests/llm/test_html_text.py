@@ -23,6 +23,24 @@ def test_pages_without_article_element():
     assert main_text(PAGE % body) == f"Short head\n{long}\nYes.\n{long}"
 
 
+LONG = "This is the text of a page that has been written for the people who read it in the morning."
+
+
+def test_articles_in_loosely_marked_wrappers():
+    menu, foot = "<nav><a href='/'>Home</a></nav>", "<footer>All of it is ours</footer>"
+    for page in (
+        f'<body>{menu}<div style="overflow:hidden"><p>{LONG}</p></div>{foot}',
+        f'<body>{menu}<div title="a hidden place"><p>{LONG}</p></div>{foot}',
+        f'<body>{menu}<div class="content-sidebar-wrap"><p>{LONG}</p></div>{foot}',
+        f'<body>{menu}<div class="content-sidebar-wrap"><main><p>{LONG}</p></main></div><p>{foot}',
+        f"<body><form action='/'>{menu}<p>{LONG}</p><div class='comments'><p>{LONG}</p></div>{foot}</form>",
+        f"<html><head><title>T</title><meta charset=utf-8><body>{menu}<p>{LONG}</p>{foot}",
+        f"<head><title>T</title><p>{LONG}</p>{foot}",
+        f"<body><div hidden><p>{LONG}</p></div><div style='display: none'>{LONG}</div><p>{LONG}</p>{foot}",
+    ):
+        assert main_text(page) == LONG, page
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "", "x"), (2, "", "", "x"), (3, "plain & simple", "", "x"), (4, "<script>x", "", "x"), (5, "<p>a" * 20_000, "", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, url string, text string")
