@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block-level tags. Blocks in marked surroundings, such as menus and
 footers, are left out, unless the page has its running text only there. The others are judged by how
-much of them is links, by their length and by the share of function words. Then short blocks, which say little by themselves, take over the verdict of the nearest block
+much of them is links, by their length and by the share of function words; an article element settles
+what these leave open. Then short blocks, which say little by themselves, take over the verdict of the nearest block
 that has one.
 """
 
@@ -47,6 +48,7 @@ _AROUND_NAMES = frozenset(
     share sharing sidebar social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ARTICLE = frozenset("article main".split())
 _ARTICLE_NAMES = frozenset("article content entry post story".split())
 
@@ -76,14 +78,14 @@ class Block:
     #: The marked surroundings that the block stands in, from the innermost.
     around: Around | None
     article: bool
+    heading: bool
 
     def verdict(self) -> int:
-        """GOOD in an article, else GOOD or BAD by the block itself, SHORT if it says too little."""
-        if self.article:
-            return GOOD
+        """GOOD or BAD by the block's own words and links, else by an article around it, SHORT if neither tells."""
+        undecided = GOOD if self.article else SHORT
         if self.link_chars > MENU_LINKS * len(self.text):
-            return BAD
-        return GOOD if self.running() else SHORT
+            return undecided if self.article and self.heading else BAD
+        return GOOD if self.running() else undecided
 
     def running(self) -> bool:
         """Whether the block is running text."""
@@ -118,9 +120,9 @@ def blocks(page: str) -> list[Block]:
     def close() -> None:
         nonlocal link_chars
         if text := " ".join(html.unescape("".join(pieces)).split()):
-            _, hidden, around, article = open_[-1] if open_ else ("", False, None, False)
+            tag, hidden, around, article = open_[-1] if open_ else ("", False, None, False)
             if not hidden:
-                found.append(Block(text, link_chars, around, article))
+                found.append(Block(text, link_chars, around, article, tag in _HEADINGS))
         pieces.clear()
         link_chars = 0
 

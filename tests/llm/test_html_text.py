@@ -41,6 +41,12 @@ def test_articles_in_loosely_marked_wrappers():
         assert main_text(page) == LONG, page
 
 
+def test_unmarked_menus_inside_the_article_element():
+    links = "<ul><li><a href='/a'>One of the pages</a></li><li><a href='/b'>Another of them</a></li></ul>"
+    for start, end in (("<main>", "</main>"), ("<div id='content'>", "</div>"), ("<article>", "</article>")):
+        assert main_text(f"<body>{start}{links}<h1><a href='/x'>Head</a></h1><p>{LONG}</p><p>Yes.</p>{links}{end}") == f"Head\n{LONG}\nYes."
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "", "x"), (2, "", "", "x"), (3, "plain & simple", "", "x"), (4, "<script>x", "", "x"), (5, "<p>a" * 20_000, "", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, url string, text string")
