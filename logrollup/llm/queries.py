@@ -11,11 +11,14 @@ from logrollup.llm.decontaminate import benchmark_matches
 from logrollup.llm.embedding_dedup import similar_vectors
 from logrollup.llm.html_text import extracted_text
 from logrollup.llm.mixing import copies_taken, mixing_plan, word_count
+from logrollup.llm.nearest_vectors import nearest_vectors
 from logrollup.llm.ngram_join import jaccard_groups
 from logrollup.llm.passage_dedup import repeated_passages
+from logrollup.llm.phrases import collocations
 from logrollup.llm.token_counts import token_count
 from logrollup.llm.token_files import token_index, write_token_files
 from logrollup.llm.toxicity import TOXIC_SCORE, learn_grammar
+from logrollup.llm.whitening import whitened
 from logrollup.llm.working import in_small_batches, settled
 from logrollup.session import new_run_dir
 
@@ -85,3 +88,20 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages")
     found = pages.select("page_id", "url", extracted_text(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened principal components of every embedding."""
+    found = whitened(_table(spark, tables_dir, "embeddings"), 8)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of two or three words that stand out in each language."""
+    return collocations(_table(spark, tables_dir, "documents"), longest=3, least=10, top=2000)
