@@ -193,8 +193,9 @@ def nearest_vectors(vectors: DataFrame, asked: DataFrame, count: int = 20) -> Da
     schema = "query_id long, rank int, vec_id long, score double"
     if not n:
         return spark.createDataFrame([], schema)
-    sample = given.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
-    coder = learn_coder(np.stack(sample["embedding"].to_numpy()), longest * (1 + 1e-12), count)
+    sample = given.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
+    sample = sample["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, dimension)
+    coder = learn_coder(sample, longest * (1 + 1e-12), count)
 
     queries = asked.where(usable).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = ~F.exists("embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))

@@ -18,11 +18,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logrollup.llm.shingles import mixed
-from logrollup.llm.working import settled
+from logrollup.session import new_run_dir
 
 SHARDS = 2
 #: Places of the array that tells when phrases became frequent (one byte each).
@@ -80,38 +80,51 @@ def _places(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(PLACES)).astype(np.int64)
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct hash, and how often it occurs."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    bounds = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
+    return order[bounds[:-1]], np.diff(bounds)
+
+
 def _tallied(texts: pa.Table, step: int, shards: int, longest: int, since: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """How often each phrase that is counted in this step stands in the texts."""
+    """How often each phrase that is counted in this step stands in the texts, and all words per language.
+
+    Within these texts, phrases with equal 64-bit hashes count as equal.
+    """
     lang, texts = texts["lang"].combine_chunks().dictionary_encode(), texts["text"].combine_chunks()
     words, text, piece = split_words(texts)
-    if not len(words):
-        return
-    spelled = words.dictionary
-    lang_of = lang.indices.to_numpy()[text]
-    ids = words.indices.to_numpy().astype(np.int64)
-    hashes = _joined_hash(_word_hashes(lang.dictionary)[lang_of], _word_hashes(spelled)[ids])
-    kinds = ids * len(lang.dictionary) + lang_of  # equal for equal phrases of one language
-    started = np.zeros(len(ids), np.int64)
+    lang_of, ids = lang.indices.to_numpy()[text], words.indices.to_numpy()
+    hashes = _joined_hash(_word_hashes(lang.dictionary.cast(pa.binary()))[lang_of], _word_hashes(words.dictionary)[ids])
+    started = np.zeros(len(ids), np.uint8)
+    if step <= shards:
+        n = np.bincount(lang_of, minlength=len(lang.dictionary))
+        yield _keyed([0] * len(n), lang.dictionary, pa.array([""] * len(n)), n)
     for length in range(1, longest + 1):
         if length > 1:
-            # phrases that begin at each word but the last few, from those one word shorter
+            # phrases that begin at each word, from the two in them that are one word shorter
             whole = piece[: len(piece) - length + 1] == piece[length - 1 :]
-            frequent = since[_places(hashes)].astype(np.int64)
+            frequent = since[_places(hashes)]
             started = np.where(whole, np.maximum(frequent[:-1], frequent[1:]), NEVER)
             hashes = _joined_hash(hashes[:-1], hashes[1:])
-            kinds = np.unique(kinds, return_inverse=True)[1][:-1] * len(spelled) + ids[length - 1 :]
-        counted = np.flatnonzero((started < step) & (step <= started + shards) & (started != NEVER))
+        counted = np.flatnonzero((started < step) & (started >= step - min(shards, step)))
         if len(counted):
-            _, first, count = np.unique(kinds[counted], return_index=True, return_counts=True)
+            first, count = _distinct(hashes[counted])
             first = counted[first]
-            phrase = pc.binary_join_element_wise(*[spelled.take(pa.array(ids[first + i])) for i in range(length)], b" ")
-            columns = [lang.dictionary.take(pa.array(lang_of[first])), phrase.cast(pa.string())]
-            columns += [pa.array(np.full(len(first), length, np.int32)), pa.array(started[first].astype(np.int32)), pa.array(count)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "started", "count"])
+            phrase = [words.dictionary.take(pa.array(ids[first + i])) for i in range(length)]
+            yield _keyed(started[first], lang.dictionary.take(pa.array(lang_of[first])), pc.binary_join_element_wise(*phrase, b" "), count)
         if len(hashes) < 2:
             return
 
 
+def _keyed(started: np.ndarray, lang: pa.Array, phrase: pa.Array, count: np.ndarray) -> pa.RecordBatch:
+    """Counts by a single text: the step before a phrase's first one (three digits), language, tab, phrase."""
+    digits = pa.array([b"%03d" % i for i in range(256)]).take(pa.array(started, pa.uint8()))
+    key = pc.binary_join_element_wise(pc.binary_join_element_wise(digits, lang.cast(pa.binary()), b""), phrase.cast(pa.binary()), b"\t")
+    return pa.RecordBatch.from_arrays([key.cast(pa.string()), pa.array(count, pa.int64())], ["key", "count"])
+
+
 def _counter(step: int, shards: int, longest: int, since):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -146,6 +159,19 @@ def _frequent_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pydict({"place": _places(hashes)})
 
 
+def _mark(since: np.ndarray, frequent: DataFrame, step: int) -> bool:
+    """Note the step for phrases that were not frequent before; says whether there are any."""
+    places = frequent.select("lang", "phrase", "words").mapInArrow(_frequent_places, "place long")
+    bits = places.groupBy(F.shiftright("place", 5).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 31 as int)))").alias("bits"))
+    bits = bits.toArrow()  # one row for 32 places at most
+    given = bits["bits"].to_numpy()[:, None] >> np.arange(32) & 1
+    row, bit = np.nonzero(given)
+    places = bits["word"].to_numpy()[row] * 32 + bit
+    new = places[since[places] == NEVER]
+    since[new] = step
+    return len(new) > 0
+
+
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
     """Exact counts of all frequent phrases of one word up to longest words, and all words per language.
 
@@ -153,38 +179,41 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
     stand at least least times in the texts of a language, and (lang, n) with n the number of all words.
     """
     spark = docs.sparkSession
-    docs = docs.select(
-        F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
-    ).where("text != ''")
+    lang, shard = F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.pmod(F.xxhash64("doc_id"), F.lit(shards))
+    docs = docs.select(lang.alias("lang"), "text", shard.alias("shard")).where("text != ''")
+    started, phrase = F.substring("key", 1, 3).cast("int"), F.substring_index("key", "\t", -1)
     since = np.full(PLACES, NEVER, np.uint8)
-    schema = "lang string, phrase string, words int, started int, count long"
-    unfinished, finished = None, []
+    folder, finished, unfinished = new_run_dir(spark, "phrases"), [], None
     step, last_new = 0, 0
     while step < last_new + shards:
         step += 1
         known = spark.sparkContext.broadcast(since)
         rows = docs.where(F.col("shard") == (step - 1) % shards).select("lang", "text")
-        rows = rows.mapInArrow(_counter(step, shards, longest, known), schema)
+        rows = rows.mapInArrow(_counter(step, shards, longest, known), "key string, count long")
         if unfinished is not None:
             rows = rows.unionByName(unfinished)
-        rows = settled(rows.groupBy("lang", "phrase", "words", "started").agg(F.sum("count").alias("count")))
-        done = F.col("started") + shards <= step
-        frequent = rows.where(F.col("count") >= least)
-        finished.append(settled(frequent.where(done).drop("started")))
-        if step == shards:
-            totals = settled(rows.where("words = 1").groupBy("lang").agg(F.sum("count").alias("n")))
-        unfinished = rows.where(~done)
-        places = frequent.where(F.col("words") < longest).select("lang", "phrase", "words")
-        places = places.mapInArrow(_frequent_places, "place long").distinct().toPandas()["place"].to_numpy()  # at most PLACES
-        new = places[since[places] == NEVER]
-        if len(new):
-            since = since.copy()
-            since[new], last_new = step, step
-        known.unpersist()
+        rows = rows.groupBy("key").agg(F.sum("count").alias("count"))
+        # what has been counted for a full cycle without getting frequent is done with
+        done = started + shards <= step
+        rows.where(~done | (F.col("count") >= least) | (phrase == "")).write.parquet(f"{folder}/{step}")
+        known.destroy()
+        rows = spark.read.schema("key string, count long").parquet(f"{folder}/{step}")
+        unfinished, complete = rows.where(~done), rows.where(done)
+        finished.append(complete)
+        named = rows.where((F.col("count") >= least) & (phrase != "")).select(*_named(phrase), "count")
+        if _mark(since, named.where(F.col("words") < longest), step):
+            last_new = step
     counts = finished[0]
     for part in finished[1:]:
         counts = counts.unionByName(part)
-    return counts, totals
+    words = counts.where(phrase == "").select(_named(phrase)[0], F.col("count").alias("n")).where("n > 0")
+    return counts.where(phrase != "").select(*_named(phrase), "count"), words
+
+
+def _named(phrase: Column) -> tuple[Column, Column, Column]:
+    """Language, phrase and its number of words from a key."""
+    lang = F.expr("substring(key, 4, length(key) - length(substring_index(key, '\t', -1)) - 4)")
+    return lang.alias("lang"), phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("words")
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000) -> DataFrame:

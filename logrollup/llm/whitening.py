@@ -144,7 +144,7 @@ def _total(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: st
             yield pa.RecordBatch.from_pydict({"place": np.arange(total.size), "value": total.ravel()})
 
     sums = blocks.select("ids", "x").mapInArrow(added, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value"))
-    return sums.toPandas().sort_values("place")["value"].to_numpy()
+    return sums.toArrow().sort_by("place")["value"].to_numpy()
 
 
 def whitened(vectors: DataFrame, components: int = 8) -> DataFrame:
