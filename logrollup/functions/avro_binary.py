@@ -1,4 +1,4 @@
-"""Avro binary encoding of flat records, built from Spark expressions.
+"""Avro binary encoding of flat records, written and read with Spark expressions.
 
 Statistics messages carry their value as one byte 0, a four-byte big-endian schema id and the
 record in Avro binary encoding. The records are flat (string, int and long members), so the
@@ -88,3 +88,51 @@ def encode_records(df: DataFrame, members: list[tuple[str, str]], out: str = "re
     helper = [c for i in range(len(members)) for c in (f"_utf8_{i}", f"_z_{i}")]
     with_parts = df.select("*", *staged)
     return with_parts.withColumn(out, F.concat(*parts)).drop(*[c for c in helper if c in with_parts.columns])
+
+
+def _with_columns(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns behind a generator, which keeps the optimizer from copying them to where they are used."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def _with_number(df: DataFrame, value: str, start: Column) -> DataFrame:
+    """Add ``_number``, the variable-length number at a position (from 1) of binary data, and ``_next``, the position behind it.
+
+    Its bytes but the last have their high bit set. Both are null when the data ends before the number does.
+    """
+    digits = F.regexp_extract(F.hex(F.substring(F.col(value), start, F.lit(10))), "^(?:[89A-F][0-9A-F])*[0-7][0-9A-F]", 0)
+    df = _with_columns(df, _digits=F.nullif(digits, F.lit("")), _start=start)
+    zigzagged = F.lit(0).cast(T.LongType())
+    for i in range(10):
+        byte = F.conv(F.substring(F.rpad("_digits", 20, "0"), 2 * i + 1, 2), 16, 10).cast(T.LongType())
+        zigzagged = zigzagged.bitwiseOR(F.shiftleft(byte.bitwiseAND(F.lit(127)), 7 * i))
+    df = _with_columns(df, _zigzagged=zigzagged, _next=F.col("_start") + (F.length("_digits") / 2).cast(T.IntegerType()))
+    number = F.shiftrightunsigned("_zigzagged", 1).bitwiseXOR(-F.col("_zigzagged").bitwiseAND(F.lit(1)))
+    return df.withColumn("_number", number).drop("_digits", "_start", "_zigzagged")
+
+
+def decode_records(df: DataFrame, value: str, members: list[tuple[str, str]], out: str = "record") -> DataFrame:
+    """Add column ``out``: the record in the binary column ``value`` as a struct of the named members.
+
+    ``out`` is null when the data is null, ends before the record does, or holds a text that is not UTF-8 or a
+    number too large for its type. Data behind the record is ignored.
+    """
+    names, start = [f"_member_{i}" for i in range(len(members))], F.lit(1)
+    for name, (_, kind) in zip(names, members, strict=True):
+        df = _with_number(df, value, start)
+        if kind == "string":
+            size = F.when(F.col("_number").between(0, F.octet_length(value)), F.col("_number").cast(T.IntegerType()))
+            df = _with_columns(df, _size=size, _text=F.substring(F.col(value), F.col("_next"), size))
+            whole = F.octet_length("_text") == F.col("_size")
+            member = F.when(whole, F.try_validate_utf8(F.col("_text").cast(T.StringType())))
+            df = _with_columns(df, **{name: member, f"{name}_end": F.col("_next") + F.col("_size")}).drop("_size", "_text")
+        elif kind in ("int", "long"):
+            df = _with_columns(df, **{name: F.col("_number").try_cast("int" if kind == "int" else "bigint"), f"{name}_end": F.col("_next")})
+        else:
+            raise ValueError(f"unsupported Avro type {kind}")
+        df, start = df.drop("_number", "_next"), F.col(f"{name}_end")
+    present = F.lit(True)
+    for name in names:
+        present = present & F.col(name).isNotNull()
+    record = F.struct(*[F.col(name).alias(member) for name, (member, _) in zip(names, members, strict=True)])
+    return df.withColumn(out, F.when(present, record)).drop(*names, *[f"{name}_end" for name in names])

@@ -1,87 +1,45 @@
 """Current value of published running totals.
 
 Statistics topics carry running totals: a later message for a key replaces every earlier one,
-even with a smaller value. Within a topic partition, offsets order the messages; should a key ever
-span partitions, the latest ``msg_time`` wins, then the higher partition, then the higher offset.
+even with a smaller value. Within a topic partition, offsets order the messages, whatever their times.
+Should a key ever span partitions, the latest message of each partition competes: the latest
+``msg_time`` wins, then the higher partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_ORDER = T.DecimalType(38, 0)
+# Packs (time, partition) into one exact DECIMAL(38,0): partitions are below 2**31 < 10**10 and
+# microsecond times take 17 digits. Such an order fits a hash aggregate; a struct would need a sort.
+_PARTITION_SHIFT = "10000000000"
 
-def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key with the winning message's ``values`` and ``msg_time``.
-
-    Redelivered copies are identical, so they never change the winner. A batch frame is reduced in
-    two hash aggregations (see ``_latest_two_step``); a stream keeps the winner of each key in
-    state with a single aggregation.
-    """
-    if updates.isStreaming:
-        return _latest_one_step(updates, keys, values)
-    return _latest_two_step(updates, keys, values)
-
-
-def _latest_one_step(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Winner by offset and winner by (time, partition, offset) in one aggregation."""
-    carried = F.struct(*[F.col(v) for v in values], F.col("msg_time"))
-    by_offset = F.max_by(carried, F.col("msg_offset"))
-    by_time = F.max_by(carried, F.struct("msg_time", "msg_partition", "msg_offset"))
-    agg = updates.groupBy(*keys).agg(
-        F.min("msg_partition").alias("_pmin"),
-        F.max("msg_partition").alias("_pmax"),
-        by_offset.alias("_by_offset"),
-        by_time.alias("_by_time"),
-    )
-    winner = F.when(F.col("_pmin") == F.col("_pmax"), F.col("_by_offset")).otherwise(F.col("_by_time"))
-    return agg.select(*keys, winner.alias("_w")).select(
-        *keys, *[F.col(f"_w.{v}").alias(v) for v in values], F.col("_w.msg_time").alias("msg_time")
-    )
 
+def latest_per_partition(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key and topic partition, ``values`` and ``msg_time`` of the message with the highest offset.
 
-_ORDER = T.DecimalType(38, 0)
-# Shifts that pack (time, offset) and (time, partition) into one exact DECIMAL(38,0): offsets are
-# below 2**63 < 10**19 and partitions below 2**31 < 10**10; microsecond times take 17 digits.
-_OFFSET_SHIFT = "10000000000000000000"
-_PARTITION_SHIFT = "10000000000"
+    Works on a batch and, with the winners kept in state, on a stream. Redelivered copies are identical,
+    so they never change the result.
+    """
+    latest = [F.max_by(F.col(c), F.col("msg_offset")).alias(c) for c in (*values, "msg_time")]
+    return updates.groupBy(*keys, "msg_partition").agg(*latest)
 
 
-def _pack(high: Column, low: Column, shift: str) -> Column:
-    return (high.cast(_ORDER) * F.lit(shift).cast(_ORDER) + low.cast(_ORDER)).cast(_ORDER)
+def latest_over_partitions(latest: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per key from the latest messages of its partitions: ``values`` and ``msg_time``."""
+    time = F.coalesce(F.unix_micros(F.col("msg_time")), F.lit(0)).cast(_ORDER)
+    order = (time * F.lit(_PARTITION_SHIFT).cast(_ORDER) + F.col("msg_partition").cast(_ORDER)).cast(_ORDER)
+    return latest.groupBy(*keys).agg(*[F.max_by(F.col(c), order).alias(c) for c in (*values, "msg_time")])
 
 
-def _latest_two_step(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Two hash aggregations with fixed-width buffers (no sort).
+def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per key of a batch of updates with the winning message's ``values`` and ``msg_time``.
 
-    Per key and partition: the message with the highest offset, the latest time, and the values of
-    the message with the latest (time, offset). Per key: the by-offset winner when the key lives in
-    one partition, otherwise the winner by (time, partition). Orderings are packed exactly into one
-    DECIMAL(38,0). Each step combines map-side; the second sees about one row per key and partition.
+    Two hash aggregations, each combined before its shuffle; the second sees about one row per key.
     """
-    time_offset = _pack(F.unix_micros(F.col("msg_time")), F.col("msg_offset"), _OFFSET_SHIFT)
-    per_partition = updates.groupBy(*keys, "msg_partition").agg(
-        F.max("msg_offset").alias("_omax"),
-        *[F.max_by(F.col(v), F.col("msg_offset")).alias(f"_off_{v}") for v in values],
-        F.max_by(F.col("msg_time"), F.col("msg_offset")).alias("_off_time"),
-        F.max("msg_time").alias("_tmax"),
-        *[F.max_by(F.col(v), time_offset).alias(f"_to_{v}") for v in values],
-    )
-    time_partition = _pack(F.unix_micros(F.col("_tmax")), F.col("msg_partition"), _PARTITION_SHIFT)
-    per_key = per_partition.groupBy(*keys).agg(
-        F.min("msg_partition").alias("_pmin"),
-        F.max("msg_partition").alias("_pmax"),
-        *[F.max_by(F.col(f"_off_{v}"), F.col("_omax")).alias(f"_a_{v}") for v in values],
-        F.max_by(F.col("_off_time"), F.col("_omax")).alias("_a_time"),
-        *[F.max_by(F.col(f"_to_{v}"), time_partition).alias(f"_b_{v}") for v in values],
-        F.max("_tmax").alias("_b_time"),
-    )
-    one_partition = F.col("_pmin") == F.col("_pmax")
-    return per_key.select(
-        *keys,
-        *[F.when(one_partition, F.col(f"_a_{v}")).otherwise(F.col(f"_b_{v}")).alias(v) for v in values],
-        F.when(one_partition, F.col("_a_time")).otherwise(F.col("_b_time")).alias("msg_time"),
-    )
+    return latest_over_partitions(latest_per_partition(updates, keys, values), keys, values)

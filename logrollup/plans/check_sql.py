@@ -336,12 +336,11 @@ BYTE_DELTAS_PER_GRAIN_SQL = _relabelled(
 
 def _latest(table: str, dims: str, measure: str) -> str:
     return f"""SELECT topic, {dims}, {measure}, {_utc('msg_time')} AS msg_time FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY topic, {dims}
-    ORDER BY CASE WHEN spans THEN epoch_us(msg_time) ELSE 0 END DESC, msg_partition DESC, msg_offset DESC) AS rn
-  FROM (SELECT *, min(msg_partition) OVER w <> max(msg_partition) OVER w AS spans
-        FROM {table} WINDOW w AS (PARTITION BY topic, {dims}))
-) WHERE rn = 1"""
+  SELECT *, row_number() OVER (PARTITION BY topic, {dims} ORDER BY msg_time DESC, msg_partition DESC) AS place
+  FROM (SELECT *, row_number() OVER (PARTITION BY topic, {dims}, msg_partition ORDER BY msg_offset DESC) AS age
+        FROM {table})
+  WHERE age = 1
+) WHERE place = 1"""
 
 
 LATEST_REQUEST_TOTALS_SQL = _latest("httpcode_updates", "stat_date, hostname, httpcode", "count")
@@ -384,6 +383,34 @@ WHERE o.count IS DISTINCT FROM p.count"""
 DELTAS_VS_PUBLISHED_SQL = _disagreements(CODE_DELTAS_PER_GRAIN_SQL, "from_deltas")
 LOGS_VS_PUBLISHED_SQL = _disagreements(PUBLISHED_REQUEST_COUNTS_SQL, "recomputed")
 
+_PUBLISHED_LABELS = {g: _GRAIN_LABEL[g] for g in ("5m", "1h", "1d")}
+
+BACKFILLED_AND_STREAMED_REQUESTS_SQL = _with(
+    "\nUNION ALL\n".join(
+        f"""SELECT '{grain}' AS grain, {label} AS stat_date, host AS hostname, status AS httpcode,
+  count(*) FILTER (WHERE msg_time < TIMESTAMP '2025-03-10 04:32:00') AS backfilled,
+  count(*) FILTER (WHERE msg_time >= TIMESTAMP '2025-03-10 04:32:00') AS streamed, count(*) AS count
+FROM valid GROUP BY ALL"""
+        for grain, label in _PUBLISHED_LABELS.items()
+    )
+)
+
+REPLAYED_REQUESTS_SQL = _with(
+    """, counted AS (
+  SELECT e, host, status, 0 AS replayed FROM valid
+  UNION ALL
+  SELECT e, msg_key, CAST(status_num AS INTEGER), 1 FROM verdict
+  WHERE error_code = 'JSON_E_0001' AND error_field = 'host' AND msg_key IS NOT NULL AND e IS NOT NULL
+)
+"""
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{grain}' AS grain, {label} AS stat_date, host AS hostname, status AS httpcode,
+  CAST(sum(replayed) AS BIGINT) AS added, count(*) AS count
+FROM counted GROUP BY ALL HAVING sum(replayed) > 0"""
+        for grain, label in _PUBLISHED_LABELS.items()
+    )
+)
+
 HOURLY_HOST_ERROR_RATES_SQL = _with(
     f"""SELECT {_GRAIN_LABEL['1h']} AS stat_date, host AS hostname, count(*) AS requests,
   count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,

@@ -62,6 +62,17 @@ VERDICT_SCHEMA = T.StructType(
     ]
 )
 
+# Requests and bytes per minute (start in epoch seconds), host and status: ``rollup.minute_counts``.
+MINUTES_SCHEMA = T.StructType(
+    [
+        T.StructField(rollup.MINUTE, T.LongType()),
+        T.StructField("hostname", T.StringType()),
+        T.StructField("httpcode", T.IntegerType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("bytes", T.LongType()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class StatsKind:
@@ -86,29 +97,34 @@ BYTES = StatsKind(
 KINDS = {"httpcode": HTTPCODE, "bytes": BYTES}
 
 
-def message_verdicts(raw: DataFrame) -> DataFrame:
-    """One row per message: verdict, the typed fields statistics need, and for rejects only, the raw
-    key and value. Valid rows stay narrow so this table is small enough to materialise."""
-    checked = validate.validated(raw, keep=("msg_time", "msg_key", "value", "host", "ip", "status", "bytes", "timestamp"))
+def verdict_columns(decoded: DataFrame) -> DataFrame:
+    """Decoded messages in the layout of the verdict table (copies not yet removed): verdict, the typed
+    fields statistics need, and for rejects only, the raw key and value."""
+    keep = ("msg_time", "msg_key", "value", "host", "ip", "status", "bytes", "timestamp")
+    checked = validate.with_verdict(decoded, keep)
     rejected = F.col("error_code").isNotNull()
     valid = F.col("error_code").isNull()
-    return validate.distinct_messages(
-        checked.select(
-            *MESSAGE_ID,
-            "msg_time",
-            F.when(rejected, F.col("msg_key")).alias("msg_key"),
-            F.when(rejected, F.col("value")).alias("value"),
-            "error_code",
-            "error_field",
-            "error_value",
-            F.when(valid, F.timestamp_seconds(F.unix_seconds(F.col("event_time")))).alias("event_time"),
-            F.when(valid, F.col("host")).alias("host"),
-            F.when(valid, F.col("status_num").cast(T.IntegerType())).alias("status"),
-            F.when(valid, F.col("bytes_num")).alias("bytes"),
-        )
+    return checked.select(
+        *MESSAGE_ID,
+        "msg_time",
+        F.when(rejected, F.col("msg_key")).alias("msg_key"),
+        F.when(rejected, F.col("value")).alias("value"),
+        "error_code",
+        "error_field",
+        "error_value",
+        F.when(valid, F.timestamp_seconds(F.unix_seconds(F.col("event_time")))).alias("event_time"),
+        F.when(valid, F.col("host")).alias("host"),
+        F.when(valid, F.col("status_num").cast(T.IntegerType())).alias("status"),
+        F.when(valid, F.col("bytes_num")).alias("bytes"),
     )
 
 
+def message_verdicts(raw: DataFrame) -> DataFrame:
+    """One row per message in the layout of the verdict table. Valid rows stay narrow, so this table is
+    small enough to materialise."""
+    return validate.distinct_messages(verdict_columns(validate.decode(raw)))
+
+
 def grain_stats(
     minutes: DataFrame,
     kind: StatsKind,
@@ -159,18 +175,19 @@ def run_stats_job(
     grain_outputs: Mapping[str, str] | None = None,
     label_offset: str = DEFAULT_LABEL_OFFSET,
     day_boundary: str = "utc",
+    history_dir: str | None = None,
 ) -> dict[str, str]:
     """Backfill one statistics job from a batch of raw messages.
 
     Writes rejects to ``<output_dir>/<reject_output>`` and each published grain to
     ``<output_dir>/<grain output>``, each as a new version that replaces the previous run's output.
-    Returns the table folders by grain (and ``"rejects"``).
+    Returns the table folders by grain (and ``"rejects"``). ``history_dir``: see ``run_stats_jobs``.
     """
     return run_stats_jobs(
         spark, raw, output_dir, [kind],
         reject_outputs={kind.name: reject_output} if reject_output else None,
         grain_outputs={kind.name: grain_outputs} if grain_outputs else None,
-        label_offset=label_offset, day_boundary=day_boundary,
+        label_offset=label_offset, day_boundary=day_boundary, history_dir=history_dir,
     )[kind.name]
 
 
@@ -183,6 +200,7 @@ def run_stats_jobs(
     grain_outputs: Mapping[str, Mapping[str, str]] | None = None,
     label_offset: str = DEFAULT_LABEL_OFFSET,
     day_boundary: str = "utc",
+    history_dir: str | None = None,
 ) -> dict[str, dict[str, str]]:
     """Backfill several statistics jobs (default: both) from one pass over the raw messages.
 
@@ -190,6 +208,9 @@ def run_stats_jobs(
     aggregation (requests and bytes per minute, host and status) then serves every job. Each job's
     dead letters and grains are written as new versions of its own outputs. Returns, per job name,
     its table folders by grain (and ``"rejects"``).
+
+    With ``history_dir``, a new folder, the minute counts are kept there, for a continuous job that
+    carries on from this backfill.
     """
     kinds = list(kinds) or [HTTPCODE, BYTES]
     work = new_run_dir(spark, "stats-jobs-work")
@@ -199,22 +220,18 @@ def run_stats_jobs(
         message_verdicts(raw).write.parquet(f"{work}/verdicts")
         verdicts = spark.read.parquet(f"{work}/verdicts")
         valid = verdicts.where(F.col("error_code").isNull()).select("event_time", "host", "status", "bytes")
-        rollup.minute_counts(valid).write.parquet(f"{work}/minutes")
-        minutes = spark.read.parquet(f"{work}/minutes")
+        minutes_dir = history_dir or f"{work}/minutes"
+        rollup.minute_counts(valid).write.parquet(minutes_dir)
+        minutes = spark.read.schema(MINUTES_SCHEMA).parquet(minutes_dir)
 
         for kind in kinds:
             outputs = dict((grain_outputs or {}).get(kind.name) or kind.grain_outputs)
             mine = {"rejects": f"{output_dir}/{(reject_outputs or {}).get(kind.name) or kind.reject_output}"}
             write_version(verdicts.where(F.col("error_code").isNotNull()).select(*REJECT_COLUMNS), mine["rejects"])
-
-            # All grains in one aggregation, stored once; each output then reads its own grain.
-            stats_dir = f"{work}/stats_{kind.name}"
-            grain_stats(minutes, kind, tuple(outputs), label_offset, day_boundary).write.partitionBy("grain").parquet(stats_dir)
-            stored = spark.read.schema(T.StructType([*kind.schema.fields, T.StructField("grain", T.StringType())]))
             for grain, name in outputs.items():
                 mine[grain] = f"{output_dir}/{name}"
-                one_grain = stored.parquet(stats_dir).where(F.col("grain") == grain)
-                write_version(one_grain.select(*kind.schema.fieldNames()), mine[grain])
+                stats = grain_stats(minutes, kind, (grain,), label_offset, day_boundary)
+                write_version(stats.select(*kind.schema.fieldNames()), mine[grain])
             folders[kind.name] = mine
     finally:
         remove_own_folder(spark, work)

@@ -18,7 +18,7 @@ from logrollup.functions.fields import is_ipv4, iso_event_time
 from logrollup.functions.timebuckets import DEFAULT_LABEL_OFFSET, grains, label_epoch, render_label
 from logrollup.operators import audit, rollup, usage, validate
 from logrollup.operators.latest import latest_per_key
-from logrollup.plans import jobs
+from logrollup.plans import jobs, replay
 from logrollup.schema import (
     BYTES_RANGE,
     BYTES_TOPICS,
@@ -414,6 +414,19 @@ def bytes_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stats_job(spark, tables_dir, jobs.BYTES)
 
 
+def dead_letter_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays dead letters that lack only their host name, which their message key tells.
+
+    Returns the statistics keys that replayed messages were added to, with the number added and the
+    corrected total.
+    """
+    kind, out = jobs.HTTPCODE, new_run_dir(spark, "dead_letter_replay_job")
+    folders = jobs.run_stats_job(spark, read_log_messages(spark, tables_dir), out, kind)
+    replay.replay_dead_letters(spark, folders, kind)
+    added = replay.replayed_stats(spark, folders, kind).withColumnRenamed("count", "added")
+    return added.join(jobs.published_stats(spark, folders, kind), ["grain", *CODE_KEYS])
+
+
 def minute_stats_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores requests and bytes per minute, host and status, partitioned by day, and reads it back."""
     table = f"{new_run_dir(spark, 'minute_stats_table')}/minute_stats"
@@ -453,7 +466,12 @@ def topic_publication_job(
     return jobs.topic_messages(verdicts, httpcode_schema_id, bytes_schema_id, label_offset, day_boundary)
 
 
-def stats_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stats_topic_records(
+    spark: SparkSession,
+    tables_dir: str,
+    httpcode_schema_id: int = records.DEFAULT_HTTPCODE_SCHEMA_ID,
+    bytes_schema_id: int = records.DEFAULT_BYTES_SCHEMA_ID,
+) -> DataFrame:
     """Both jobs' published statistics as ``topic, key, value`` messages for the six topics.
 
     One pass: the minute counts are fanned out to every published grain and aggregated once with
@@ -479,8 +497,8 @@ def stats_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(is_codes, records.topic_of_grain(HTTPCODE_TOPICS)).otherwise(records.topic_of_grain(BYTES_TOPICS)).alias("topic"),
         F.when(is_codes, records.httpcode_key()).otherwise(records.bytes_key()).alias("key"),
         F.when(
-            is_codes, registry_frame(records.DEFAULT_HTTPCODE_SCHEMA_ID, F.col("_code_record"))
-        ).otherwise(registry_frame(records.DEFAULT_BYTES_SCHEMA_ID, F.col("_byte_record"))).alias("value"),
+            is_codes, registry_frame(httpcode_schema_id, F.col("_code_record"))
+        ).otherwise(registry_frame(bytes_schema_id, F.col("_byte_record"))).alias("value"),
     )
 
 
@@ -515,6 +533,29 @@ def bytes_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stream_job(spark, tables_dir, jobs.BYTES)
 
 
+def backfill_handover_job(spark: SparkSession, tables_dir: str, cut_over: str = "2025-03-10T04:32:00Z") -> DataFrame:
+    """Continuous request-count job that carries on from a batch backfill of all messages before a time.
+
+    Returns the latest published total of every key, and how many of its requests were backfilled and
+    streamed. A message's time of arrival decides its side, so late requests add to backfilled buckets.
+    """
+    kind, out = jobs.HTTPCODE, new_run_dir(spark, "backfill_handover_job")
+    history = F.col("msg_time") < F.lit(cut_over).cast("timestamp")
+    folders = jobs.run_stats_job(
+        spark, read_log_messages(spark, tables_dir).where(history), f"{out}/backfill", kind, history_dir=f"{out}/history"
+    )
+    streaming.await_all(
+        streaming.start_stats_stream_job(
+            spark, stream_table(spark, tables_dir, "log_messages").where(~history), kind, f"{out}/stream", trigger=_ONCE,
+            state_partitions=_parallelism(spark), history_dir=f"{out}/history",
+        )
+    )
+    backfilled = jobs.published_stats(spark, folders, kind).withColumnRenamed("count", "backfilled")
+    totals = streaming.published_totals(spark, f"{out}/stream/statistics", kind).join(backfilled, ["grain", *CODE_KEYS], "left")
+    before = F.coalesce("backfilled", F.lit(0))
+    return totals.select("grain", *CODE_KEYS, before.alias("backfilled"), (F.col("count") - before).alias("streamed"), "count")
+
+
 def dead_letter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous dead-letter routing; returns the dead-letter table."""
     out = new_run_dir(spark, "dead_letter_stream")

@@ -1,4 +1,4 @@
-"""Statistics as keyed topic messages and as Avro files."""
+"""Statistics as keyed topic messages, and such messages read back."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logrollup.functions.avro_binary import encode_records, registry_frame
+from logrollup.functions.avro_binary import decode_records, encode_records, registry_frame
 from logrollup.functions.keys import stats_key
+from logrollup.schema import BYTES_TOPICS, HTTPCODE_TOPICS
 
 # Schema ids used when no registry assigns them.
 DEFAULT_HTTPCODE_SCHEMA_ID = 1
@@ -62,3 +63,30 @@ def reject_records(rejects: DataFrame, topic: str) -> DataFrame:
         F.col("msg_key").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
     )
+
+
+def read_records(
+    messages: DataFrame, httpcode_schema_id: int = DEFAULT_HTTPCODE_SCHEMA_ID, bytes_schema_id: int = DEFAULT_BYTES_SCHEMA_ID
+) -> DataFrame:
+    """Messages of the six statistics topics with their records as typed columns.
+
+    Adds ``readable, stat_date, hostname, httpcode, total`` to messages with ``topic`` and ``value``: total is the count or
+    the bytes, httpcode is null for bytes. A message is unreadable, and these columns are null, when its value is
+    null, has another frame than the schema id of its topic's records calls for, or ends before the record does,
+    or when its topic is none of the six.
+    """
+    value, columns = F.col("value"), messages.columns
+    layouts = {"_codes": (HTTPCODE_TOPICS, httpcode_schema_id, HTTPCODE_MEMBERS), "_bytes": (BYTES_TOPICS, bytes_schema_id, BYTES_MEMBERS)}
+    out = messages
+    for name, (topics, schema_id, members) in layouts.items():
+        framed = F.substring(value, 1, 5) == registry_frame(schema_id, F.lit(bytearray()))
+        body = F.when(F.col("topic").isin(*topics.values()) & framed, F.substring(value, F.lit(6), F.octet_length(value)))
+        out = decode_records(out.withColumn(f"{name}_body", body), f"{name}_body", members, name)
+    either = {m: F.coalesce(f"_codes.{m}", f"_bytes.{m}").alias(m) for m in ("stat_date", "hostname")}
+    return out.select(
+        *columns,
+        (F.col("_codes").isNotNull() | F.col("_bytes").isNotNull()).alias("readable"),
+        *either.values(),
+        F.col("_codes.httpcode").alias("httpcode"),
+        F.coalesce("_codes.count", "_bytes.bytes").alias("total"),
+    )

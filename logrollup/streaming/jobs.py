@@ -37,9 +37,9 @@ from pyspark.sql.streaming import StreamingQuery
 from logrollup.functions.keys import stats_key
 from logrollup.functions.timebuckets import DEFAULT_LABEL_OFFSET, Grain, grains, render_label
 from logrollup.operators import validate
-from logrollup.operators.latest import latest_per_key
-from logrollup.operators.rollup import fan_out, relabel_rollup
-from logrollup.plans.jobs import REJECT_COLUMNS, REJECT_SCHEMA, VERDICT_SCHEMA, StatsKind, message_verdicts
+from logrollup.operators.latest import latest_over_partitions, latest_per_partition
+from logrollup.operators.rollup import MINUTE, fan_out, relabel_rollup
+from logrollup.plans.jobs import MINUTES_SCHEMA, REJECT_COLUMNS, REJECT_SCHEMA, VERDICT_SCHEMA, StatsKind, message_verdicts
 from logrollup.schema import MESSAGE_ID, PUBLISHED_GRAINS
 from logrollup.sinks.publish import current_paths, read_current, read_paths, write_version
 from logrollup.sinks.records import (
@@ -88,17 +88,18 @@ def _measure(kind: StatsKind) -> Column:
     return F.sum(F.col(kind.measure)).cast(T.LongType()).alias(kind.measure)
 
 
-def running_totals(
-    requests: DataFrame,
-    kind: StatsKind,
-    grain_list: Sequence[Grain],
-    time_col: str = "event_time",
-) -> DataFrame:
-    """All grains in one stateful aggregation: ``grain, stat_date, <dims>, <measure>``."""
-    carried = [c for c in (*kind.dimensions, kind.measure) if c in requests.columns]
-    timed = requests.select(F.unix_seconds(F.col(time_col)).alias("_t"), *dict.fromkeys(carried))
-    exploded = fan_out(timed, "_t", grain_list, list(dict.fromkeys(carried)))
-    agg = exploded.groupBy("grain", "start", "render", *kind.dimensions).agg(_measure(kind))
+def running_totals(requests: DataFrame, kind: StatsKind, grain_list: Sequence[Grain], history: DataFrame | None = None) -> DataFrame:
+    """All grains in one stateful aggregation: ``grain, stat_date, <dims>, <measure>``.
+
+    ``history`` is a stream of minute counts (``jobs.MINUTES_SCHEMA``) of requests that are not in
+    ``requests``. It enters the same state, so totals carry on from it.
+    """
+    carried = [*kind.dimensions, kind.measure]
+    each = requests.withColumn("count", F.lit(1).cast(T.LongType())).select(F.unix_seconds(F.col("event_time")).alias("_t"), *carried)
+    if history is not None:
+        each = each.unionByName(history.select(F.col(MINUTE).alias("_t"), *carried))
+    agg = fan_out(each, "_t", grain_list, carried).groupBy("grain", "start", "render", *kind.dimensions)
+    agg = agg.agg(F.sum(kind.measure).cast(T.LongType()).alias(kind.measure))
     return agg.select("grain", render_label(F.col("start"), F.col("render")).alias("stat_date"), *kind.dimensions, kind.measure)
 
 
@@ -328,11 +329,14 @@ def start_totals_from_verdicts(
     trigger: Mapping[str, object] | None = None,
     state_partitions: int | None = None,
     publisher: BatchWriter | None = None,
+    history_dir: str | None = None,
 ) -> StreamingQuery:
     """Running totals of one job over the valid rows of the verdict table.
 
     Each trigger's changed totals go to ``publisher`` (default: versioned Parquet per trigger in
     ``table_dir``; ``kafka_stats_publisher`` sends them to the statistics topics instead).
+    ``history_dir`` holds the minute counts of a backfill to carry on from: they enter the state in the
+    first trigger and are part of all totals. The checkpoint remembers that they were read.
     """
     topics = dict(topics or kind.grain_outputs)
     g = grains(label_offset, day_boundary)
@@ -340,7 +344,8 @@ def start_totals_from_verdicts(
     requests = valid.select(
         "event_time", F.col("host").alias("hostname"), F.col("status").alias("httpcode"), "bytes"
     )
-    totals = running_totals(observe_ingest(requests), kind, [g[n] for n in topics])
+    history = spark.readStream.schema(MINUTES_SCHEMA).parquet(history_dir) if history_dir else None
+    totals = running_totals(observe_ingest(requests), kind, [g[n] for n in topics], history)
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(publisher or stats_publisher(table_dir, kind, topics))
@@ -382,6 +387,7 @@ def start_stats_stream_job(
     state_partitions: int | None = None,
     publisher: BatchWriter | None = None,
     reject_publisher: BatchWriter | None = None,
+    history_dir: str | None = None,
 ) -> list[StreamingQuery]:
     """A whole continuous job: one pass that validates and deduplicates every message into the
     verdict table, and two queries over it that keep the running totals per grain and append
@@ -390,6 +396,9 @@ def start_stats_stream_job(
     Outputs: ``<output_dir>/verdicts``, ``<output_dir>/statistics`` (per-batch changed totals)
     and ``<output_dir>/<reject output>``; checkpoints under ``<output_dir>/_checkpoints``. With an
     ``availableNow`` trigger the verdict pass runs to the end first, then the other two.
+
+    To carry on from a backfill, give its ``history_dir`` (see ``run_stats_jobs``) and only the messages
+    that it did not count.
     """
     verdict_dir = f"{output_dir}/verdicts"
     first = start_verdict_stream(
@@ -400,7 +409,7 @@ def start_stats_stream_job(
     totals = start_totals_from_verdicts(
         spark, verdict_dir, kind, f"{output_dir}/statistics", f"{output_dir}/_checkpoints/statistics", topics=topics,
         label_offset=label_offset, day_boundary=day_boundary, trigger=trigger, state_partitions=state_partitions,
-        publisher=publisher,
+        publisher=publisher, history_dir=history_dir,
     )
     letters = start_dead_letters_from_verdicts(
         spark, verdict_dir, f"{output_dir}/{reject_output or kind.reject_output}", f"{output_dir}/_checkpoints/rejects",
@@ -536,12 +545,11 @@ def start_current_totals_stream(
 ) -> StreamingQuery:
     """Keep the stored table of current published totals up to date (upsert by key).
 
-    The winner per key is kept in streaming state; each trigger writes the keys whose winner
-    changed as a new version of ``batch_id=<n>``. The stored table is the row of each key from its
-    highest batch (``read_current_totals``), so a rewritten batch changes nothing and no key ever
-    has two rows.
+    The latest message per key and topic partition is kept in streaming state; each trigger writes the
+    ones that changed as a new version of ``batch_id=<n>``, so a rewritten batch changes nothing.
+    ``read_current_totals`` reads one row per key.
     """
-    current = latest_per_key(updates, keys, values)
+    current = latest_per_partition(updates, keys, values)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_version(batch.withColumn("batch_id", F.lit(batch_id)), table_dir, partition_by=["batch_id"])
@@ -551,15 +559,21 @@ def start_current_totals_stream(
         return _trigger(writer, trigger).start()
 
 
+def _current_layout(schema: T.StructType, keys: Sequence[str]) -> tuple[T.StructType, list[str]]:
+    return T.StructType([*schema.fields, T.StructField("msg_partition", T.IntegerType())]), [*keys, "msg_partition"]
+
+
 def read_current_totals(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The stored table of current totals: one row per key, from its highest batch."""
-    rows = batch_rows(spark, table_dir, schema, ["batch_id"])
-    return latest_rows(rows, keys).select(*schema.fieldNames())
+    """The stored table of current totals: one row per key with the columns of ``schema``."""
+    stored, stored_keys = _current_layout(schema, keys)
+    latest = latest_rows(batch_rows(spark, table_dir, stored, ["batch_id"]), stored_keys)
+    values = [c for c in schema.fieldNames() if c not in (*keys, "msg_time")]
+    return latest_over_partitions(latest, keys, values).select(*schema.fieldNames())
 
 
 def compact_current_totals(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str]) -> str:
     """Snapshot the stored table of current totals (see ``compact_batches``)."""
-    return compact_batches(spark, table_dir, schema, keys, ["batch_id"])
+    return compact_batches(spark, table_dir, *_current_layout(schema, keys), ["batch_id"])
 
 
 # --- opt-in bounded state ----------------------------------------------------------------------

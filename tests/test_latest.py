@@ -30,11 +30,10 @@ def brute_force(rows):
         by_id[(p, o)] = (key, p, o, t, v)  # a message id keeps one payload
     out = {}
     for key in {r[0] for r in by_id.values()}:
-        mine = [r for r in by_id.values() if r[0] == key]
-        if len({r[1] for r in mine}) == 1:
-            win = max(mine, key=lambda r: r[2])
-        else:
-            win = max(mine, key=lambda r: (r[3], r[1], r[2]))
+        latest = {}
+        for r in sorted((r for r in by_id.values() if r[0] == key), key=lambda r: r[2]):
+            latest[r[1]] = r  # the highest offset of each partition, whatever its time
+        win = max(latest.values(), key=lambda r: (r[3], r[1]))
         out[key] = (win[4], win[3])
     return out
 
@@ -55,12 +54,17 @@ def test_latest_matches_brute_force(spark, rows):
     rows = list({(p, o): (k, p, o, t, v) for k, p, o, t, v in rows}.values())
     expected = brute_force(rows)
     df = frame(spark, rows)
-    for impl in (latest._latest_two_step, latest._latest_one_step):
-        got = {
-            r.k: (r["count"], int((r.msg_time.replace(tzinfo=datetime.timezone.utc) - T0).total_seconds()))
-            for r in impl(df, ["k"], ["count"]).collect()
-        }
-        assert got == expected, impl.__name__
+    got = {
+        r.k: (r["count"], int((r.msg_time.replace(tzinfo=datetime.timezone.utc) - T0).total_seconds()))
+        for r in latest.latest_per_key(df, ["k"], ["count"]).collect()
+    }
+    assert got == expected
+
+
+def test_outdated_message_of_a_partition_never_wins(spark):
+    # the newest time belongs to a message that its own partition has replaced since
+    df = frame(spark, [("k", 0, 1, 4, 111), ("k", 0, 2, 1, 222), ("k", 1, 1, 2, 333)])
+    assert [r["count"] for r in latest.latest_per_key(df, ["k"], ["count"]).collect()] == [333]
 
 
 def test_batch_form_has_no_sort_aggregate(spark):

@@ -63,6 +63,8 @@ CHECKS = {
     "httpcode_stream_job": "PUBLISHED_REQUEST_COUNTS_SQL",
     "bytes_stream_job": "PUBLISHED_BYTE_SUMS_SQL",
     "dead_letter_stream": "REJECTED_LOGS_SQL",
+    "dead_letter_replay_job": "REPLAYED_REQUESTS_SQL",
+    "backfill_handover_job": "BACKFILLED_AND_STREAMED_REQUESTS_SQL",
     "delta_rollup_stream_httpcode": "CODE_DELTAS_PER_GRAIN_SQL",
     "delta_rollup_stream_bytes": "BYTE_DELTAS_PER_GRAIN_SQL",
     "current_httpcode_totals_stream": "LATEST_REQUEST_TOTALS_SQL",

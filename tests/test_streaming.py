@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -14,7 +15,7 @@ from logrollup.plans import jobs
 from logrollup.sinks.publish import read_current
 from logrollup.sources import stream_table
 
-from .landing import CODE_DELTA_SCHEMA, LOG_SCHEMA, UPDATE_SCHEMA, land, log_row, request
+from .landing import CODE_DELTA_SCHEMA, LOG_SCHEMA, T0, UPDATE_SCHEMA, land, log_row, request
 
 ONCE = {"availableNow": True}
 
@@ -172,8 +173,9 @@ def test_delta_rollup_stream_counts_each_partial_once(spark, scratch_dir):
 def test_current_totals_upsert(spark, scratch_dir):
     tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
 
-    def upd(offset, count, partition=0):
-        return {"msg_partition": partition, "msg_offset": offset, "msg_time": None, "topic": "T_JOB_5M_HTTPCODE",
+    def upd(offset, count, partition=0, seconds=None):
+        time = None if seconds is None else T0 + datetime.timedelta(seconds=seconds)
+        return {"msg_partition": partition, "msg_offset": offset, "msg_time": time, "topic": "T_JOB_5M_HTTPCODE",
                 "msg_key": "k", "stat_date": "202412301515", "hostname": "h", "httpcode": 200, "count": count}
 
     land(tables, "httpcode_updates", 0, [upd(0, 5), upd(1, 9)], UPDATE_SCHEMA)
@@ -192,6 +194,15 @@ def test_current_totals_upsert(spark, scratch_dir):
     rows = streaming.read_current_totals(spark, f"{out}/cur", schema, keys).collect()
     assert [(r["count"]) for r in rows] == [7]
 
+    # over partitions the latest message of each competes by time, not one that its partition has replaced
+    land(tables, "httpcode_updates", 2, [upd(3, 111, 0, 40), upd(4, 222, 0, 10), upd(0, 333, 1, 20)], UPDATE_SCHEMA)
+    updates = stream_table(spark, tables, "httpcode_updates", max_files_per_trigger=1)
+    q = streaming.start_current_totals_stream(spark, updates, keys, ["count"], f"{out}/cur", f"{out}/_ck", trigger=ONCE, state_partitions=2)
+    streaming.await_all([q])
+    streaming.compact_current_totals(spark, f"{out}/cur", schema, keys)
+    rows = streaming.read_current_totals(spark, f"{out}/cur", schema, keys).collect()
+    assert [(r["count"]) for r in rows] == [333]
+
 
 def test_bounded_state_drops_rows_past_the_lateness_limit(spark, scratch_dir):
     tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
