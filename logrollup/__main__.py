@@ -17,6 +17,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+
 from logrollup.plans import jobs
 from logrollup.schema import PUBLISHED_GRAINS
 from logrollup.session import build_session
@@ -39,89 +41,97 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--output", action="append", default=[], metavar="GRAIN=NAME", help="output name of a grain (5m, 1h, 1d)")
         s.add_argument("--label-offset", default="+09:00")
         s.add_argument("--day-boundary", choices=["utc", "local"], default="utc")
+        s.add_argument("--kafka-output", metavar="BOOTSTRAP", help="publish statistics and rejects to their topics")
+        s.add_argument("--schema-id", action="append", default=[], metavar="[JOB=]ID",
+                       help="registry schema id of a job's published records; with --job both once per job")
         s.add_argument("--master")
         if name == "stream-job":
             s.add_argument("--trigger-seconds", type=int, default=10)
-            s.add_argument("--kafka-output", metavar="BOOTSTRAP", help="publish running totals and rejects to their topics")
-            s.add_argument("--schema-id", type=int, help="registry schema id of the published records")
             s.add_argument("--once", action="store_true", help="process the available input, then stop")
     return p
 
 
-def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
-    if args.job == "both" and getattr(args, "kafka_output", None):
-        raise SystemExit("--kafka-output publishes one job: start one per --job instead of --job both")
-    spark = build_session(f"logrollup-{args.command}-{args.job}", master=args.master)
-    if args.job == "both" and args.command == "stream-job":
-        if args.output or args.reject_output:
-            raise SystemExit("--job both uses the default output names")
-        from logrollup import streaming
-
-        raw = (
-            tables.stream_table(spark, args.tables_dir, "log_messages")
-            if args.tables_dir
-            else kafka.read_topic(spark, args.kafka_bootstrap, args.topic, streaming=True)
-        )
-        trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
-        streaming.await_all(
-            streaming.start_stats_stream_jobs(
-                spark, raw, args.output_dir, [jobs.HTTPCODE, jobs.BYTES], label_offset=args.label_offset,
-                day_boundary=args.day_boundary, trigger=trigger,
-            )
-        )
-        return 0
-    if args.job == "both":
-        if args.output or args.reject_output:
-            raise SystemExit("--job both uses the default output names")
-        raw = (
-            tables.read_log_messages(spark, args.tables_dir)
-            if args.tables_dir
-            else kafka.read_topic(spark, args.kafka_bootstrap, args.topic, streaming=False)
-        )
-        done = jobs.run_stats_jobs(spark, raw, args.output_dir, label_offset=args.label_offset, day_boundary=args.day_boundary)
-        for job, folders in done.items():
-            for grain, folder in folders.items():
-                print(f"{job}\t{grain}\t{folder}")
-        return 0
-    kind = jobs.KINDS[args.job]
-    outputs = dict(kind.grain_outputs)
+def _schema_ids(args: argparse.Namespace) -> dict[str, int]:
+    """Schema ids by job name."""
+    if args.schema_id and not args.kafka_output:
+        raise SystemExit("--schema-id belongs to published records: give --kafka-output too")
+    ids = {}
+    for item in args.schema_id:
+        job, _, number = item.rpartition("=")
+        job = job or args.job
+        if job not in jobs.KINDS or args.job not in (job, "both") or not number.isdecimal() or int(number) >= 2**31:
+            raise SystemExit(f"--schema-id {item}: expected ID, or JOB=ID with a job that runs")
+        ids[job] = int(number)
+    return ids
+
+
+def _outputs(args: argparse.Namespace) -> dict[str, str]:
+    """Output names by grain of a single job."""
+    outputs = dict(jobs.KINDS[args.job].grain_outputs)
     for item in args.output:
         grain, _, name = item.partition("=")
         if grain not in PUBLISHED_GRAINS or not name:
             raise SystemExit(f"--output expects GRAIN=NAME with GRAIN in {PUBLISHED_GRAINS}")
         outputs[grain] = name
+    return outputs
 
-    if args.command == "stats-job":
-        raw = (
-            tables.read_log_messages(spark, args.tables_dir)
-            if args.tables_dir
-            else kafka.read_topic(spark, args.kafka_bootstrap, args.topic, streaming=False)
-        )
-        folders = jobs.run_stats_job(
-            spark, raw, args.output_dir, kind, args.reject_output, outputs, args.label_offset, args.day_boundary
-        )
+
+def _batch(spark: SparkSession, args: argparse.Namespace, raw: DataFrame, ids: dict[str, int]) -> None:
+    labels = {"label_offset": args.label_offset, "day_boundary": args.day_boundary}
+    if args.job == "both":
+        done = jobs.run_stats_jobs(spark, raw, args.output_dir, **labels)
+    else:
+        done = {args.job: jobs.run_stats_job(spark, raw, args.output_dir, jobs.KINDS[args.job], args.reject_output, _outputs(args), **labels)}
+    for job, folders in done.items():
         for grain, folder in folders.items():
-            print(f"{grain}\t{folder}")
-        return 0
+            print(f"{job}\t{grain}\t{folder}")
+        if args.kafka_output:
+            kind = jobs.KINDS[job]
+            topics = kind.grain_outputs if args.job == "both" else _outputs(args)
+            messages = jobs.job_messages(spark, folders, kind, topics, args.reject_output or kind.reject_output, ids.get(job))
+            kafka.write_records(messages, args.kafka_output)
 
+
+def _stream(spark: SparkSession, args: argparse.Namespace, raw: DataFrame, ids: dict[str, int]) -> None:
     from logrollup import streaming
+    from logrollup.streaming import topics
 
-    raw = (
-        tables.stream_table(spark, args.tables_dir, "log_messages")
-        if args.tables_dir
-        else kafka.read_topic(spark, args.kafka_bootstrap, args.topic, streaming=True)
-    )
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
-    publisher = streaming.kafka_stats_publisher(args.kafka_output, kind, outputs, args.schema_id) if args.kafka_output else None
-    reject_topic = args.reject_output or kind.reject_output
-    reject_publisher = streaming.kafka_reject_publisher(args.kafka_output, reject_topic) if args.kafka_output else None
-    queries = streaming.start_stats_stream_job(
-        spark, raw, kind, args.output_dir, topics=outputs, reject_output=args.reject_output,
-        label_offset=args.label_offset, day_boundary=args.day_boundary, trigger=trigger, publisher=publisher,
-        reject_publisher=reject_publisher,
-    )
+    common = {"label_offset": args.label_offset, "day_boundary": args.day_boundary, "trigger": trigger}
+    if args.job == "both" and args.kafka_output:
+        queries = topics.start_topics_job(spark, raw, topics.kafka_sender(args.kafka_output), args.output_dir, ids, **common)
+    elif args.job == "both":
+        queries = streaming.start_stats_stream_jobs(spark, raw, args.output_dir, list(jobs.KINDS.values()), **common)
+    else:
+        kind, outputs = jobs.KINDS[args.job], _outputs(args)
+        publishers = {}
+        if args.kafka_output:
+            publishers = {
+                "publisher": streaming.kafka_stats_publisher(args.kafka_output, kind, outputs, ids.get(args.job)),
+                "reject_publisher": streaming.kafka_reject_publisher(args.kafka_output, args.reject_output or kind.reject_output),
+            }
+        queries = streaming.start_stats_stream_job(
+            spark, raw, kind, args.output_dir, topics=outputs, reject_output=args.reject_output, **common, **publishers
+        )
     streaming.await_all(queries)
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    ids = _schema_ids(args)
+    if args.job == "both" and (args.output or args.reject_output):
+        raise SystemExit("--job both uses the default output names")
+    if args.job != "both":
+        _outputs(args)
+    spark = build_session(f"logrollup-{args.command}-{args.job}", master=args.master)
+    streamed = args.command == "stream-job"
+    if args.kafka_bootstrap:
+        raw = kafka.read_topic(spark, args.kafka_bootstrap, args.topic, streaming=streamed)
+    elif streamed:
+        raw = tables.stream_table(spark, args.tables_dir, "log_messages")
+    else:
+        raw = tables.read_log_messages(spark, args.tables_dir)
+    (_stream if streamed else _batch)(spark, args, raw, ids)
     return 0
 
 

@@ -159,3 +159,18 @@ def host_reject_rates(verdicts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.sum(rejected).alias("rejected")
     )
     return out.withColumn("reject_share", (F.col("rejected") / F.col("messages")).cast(T.DoubleType()))
+
+
+def topic_changes(messages: DataFrame, statistics_topics: Sequence[str]) -> DataFrame:
+    """What consumers of each topic have to take in per landing: ``arrival_date, topic, changed, reopened``.
+
+    ``messages`` has ``arrival_date, topic, key`` and, on statistics topics, the running ``total``, with one message per key and
+    date. There, changed counts keys whose total is new or differs from the one before, reopened those that had one.
+    On other topics every message counts as changed.
+    """
+    before = F.lag("total").over(Window.partitionBy("topic", "key").orderBy("arrival_date"))
+    totals = messages.where(F.col("topic").isin(*statistics_topics)).withColumn("before", before)
+    totals = totals.where(F.col("before").isNull() | (F.col("before") != F.col("total")))
+    others = messages.where(~F.col("topic").isin(*statistics_topics)).withColumn("before", F.lit(None).cast("long"))
+    every = totals.unionByName(others)
+    return every.groupBy("arrival_date", "topic").agg(F.count(F.lit(1)).alias("changed"), F.count("before").alias("reopened"))

@@ -35,7 +35,7 @@ from logrollup.schema import (
 )
 from logrollup.session import new_run_dir, remove_own_folder
 from logrollup.sinks.publish import AVRO_FORMAT, read_current, write_version
-from logrollup.sinks.records import bytes_records, httpcode_records, reject_records
+from logrollup.sinks.records import bytes_records, httpcode_records, read_records, reject_records
 
 REJECT_SCHEMA = T.StructType(
     [
@@ -287,3 +287,28 @@ def write_avro_stats(stats: DataFrame, kind: StatsKind, table_dir: str) -> str:
 def read_avro_stats(spark: SparkSession, kind: StatsKind, table_dir: str) -> DataFrame:
     out = read_current(spark, table_dir, kind.schema, partition_by=["grain"], fmt=AVRO_FORMAT)
     return out.select("grain", *kind.schema.fieldNames())
+
+
+def job_messages(
+    spark: SparkSession, folders: Mapping[str, str], kind: StatsKind, topics: Mapping[str, str], reject_topic: str, schema_id: int | None = None
+) -> DataFrame:
+    """What a finished job owes its consumers, from its outputs: ``topic, key, value`` messages."""
+    records = httpcode_records if kind is HTTPCODE else bytes_records
+    own_id = {} if schema_id is None else {"schema_id": schema_id}
+    statistics = records(published_stats(spark, folders, kind), topics, **own_id)
+    return statistics.unionByName(reject_records(published_rejects(spark, folders), reject_topic))
+
+
+def read_stats_messages(spark: SparkSession, messages: DataFrame, output_dir: str, httpcode_schema_id: int, bytes_schema_id: int) -> DataFrame:
+    """Read messages of the statistics topics as typed rows and set unreadable ones aside.
+
+    ``messages`` has ``topic``, ``value`` and any other columns. All messages go, with the columns of
+    ``read_records``, to ``<output_dir>/records``, which is returned; the unreadable ones also go unchanged to
+    ``<output_dir>/unreadable``.
+    """
+    read = read_records(messages, httpcode_schema_id, bytes_schema_id)
+    # a readable message needs its value no longer
+    write_version(read.withColumn("value", F.when(~F.col("readable"), F.col("value"))), f"{output_dir}/records")
+    stored = read_current(spark, f"{output_dir}/records", read.schema)
+    write_version(stored.where(~F.col("readable")).select(*messages.columns), f"{output_dir}/unreadable")
+    return stored.drop("value")
