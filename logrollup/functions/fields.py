@@ -6,6 +6,8 @@ never leaves the JVM.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,8 +37,9 @@ IPV4_PATTERN = r"^(25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(\.(25[0-5]|2[0-4]\d|1\d\d|[1
 
 # ISO-8601 event time with a mandatory offset: date, T, hh:mm, optional :ss and up to nine
 # fraction digits, then Z or +hh, +hh:mm or +hh:mm:ss. Applied to upper-cased text so that a lower
-# case t or z is accepted.
-ISO_TIME_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:\d\d(:\d\d)?)?)\z"
+# case t or z is accepted. The first and last two days of the years 0000 to 9999 are left out: at another
+# offset they can fall in a year that bucket labels of twelve digits cannot hold.
+ISO_TIME_PATTERN = r"^(?!0000-01-0[12]|9999-12-3[01])\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:\d\d(:\d\d)?)?)\z"
 # hh:mm directly followed by the zone gets its missing seconds.
 _MISSING_SECONDS = r"(T\d\d:\d\d)(?=[Z+-])"
 
@@ -45,8 +48,9 @@ _DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 # The same in parts: sign, digits before and after the point, exponent.
 _DECIMAL_PARTS = r"^\s*([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\s*\z"
 
-# Stands behind a document to show that reading came to its end.
-_END_MARK = "~end~"
+# Stands behind a document to show that reading came to its end. Drawn anew by every process, so that no
+# message can hold it.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_document(value: Column) -> Column:

@@ -65,7 +65,7 @@ checked AS (
   SELECT *,
     {_num('status')} AS status_num,
     {_num('bytes')} AS bytes_num,
-    CASE WHEN regexp_full_match(upper("timestamp"), '{_ISO}')
+    CASE WHEN regexp_full_match(upper("timestamp"), '{_ISO}') AND NOT regexp_matches("timestamp", '^(0000-01-0[12]|9999-12-3[01])')
          THEN CAST(floor(epoch_us(TRY_CAST(regexp_replace(upper("timestamp"), '(T\\d\\d:\\d\\d)([Z+-])', '\\1:00\\2')
                                           AS TIMESTAMPTZ)) / 1000000.0) AS BIGINT)
     END AS e,
@@ -411,6 +411,8 @@ FROM counted GROUP BY ALL HAVING sum(replayed) > 0"""
     )
 )
 
+RELAYED_BYTE_SUMS_SQL = f"SELECT '1m' AS grain, * FROM ({BYTES_PER_MINUTE_SQL}) UNION ALL SELECT * FROM ({PUBLISHED_BYTE_SUMS_SQL})"
+
 HOURLY_HOST_ERROR_RATES_SQL = _with(
     f"""SELECT {_GRAIN_LABEL['1h']} AS stat_date, host AS hostname, count(*) AS requests,
   count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,

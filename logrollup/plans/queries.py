@@ -580,6 +580,25 @@ def minute_delta_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.read_minute_deltas(spark, f"{out}/deltas")
 
 
+def bytes_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic volume by two linked continuous jobs: one publishes one-minute partials, the other adds them up.
+
+    Returns the sum of all partials per minute and the second job's latest 5m, 1h and 1d totals.
+    """
+    kind, out = jobs.BYTES, new_run_dir(spark, "bytes_relay_job")
+    common = {"trigger": _ONCE, "state_partitions": _parallelism(spark)}
+    raw = stream_table(spark, tables_dir, "log_messages")
+    streaming.await_all([streaming.start_minute_delta_stream(spark, raw, f"{out}/partials", f"{out}/_checkpoints/partials", kind=kind, **common)])
+    partials = streaming.stream_minute_deltas(spark, f"{out}/partials", kind)
+    second = streaming.start_delta_rollup_stream(
+        spark, partials, kind, f"{out}/statistics", f"{out}/_checkpoints/statistics", ids=streaming.delta_id(kind), **common
+    )
+    streaming.await_all([second])
+    minutes = rollup.merge_partials(streaming.read_minute_deltas(spark, f"{out}/partials", kind), BYTE_KEYS, kind.measure)
+    totals = streaming.published_totals(spark, f"{out}/statistics", kind)
+    return minutes.select(F.lit("1m").alias("grain"), *kind.schema.fieldNames()).unionByName(totals)
+
+
 def _delta_rollup_stream(spark: SparkSession, tables_dir: str, kind: jobs.StatsKind, table: str) -> DataFrame:
     out = new_run_dir(spark, f"delta_rollup_stream_{kind.name}")
     deltas = stream_table(spark, tables_dir, table)

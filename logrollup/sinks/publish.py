@@ -65,22 +65,29 @@ def _child_dirs(fs, hpath) -> list:
     return [s.getPath() for s in fs.listStatus(hpath) if s.isDirectory() and "=" in s.getPath().getName()]
 
 
-def _committed(spark: SparkSession, table_dir: str) -> tuple[object, list]:
-    """The table's file system, and (name, folder) of every committed version, oldest first."""
+def _committed(spark: SparkSession, table_dir: str, after: str = "") -> tuple[object, list]:
+    """The table's file system, and (name, folder) of every committed version after the given one, oldest first.
+
+    Folders of earlier versions are not opened.
+    """
     fs, root = _fs(spark, table_dir.rstrip("/"))
     found = _child_dirs(fs, root) if fs.exists(root) else []
     versions = [(d.getName(), d) for d in found if d.getName().startswith(f"{VERSION_COLUMN}=")]
+    versions = [v for v in versions if v[0] > f"{VERSION_COLUMN}={after}"]
     return fs, sorted((v for v in versions if fs.exists(v[1].suffix("/_SUCCESS"))), key=lambda v: v[0])
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Ids of the table's committed versions, oldest first."""
-    return [name.removeprefix(f"{VERSION_COLUMN}=") for name, _ in _committed(spark, table_dir)[1]]
+def committed_versions(spark: SparkSession, table_dir: str, after: str = "") -> list[str]:
+    """Ids of the table's committed versions after the given one, oldest first."""
+    return [name.removeprefix(f"{VERSION_COLUMN}=") for name, _ in _committed(spark, table_dir, after)[1]]
 
 
-def current_paths(spark: SparkSession, table_dir: str, partition_by: Sequence[str] = ()) -> list[str]:
-    """Folders holding the current content: the newest committed version of every partition."""
-    fs, versions = _committed(spark, table_dir)
+def current_paths(spark: SparkSession, table_dir: str, partition_by: Sequence[str] = (), after: str = "") -> list[str]:
+    """Folders holding the current content: the newest committed version of every partition.
+
+    With ``after``, only versions later than that one count.
+    """
+    fs, versions = _committed(spark, table_dir, after)
     if not partition_by:
         return [versions[-1][1].toString()] if versions else []
     newest: dict[str, str] = {}

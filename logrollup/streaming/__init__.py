@@ -6,6 +6,7 @@ from logrollup.streaming.jobs import (
     bounded_totals,
     compact_current_totals,
     compact_published_totals,
+    delta_id,
     kafka_reject_publisher,
     kafka_stats_publisher,
     observe_ingest,
@@ -27,6 +28,7 @@ from logrollup.streaming.jobs import (
     start_totals_from_verdicts,
     start_verdict_stream,
     stats_records,
+    stream_minute_deltas,
     stream_verdicts,
     valid_request_stream,
 )
@@ -36,6 +38,7 @@ __all__ = [
     "bounded_totals",
     "compact_current_totals",
     "compact_published_totals",
+    "delta_id",
     "kafka_reject_publisher",
     "kafka_stats_publisher",
     "observe_ingest",
@@ -57,6 +60,7 @@ __all__ = [
     "start_totals_from_verdicts",
     "start_verdict_stream",
     "stats_records",
+    "stream_minute_deltas",
     "stream_verdicts",
     "valid_request_stream",
 ]

@@ -24,7 +24,6 @@ State store: RocksDB (see ``logrollup.session.RECOMMENDED_CONF``) keeps large st
 
 from __future__ import annotations
 
-import re
 import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import contextmanager
@@ -39,9 +38,10 @@ from logrollup.functions.timebuckets import DEFAULT_LABEL_OFFSET, Grain, grains,
 from logrollup.operators import validate
 from logrollup.operators.latest import latest_over_partitions, latest_per_partition
 from logrollup.operators.rollup import MINUTE, fan_out, relabel_rollup
-from logrollup.plans.jobs import MINUTES_SCHEMA, REJECT_COLUMNS, REJECT_SCHEMA, VERDICT_SCHEMA, StatsKind, message_verdicts
+from logrollup.plans.jobs import HTTPCODE, MINUTES_SCHEMA, REJECT_COLUMNS, REJECT_SCHEMA, VERDICT_SCHEMA, StatsKind, message_verdicts
 from logrollup.schema import MESSAGE_ID, PUBLISHED_GRAINS
-from logrollup.sinks.publish import current_paths, read_current, read_paths, write_version
+from logrollup.session import RECOMMENDED_CONF
+from logrollup.sinks.publish import VERSION_COLUMN, committed_versions, current_paths, read_current, read_paths, write_version
 from logrollup.sinks.records import (
     DEFAULT_BYTES_SCHEMA_ID,
     DEFAULT_HTTPCODE_SCHEMA_ID,
@@ -54,23 +54,25 @@ from logrollup.sources.kafka import write_records
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 @contextmanager
 def _state_partitions(spark: SparkSession, n: int | None):
-    """Number of state partitions for queries started inside the block.
+    """Settings for queries started inside the block: RocksDB for their state, and its number of partitions.
 
-    A query copies the session settings when it starts and stores the partition count in its
-    checkpoint, so the session value is restored right after the start.
+    A query copies the session settings when it starts and stores them in its checkpoint, so the session's
+    own are restored right after the start.
     """
-    if not n:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    wanted = {STATE_STORE: RECOMMENDED_CONF[STATE_STORE]} | ({"spark.sql.shuffle.partitions": str(n)} if n else {})
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _trigger(writer, trigger: Mapping[str, object] | None):
@@ -161,19 +163,13 @@ def kafka_reject_publisher(bootstrap_servers: str, topic: str) -> BatchWriter:
 SNAPSHOT = "_snapshot"
 
 
-def _batch_of(path: str) -> int:
-    return int(re.search(r"batch_id=(\d+)", path).group(1))
-
-
 def batch_rows(spark: SparkSession, table_dir: str, schema: T.StructType, partition_by: Sequence[str]) -> DataFrame:
     """Every row a per-batch table holds that can still matter: the newest snapshot (if any) and
-    the batches written after it. Partition columns come back as data; ``batch_id`` as a long."""
+    the versions written after the last one it covers. Partition columns come back as data; ``batch_id`` as a long."""
     typed = [T.StructField(p, T.LongType() if p == "batch_id" else T.StringType()) for p in partition_by]
     snapshot = read_current(spark, f"{table_dir}/{SNAPSHOT}", T.StructType([*schema.fields, *typed]))
-    covered = snapshot.agg(F.max("batch_id")).first()[0]  # one number
-    paths = current_paths(spark, table_dir, partition_by)
-    if covered is not None:
-        paths = [p for p in paths if _batch_of(p) > covered]
+    covered = committed_versions(spark, f"{table_dir}/{SNAPSHOT}")[-1:]
+    paths = current_paths(spark, table_dir, partition_by, *covered)
     fresh = read_paths(spark, table_dir, paths, schema, partition_by)
     return snapshot.unionByName(fresh.withColumn("batch_id", F.col("batch_id").cast(T.LongType())))
 
@@ -186,10 +182,18 @@ def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def compact_batches(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str], partition_by: Sequence[str]) -> str:
-    """Store the current row of every key as a new snapshot version, so that readers skip the
-    batches it covers. Safe to run beside the stream: later batches are read on top of it, and a
-    replayed batch it covers repeats what the snapshot already holds."""
-    return write_version(latest_rows(batch_rows(spark, table_dir, schema, partition_by), keys), f"{table_dir}/{SNAPSHOT}")
+    """Store the current row of every key as a snapshot, so that readers skip the batches it covers.
+
+    The snapshot is named for the newest version it covers: readers open only later ones, however long the stream
+    has run. Safe to run beside the one stream that writes the table: later batches are read on top of it, and
+    a replayed batch it covers repeats what the snapshot already holds. Where several streams write one table,
+    stop them first. Returns the newest version covered."""
+    snapshots = committed_versions(spark, f"{table_dir}/{SNAPSHOT}")
+    newest = committed_versions(spark, table_dir, *snapshots[-1:])[-1:]
+    if not newest:
+        return snapshots[-1] if snapshots else ""
+    rows = latest_rows(batch_rows(spark, table_dir, schema, partition_by), keys)
+    return write_version(rows, f"{table_dir}/{SNAPSHOT}", version=newest[0])
 
 
 def _stats_layout(kind: StatsKind) -> tuple[T.StructType, list[str]]:
@@ -457,15 +461,6 @@ def start_stats_stream_jobs(
 
 # --- one-minute deltas -----------------------------------------------------------------------
 
-MINUTE_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("stat_date", T.StringType()),
-        T.StructField("hostname", T.StringType()),
-        T.StructField("httpcode", T.IntegerType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
 
 def start_minute_delta_stream(
     spark: SparkSession,
@@ -475,31 +470,44 @@ def start_minute_delta_stream(
     label_offset: str = DEFAULT_LABEL_OFFSET,
     trigger: Mapping[str, object] | None = None,
     state_partitions: int | None = None,
+    kind: StatsKind = HTTPCODE,
 ) -> StreamingQuery:
-    """Per trigger, the one-minute request counts of the messages first seen in it.
+    """Per trigger, the one-minute statistics of the messages first seen in it.
 
-    Each trigger's counts are a batch aggregation inside ``foreachBatch``, written as a new version
+    Each trigger's partials are a batch aggregation inside ``foreachBatch``, written as a new version
     of ``batch_id=<n>``; a replayed trigger replaces its earlier output.
     """
     minute = grains(label_offset)["1m"]
-    requests = valid_request_stream(raw)
+    requests = valid_request_stream(raw).withColumn("count", F.lit(1).cast(T.LongType()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         start = minute.start(F.unix_seconds(F.col("event_time")))
-        counts = batch.groupBy(start.alias("_start"), "hostname", "httpcode").agg(F.count(F.lit(1)).alias("count"))
-        out = counts.select(
-            minute.label(F.col("_start")).alias("stat_date"), "hostname", "httpcode", "count", F.lit(batch_id).alias("batch_id")
-        )
-        write_version(out, table_dir, partition_by=["batch_id"])
+        added = F.sum(kind.measure).cast(T.LongType()).alias(kind.measure)
+        partials = batch.groupBy(start.alias("_start"), *kind.dimensions).agg(added)
+        label = minute.label(F.col("_start")).alias("stat_date")
+        write_version(partials.select(label, *kind.dimensions, kind.measure, F.lit(batch_id).alias("batch_id")), table_dir, partition_by=["batch_id"])
 
     writer = requests.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     with _state_partitions(spark, state_partitions):
         return _trigger(writer, trigger).start()
 
 
-def read_minute_deltas(spark: SparkSession, table_dir: str) -> DataFrame:
-    rows = read_current(spark, table_dir, MINUTE_DELTA_SCHEMA, partition_by=["batch_id"])
-    return rows.select(F.col("batch_id").cast(T.LongType()).alias("batch_id"), *MINUTE_DELTA_SCHEMA.fieldNames())
+def read_minute_deltas(spark: SparkSession, table_dir: str, kind: StatsKind = HTTPCODE) -> DataFrame:
+    """All published partials, with the trigger that each is from."""
+    rows = read_current(spark, table_dir, kind.schema, partition_by=["batch_id"])
+    return rows.select(F.col("batch_id").cast(T.LongType()).alias("batch_id"), *kind.schema.fieldNames())
+
+
+def delta_id(kind: StatsKind) -> tuple[str, ...]:
+    """What identifies a partial: a replayed trigger publishes the same ones again."""
+    return ("batch_id", "stat_date", *kind.dimensions)
+
+
+def stream_minute_deltas(spark: SparkSession, table_dir: str, kind: StatsKind = HTTPCODE) -> DataFrame:
+    """Published partials as a stream, for ``start_delta_rollup_stream`` with ``ids=delta_id(kind)``."""
+    _ensure_folder(spark, table_dir)
+    folders = [T.StructField(VERSION_COLUMN, T.StringType()), T.StructField("batch_id", T.LongType())]
+    return spark.readStream.schema(T.StructType([*kind.schema.fields, *folders])).parquet(table_dir).drop(VERSION_COLUMN)
 
 
 # --- partial statistics and published totals as streams --------------------------------------
@@ -515,14 +523,15 @@ def start_delta_rollup_stream(
     day_boundary: str = "utc",
     trigger: Mapping[str, object] | None = None,
     state_partitions: int | None = None,
+    ids: Sequence[str] = MESSAGE_ID,
 ) -> StreamingQuery:
     """Running 5m, 1h and 1d totals from a stream of one-minute partials.
 
-    Partials are deduplicated on their message id, relabelled to every grain at once and summed in
+    Partials are deduplicated on ``ids``, by default their message id, relabelled to every grain at once and summed in
     one stateful aggregation, so each partial is added exactly once per grain.
     """
     g = grains(label_offset, day_boundary)
-    distinct = validate.distinct_messages(deltas.select(*MESSAGE_ID, "stat_date", *kind.dimensions, kind.measure))
+    distinct = deltas.select(*dict.fromkeys([*ids, "stat_date", *kind.dimensions, kind.measure])).dropDuplicates(list(ids))
     totals = relabel_rollup(distinct, [g[n] for n in PUBLISHED_GRAINS], list(kind.dimensions), [kind.measure], label_offset)
     writer = (
         totals.writeStream.outputMode("update")

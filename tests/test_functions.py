@@ -234,3 +234,15 @@ def test_avro_string_counts_utf8_bytes(spark):
 )
 def test_whole_number_is_exact_for_any_exponent(spark, text, expected):
     assert one_column(spark, [text], whole_number) == [expected]
+
+
+@pytest.mark.parametrize(
+    ("text", "good"),
+    [("9999-12-29T23:59:59-18:00", True), ("9999-12-30T00:00:00Z", False), ("9999-12-31T23:59:59Z", False),
+     ("0000-01-01T00:00:00Z", False), ("0000-01-03T00:00:00+18:00", True)],
+)
+def test_accepted_times_have_labels_of_twelve_digits_at_every_offset(spark, text, good):
+    for offset in ("-18:00", "+00:00", "+18:00"):
+        minute = grains(offset)["1m"]
+        label = one_column(spark, [text], lambda c, m=minute: m.label(m.start(F.unix_seconds(iso_event_time(c)))))[0]
+        assert (label is not None) == good and (not good or (len(label) == 12 and label.isdigit()))

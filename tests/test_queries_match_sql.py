@@ -63,6 +63,7 @@ CHECKS = {
     "httpcode_stream_job": "PUBLISHED_REQUEST_COUNTS_SQL",
     "bytes_stream_job": "PUBLISHED_BYTE_SUMS_SQL",
     "dead_letter_stream": "REJECTED_LOGS_SQL",
+    "bytes_relay_job": "RELAYED_BYTE_SUMS_SQL",
     "dead_letter_replay_job": "REPLAYED_REQUESTS_SQL",
     "backfill_handover_job": "BACKFILLED_AND_STREAMED_REQUESTS_SQL",
     "delta_rollup_stream_httpcode": "CODE_DELTAS_PER_GRAIN_SQL",

@@ -12,7 +12,7 @@ import pytest
 
 from logrollup import streaming
 from logrollup.plans import jobs
-from logrollup.sinks.publish import read_current
+from logrollup.sinks.publish import current_paths, read_current
 from logrollup.sources import stream_table
 
 from .landing import CODE_DELTA_SCHEMA, LOG_SCHEMA, T0, UPDATE_SCHEMA, land, log_row, request
@@ -285,7 +285,9 @@ def test_compaction_keeps_totals_and_skips_covered_batches(spark, scratch_dir):
     run_bytes_job(spark, tables, out)
     table = f"{out}/statistics"
     before = sorted(tuple(r) for r in streaming.published_totals(spark, table, jobs.BYTES).collect())
-    streaming.compact_published_totals(spark, table, jobs.BYTES)
+    covered = streaming.compact_published_totals(spark, table, jobs.BYTES)
+    assert streaming.compact_published_totals(spark, table, jobs.BYTES) == covered
+    assert current_paths(spark, table, ["topic", "batch_id"], after=covered) == []
     assert sorted(tuple(r) for r in streaming.published_totals(spark, table, jobs.BYTES).collect()) == before
     # after the snapshot, only the snapshot rows are read
     schema, _ = streaming.jobs._stats_layout(jobs.BYTES)
@@ -296,6 +298,8 @@ def test_compaction_keeps_totals_and_skips_covered_batches(spark, scratch_dir):
     totals = {(r.grain, r.stat_date): r.bytes for r in streaming.published_totals(spark, table, jobs.BYTES).collect()}
     assert totals[("5m", "202412301515")] == 350
     assert sum(v for (g, _), v in totals.items() if g == "1d") == 362
+    assert streaming.compact_published_totals(spark, table, jobs.BYTES) > covered
+    assert {(r.grain, r.stat_date): r.bytes for r in streaming.published_totals(spark, table, jobs.BYTES).collect()} == totals
 
 
 def test_both_jobs_from_one_verdict_stream(spark, scratch_dir):
@@ -345,3 +349,31 @@ def test_a_failing_query_ends_the_whole_job(spark, scratch_dir):
     with pytest.raises(Exception, match="publishing failed"):
         streaming.await_all([endless, broken])
     assert not endless.isActive
+
+
+def test_linked_jobs_survive_restarts_and_repeated_triggers(spark, scratch_dir):
+    tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
+    once = {"trigger": ONCE, "state_partitions": 2}
+
+    def run():
+        raw = stream_table(spark, tables, "log_messages", max_files_per_trigger=1)
+        first = streaming.start_minute_delta_stream(spark, raw, f"{out}/partials", f"{out}/_ck/partials", kind=jobs.BYTES, **once)
+        streaming.await_all([first])
+        partials = streaming.stream_minute_deltas(spark, f"{out}/partials", jobs.BYTES)
+        second = streaming.start_delta_rollup_stream(
+            spark, partials, jobs.BYTES, f"{out}/statistics", f"{out}/_ck/statistics", ids=streaming.delta_id(jobs.BYTES), **once
+        )
+        streaming.await_all([second])
+        totals = streaming.published_totals(spark, f"{out}/statistics", jobs.BYTES).collect()
+        return {(r.grain, r.stat_date): r.bytes for r in totals}
+
+    land_logs(tables, [0, 1])
+    assert run()["5m", "202412301515"] == 300
+    for name in ("partials", "statistics"):  # the partials of the last trigger are published again
+        forget_last_commit(f"{out}/_ck/{name}")
+    land_logs(tables, [2, 3], start_offset=3)
+    totals = run()
+    assert totals["5m", "202412301515"] == 350 and totals["5m", "202501021515"] == 5
+    for grain in ("5m", "1h", "1d"):
+        assert sum(v for (g, _), v in totals.items() if g == grain) == 362
+    assert sum(r.bytes for r in streaming.read_minute_deltas(spark, f"{out}/partials", jobs.BYTES).collect()) == 362
