@@ -1,12 +1,15 @@
 """Exact self-join of texts on the Jaccard similarity of their word n-gram sets.
 
 All distinct shingles have one global order: those that many texts share come last, the rest by
-fingerprint. Two sets with similarity t or more must share a shingle among the first
-``n - ceil(t * n) + 1`` of each. The order is cut into fragments, and each fragment is searched on
-its own for texts that meet in it. Texts tied together by such meetings form a family; within a
-family every pair is compared, again by vertical cuts: overlaps are counted over one range of
-shingles at a time and summed per pair. Large families are dealt out in blocks, and only links
-leave a task, as stars. Nothing is capped or sampled, so the links are all there are.
+fingerprint. The order is cut into fragments. Each fragment counts on its own how many of the first
+``n - ceil(t * n) + 1`` shingles of two sets it finds in both; these partial overlaps are summed per
+pair, and a pair whose sum is too small for a similarity of t is dropped. What remains ties texts to
+families. Within a family every pair is compared by its whole sets, again by vertical cuts: overlaps
+are counted over one range of shingles at a time and summed. Large families are dealt out in blocks,
+and only links leave a task, as stars. Nothing is capped or sampled, so the links are all there are.
+
+A shingle that more than CROWD sets have among their first yields no pairs: these sets are chained in
+order of size instead, which ties any two that may be similar.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ FREQUENT = 2**19
 COUNTED_SHINGLES = 1_500_000
 #: Shingles that one fragment of the order holds, on average.
 FRAGMENT_SHINGLES = 200_000
+#: Sets with the same shingle up to which the overlap of every two of them is counted.
+CROWD = 8
 #: Texts of a family that one task compares with as many others.
 BLOCK_TEXTS = 512
 #: Distinct shingles for which overlaps are counted at once.
@@ -68,8 +73,9 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], texts[order]
 
 
-def _needed(n: int, percent: int) -> int:
-    return -(-n * percent // 100)
+def _needed(n, percent: int, whole: int = 100):
+    """percent / whole of n, rounded up."""
+    return -(-n * percent // whole)
 
 
 def _first_in_order(shingles: np.ndarray, wanted: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -105,10 +111,25 @@ def _flat(columns: list[np.ndarray], order: np.ndarray) -> list[np.ndarray]:
     return [column[order] for column in columns]
 
 
+def _distinct(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """Columns in the order of the first, then the second and so on, each combination of values once."""
+    columns = _flat(columns, np.lexsort(columns[::-1]))
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return _flat(columns, new)
+
+
+def _places(new: np.ndarray) -> np.ndarray:
+    """The place of each row in its run, counted from 0; new marks where runs begin."""
+    rows = np.arange(len(new))
+    return rows - np.maximum.accumulate(np.where(new, rows, 0))
+
+
 def _cut_order(bits: int):
     """First shingles packed by fragment of the order, with the size and fingerprint of their sets.
 
-    Of a task's sets with the same size and shingle one is sent on, and the others are linked to it.
+    Of a task's sets with the same size and shingle just enough are sent on to make a crowd, and the
+    others are linked to the first.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,12 +138,13 @@ def _cut_order(bits: int):
             lengths = [len(x) for x in sets]
             columns = [np.concatenate([np.empty(0, np.uint64), *sets])]
             columns += [np.repeat(batch[name].to_numpy(), lengths) for name in ("n_shingles", "set_low")]
-            shingles, sizes, owners = _flat(columns, np.lexsort(columns[::-1]))
+            shingles, sizes, owners = _distinct(columns)
             new = np.ones(len(shingles), bool)
             new[1:] = (shingles[1:] != shingles[:-1]) | (sizes[1:] != sizes[:-1])
-            least = owners[new][np.cumsum(new) - 1] if len(new) else owners
-            links = np.unique(np.stack((owners, least), 1)[owners != least], axis=0)
-            shingles, sizes, owners = _flat([shingles, sizes, owners], new)
+            place = _places(new)
+            spare = np.flatnonzero(place > CROWD)
+            links = np.unique(np.stack((owners[spare], owners[spare - place[spare]]), 1), axis=0)
+            shingles, sizes, owners = _flat([shingles, sizes, owners], place <= CROWD)
             begin = np.searchsorted(shingles >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
             share = np.linspace(0, len(links), 2**bits + 1).astype(int)
             rows = [
@@ -136,22 +158,48 @@ def _cut_order(bits: int):
     return cut
 
 
+def _needed_among_first(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """How many of their first shingles similar sets of a and b shingles have in common, at least.
+
+    Of the common shingles, those outside the first of a set are no more than the set has left. The
+    set whose first shingles end earlier in the order has all others among the first of both.
+    """
+    common = _needed(a + b, percent, 100 + percent)
+    return common + 1 - np.maximum(_needed(a, percent), _needed(b, percent))
+
+
 def _meet(percent: int):
-    """Links that tie together all sets which share one of the fragment's shingles and may be similar.
+    """Partial overlaps of one fragment: pairs of sets, their common first shingles, and how many they need in all.
 
-    Among the sets with a shingle, in order of size, neighbours are linked if the smaller one has
-    enough shingles to be similar to the larger. Any two that may be similar are tied by those between.
+    Crowds give links that need none: among the sets with a shingle, in order of size, neighbours are
+    linked if the smaller one has enough shingles to be similar to the larger.
     """
 
     def meet(table: pa.Table) -> pa.Table:
         kinds = {"shingles": np.uint64, "sizes": np.int32, "owners": np.int64, "links": np.int64}
         read = {name: np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items()}
-        columns = [read["shingles"], read["sizes"], read["owners"]]
-        shingles, sizes, owners = _flat(columns, np.lexsort(columns[::-1]))
-        near = (shingles[1:] == shingles[:-1]) & (100 * sizes[:-1].astype(np.int64) >= percent * sizes[1:].astype(np.int64))
-        links = np.concatenate((read["links"].reshape(-1, 2), np.stack((owners[1:], owners[:-1]), 1)[near]))
-        nodes, roots = stars(links[:, 0], links[:, 1])
-        return pa.table({"a": nodes, "b": roots})
+        shingles, sizes, owners = _distinct([read["shingles"], read["sizes"].astype(np.int64), read["owners"]])
+        new = np.ones(len(shingles), bool)
+        new[1:] = shingles[1:] != shingles[:-1]
+        crowd = np.bincount(np.cumsum(new) - 1)[np.cumsum(new) - 1] > CROWD if len(new) else new
+
+        def pairs(distance: int, crowded: bool) -> np.ndarray:
+            low, high = slice(None, -distance), slice(distance, None)
+            met = (shingles[low] == shingles[high]) & (crowd[low] == crowded) & (100 * sizes[low] >= percent * sizes[high])
+            return np.stack([x[part][met] for x in (owners, sizes) for part in (low, high)])
+
+        chained = pairs(1, True)
+        links = read["links"].reshape(-1, 2)
+        nodes, roots = stars(np.concatenate((links[:, 0], chained[0])), np.concatenate((links[:, 1], chained[1])))
+        found = np.concatenate([pairs(distance, False) for distance in range(1, CROWD)], axis=1)
+        found[:2] = np.sort(found[:2], axis=0)
+        found = found[:, np.lexsort(found[:2])]
+        first = np.ones(found.shape[1], bool)
+        first[1:] = (found[:2, 1:] != found[:2, :-1]).any(0)
+        common = np.diff(np.append(np.flatnonzero(first), len(first)))
+        a, b, size_a, size_b = found[:, first]
+        columns = (nodes, a), (roots, b), (np.zeros_like(nodes), common), (np.zeros_like(nodes), _needed_among_first(size_a, size_b, percent))
+        return pa.table(dict(zip(("a", "b", "common", "needed"), map(np.concatenate, columns), strict=True)))
 
     return meet
 
@@ -220,7 +268,9 @@ def jaccard_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     packed = profiles.select("n_shingles", "set_low", "first").mapInArrow(
         _cut_order(bits), "fragment long, shingles binary, sizes binary, owners binary, links binary"
     )
-    families = connected_components(packed.groupBy("fragment").applyInArrow(_meet(percent), "a long, b long"))
+    partial = packed.groupBy("fragment").applyInArrow(_meet(percent), "a long, b long, common long, needed long")
+    summed = partial.groupBy("a", "b").agg(F.sum("common").alias("common"), F.min("needed").alias("needed"))
+    families = connected_components(summed.where("common >= needed"))
 
     same_set = ["set_low", "set_high", "n_shingles"]
     sets = profiles.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))

@@ -54,9 +54,10 @@ def corpus():
     return [(i * 3 - 40, text, "clash") for i, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("block", [ngram_join.BLOCK_TEXTS, 3])
-def test_groups_match_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "crowd"), [(ngram_join.BLOCK_TEXTS, ngram_join.CROWD), (3, 2), (512, 1000)])
+def test_groups_match_all_pairs(spark, monkeypatch, block, crowd):
     monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(ngram_join, "CROWD", crowd)
     rows = corpus()
     found = jaccard_groups(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == all_pairs(rows)
