@@ -53,3 +53,26 @@ def test_odd_pages(spark):
     found = dict(pages.select("page_id", extracted_text(F.col("html"))).collect())
     assert found == {1: "", 2: "", 3: "plain & simple", 4: "", 5: "\n".join("a" * 20_000)}
     assert pages.limit(0).select(extracted_text(F.col("html"))).collect() == []
+
+
+def test_articles_keep_linked_sentences_and_sections_named_for_their_subject():
+    """Made-up articles."""
+    link = "See <a href='/r'>the annual report of the committee for 2024</a>."
+    body = f"<article><p>{LONG}</p><p>{link}</p><section class='social-history'><p>{LONG}</p></section><div class='social-links'>Ours</div></article>"
+    assert main_text(PAGE % body) == f"{LONG}\nSee the annual report of the committee for 2024.\n{LONG}"
+
+
+def test_short_articles_and_languages_without_listed_words():
+    """Made-up articles that say too little, or in too foreign a language, to be told by their words."""
+    russian = "Вчера вечером жители города собрались на площади, чтобы обсудить новый проект библиотеки."
+    menu, foot = "<nav><a href='/'>Home</a></nav>", "<footer>All of it is ours</footer>"
+    for text in ("Closed today.", russian):
+        assert main_text(f"<body>{menu}<div><p>{text}</p></div>{foot}") == text
+        assert main_text(f"<body>{menu}<article class='post comments-open'><p>{text}</p></article>{foot}") == text
+
+
+def test_broken_markup_takes_time_in_proportion():
+    """Each of these took hours when every tag was looked for up to the end of the page."""
+    for page in ("<a " * 500_000, "<a \"' " * 100_000, "<script " * 100_000, "</ " * 300_000, "<div>" * 50_000 + "</p>" * 50_000):
+        main_text(page + "x")
+    assert main_text(f"<p>{LONG}</p><p>1 <2, a<b") == f"{LONG}\n1 <2, a<b"
