@@ -2,8 +2,8 @@
 
 Words turn into symbols: insult, threat, target, negation, speech verb, or other. Small transducers
 rewrite the symbols of a clause one after another: negation weakens an insult that follows it
-closely, a speech verb marks what follows as someone else's words, and a target nearby aims an
-insult or threat at a person. They are composed into a single machine. The score weighs what the
+closely, a speech verb marks what follows as someone else's words, and a target nearby, before an
+insult or on either side of a threat, aims it at a person. They are composed into a single machine. The score weighs what the
 machine finds in the clauses of a text; a single word counts only through its clause.
 
 Insults and their stems are learned from labelled texts, as are the weights, so languages without a
@@ -28,8 +28,6 @@ from logrollup.llm.working import in_small_batches
 
 #: Labelled texts of either kind that the grammar learns from, at most.
 SAMPLE_TEXTS = 4000
-#: Insults and stems that a grammar keeps, those found in most toxic texts first.
-LEARNED_INSULTS = 500
 TOXIC_SCORE = 0.7
 
 INSULTS = "idiot imbécile imbécil moron scum stupid trottel"
@@ -41,11 +39,10 @@ SPEECH_VERBS = "called claimed dijo dit said sagte says wrote"
 #: Symbols: a word's own, then what the transducers make of insults and threats.
 OTHER, INSULT, THREAT, TARGET, NEGATION, SPEECH = "oitgns"
 NEGATED, QUOTED, AIMED_INSULT, AIMED_THREAT = "dqIT"
-SYMBOLS = OTHER + INSULT + THREAT + TARGET + NEGATION + SPEECH + NEGATED + QUOTED
+SYMBOLS = OTHER + INSULT + THREAT + TARGET + NEGATION + SPEECH + NEGATED + QUOTED + AIMED_INSULT + AIMED_THREAT
 #: What a text is weighed by, with the weights to start from.
 FOUND = {INSULT: 2.0, AIMED_INSULT: 3.0, AIMED_THREAT: 3.0, NEGATED: 0.5, QUOTED: 0.5}
 BASE_WEIGHT = -3.0
-MOST_COUNTED = 4
 
 Transducer = dict[tuple[int, str], tuple[int, str]]
 
@@ -76,13 +73,15 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return steps
 
 
+#: What negation and reported speech leave of a clause, then aimed by targets before, and threats else by targets after.
+_MEANT = compose(after(NEGATION, 2, {INSULT: NEGATED, THREAT: OTHER}), after(SPEECH, None, {INSULT: QUOTED, THREAT: OTHER}))
 GRAMMAR = compose(
-    compose(after(NEGATION, 2, {INSULT: NEGATED, THREAT: OTHER}), after(SPEECH, None, {INSULT: QUOTED, THREAT: OTHER})),
-    after(TARGET, 4, {INSULT: AIMED_INSULT, THREAT: AIMED_THREAT}),
+    compose(_MEANT, after(TARGET, 4, {INSULT: AIMED_INSULT, THREAT: AIMED_THREAT})), after(THREAT, 2, {TARGET: AIMED_THREAT})
 )
 
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 _WORD = re.compile(r"\w+")
+_SHORT_NOT = re.compile(r"n['’]t\b")
 
 
 @dataclass
@@ -103,7 +102,7 @@ class ToxicityGrammar:
         self._any = re.compile(rf"\b(?:(?:{words})\b" + (rf"|(?:{stems}))" if stems else ")"))
 
     def found(self, text: str | None) -> tuple[int, ...]:
-        """How often the grammar finds each kind of clause pattern in a text, MOST_COUNTED at most."""
+        """How often the grammar finds each kind of clause pattern in a text."""
         if not hasattr(self, "_any"):
             self._prepare()
         text = (text or "").lower()
@@ -113,11 +112,11 @@ class ToxicityGrammar:
         for clause in _CLAUSE.split(text):
             if self._any.search(clause):
                 state = 0
-                for word in _WORD.findall(clause):
+                for word in _WORD.findall(_SHORT_NOT.sub(" not", clause)):
                     symbol = self._symbols.get(word) or (INSULT if word.startswith(self._stems) else OTHER)
                     state, out = GRAMMAR[state, symbol]
                     counts[out] += 1
-        return tuple(min(counts[kind], MOST_COUNTED) for kind in FOUND)
+        return tuple(counts[kind] for kind in FOUND)
 
     def score_of(self, found: tuple[int, ...]) -> float:
         return float(1 / (1 + np.exp(-(self.weights[0] + np.dot(self.weights[1:], found)))))
@@ -180,7 +179,7 @@ def _shortest_telling(texts: dict[str, int]) -> list[str]:
         covered = any(word[:n] in kept for n in range(4, len(word) + 1))
         if not covered and longer[feature] < 0.75 * texts[feature]:
             kept.add(feature)
-    return sorted(kept, key=lambda f: (-texts[f], f))[:LEARNED_INSULTS]
+    return sorted(kept, key=lambda f: (-texts[f], f))
 
 
 def _fitted(rows: list[tuple[tuple[int, ...], int, int]]) -> list[float]:
@@ -219,7 +218,8 @@ def learn_grammar(docs: DataFrame, labels: DataFrame) -> ToxicityGrammar:
         found = toxic.mapInArrow(_contexts, "feature string, contexts long, texts long").groupBy("feature")
         found = found.agg(F.bit_or("contexts").alias("contexts"), F.sum("texts").alias("texts"))
         found = found.where((F.col("texts") >= least) & (F.bit_count("contexts") >= min(least, 12)))
-        texts = {r.feature: r.texts for r in found.orderBy(F.desc("texts"), "feature").limit(50_000).collect()}
+        # Each stands in one toxic text of a hundred at least, so they are at most as many as a hundred such texts have.
+        texts = {r.feature: r.texts for r in found.collect()}
         other = clean.mapInArrow(_texts_with(set(texts)), "feature string, texts long").groupBy("feature").sum("texts")
         other = dict(other.collect())
         telling = {f: n for f, n in texts.items() if other.get(f, 0) / sizes[0] <= 0.02 * n / sizes[1]}

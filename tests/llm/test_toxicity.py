@@ -19,7 +19,9 @@ def test_clauses_are_weighed_not_words():
     plain, aimed = score("what an idiot"), score("you are such an idiot")
     assert aimed > plain > score("not an idiot") > score("hello") == score("") == score(None)
     assert score("she said what an idiot") < plain
-    assert score("i will hurt you") == score("hello") < score("you i will hurt")
+    assert score("i will hurt you") > score("hello") < score("you i will hurt")
+    assert score("i will not hurt you") == score("i don't hurt you") == score("they said i will hurt you") == score("hello")
+    assert score("you aren't an idiot") == score("you are not an idiot") < plain
     assert score("you. idiot") == plain
 
 
