@@ -9,7 +9,9 @@ are counted over one range of shingles at a time and summed. Large families are
 and only links leave a task, as stars. Nothing is capped or sampled, so the links are all there are.
 
 A shingle that more than CROWD sets have among their first yields no pairs: these sets are chained in
-order of size instead, which ties any two that may be similar.
+order of size instead, which ties any two that may be similar. Such chains also run through texts that
+share a line by chance, so wide families are first split: a signature of about one bit per shingle tells
+which sets differ too much, and only texts that it can't tell apart stay in one family.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logrollup.llm.components import connected_components, stars
@@ -37,6 +39,12 @@ CROWD = 8
 BLOCK_TEXTS = 512
 #: Distinct shingles for which overlaps are counted at once.
 CUT_SHINGLES = 4096
+#: Binary logarithm of the bits in the shortest signature.
+LEAST_LEVEL = 9
+#: Signatures of up to 2**13 bits that one task compares with as many others; of longer ones, as many bits.
+BLOCK_SIGNATURES = 4096
+#: Bits of signatures that are compared at once.
+COMPARED_BITS = 2**22
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,6 +212,96 @@ def _meet(percent: int):
     return meet
 
 
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set, whether an odd number of its shingles falls on each of 2**level places."""
+    for batch in batches:
+        own, bits = [], []
+        numbers = zip(batch["set_low"].to_pylist(), batch["level"].to_pylist(), shingle_sets(batch["text"]), strict=True)
+        for row, (set_low, level, shingles) in enumerate(numbers):
+            if int(shingles.sum(dtype=np.uint64).view(np.int64)) == set_low:
+                places = (shingles & np.uint64(2**level - 1)).astype(np.int64)
+                own.append(row)
+                bits.append(np.packbits(np.bincount(places, minlength=2**level) & 1 == 1).tobytes())
+        rows = batch.select(["family", "set_low", "n_shingles"]).take(pa.array(own, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(bits, pa.binary())], [*rows.schema.names, "signature"])
+
+
+def _folded(signature: bytes, level: int) -> np.ndarray:
+    """The signature that the same set has at a lower level."""
+    bits = np.frombuffer(signature, np.uint8)
+    while len(bits) > 2**level // 8:
+        bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+    return bits
+
+
+def _maybe_similar(percent: int):
+    """Ties between the sets of two blocks whose signatures allow them to be similar, as stars.
+
+    Where signatures differ, one of the sets has a shingle that the other lacks.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        left, right, level = (table[name][0].as_py() for name in ("left", "right", "level"))
+        set_low, sizes, block = (table[name].to_numpy() for name in ("set_low", "n_shingles", "block"))
+        signatures = np.stack([_folded(x, level) for x in table["signature"].to_pylist()])
+        step = max(1, COMPARED_BITS >> level)
+
+        def parts(number: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            rows = np.flatnonzero(block == number)
+            for start in range(0, len(rows), step):
+                part = rows[start : start + step]
+                yield part, np.unpackbits(signatures[part], axis=1).astype(np.float32)
+
+        ties = [np.zeros((2, 0), np.int64)]
+        for one, a in parts(left):
+            for two, b in parts(right):
+                if left == right and two[-1] < one[0]:
+                    continue
+                differ = a.sum(1)[:, None] + b.sum(1) - 2 * (a @ b.T)
+                both = sizes[one][:, None] + sizes[two]
+                common = _needed(both, percent, 100 + percent)
+                i, j = np.nonzero((differ <= both - 2 * common) & (common <= np.minimum(sizes[one][:, None], sizes[two])))
+                ties.append(np.stack(stars(set_low[one[i]], set_low[two[j]])))
+        nodes, roots = stars(*np.concatenate(ties, axis=1))
+        return pa.table({"a": nodes, "b": roots})
+
+    return compare
+
+
+def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """Every row once for each pair of blocks that its own is in; blocks is their number."""
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(key), F.col("blocks"))).withColumn("other", other)
+    return rows.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("blocks", "other")
+
+
+def _level(n: Column) -> Column:
+    """The level at which signatures of n shingles have one to two bits per shingle, or more for small sets."""
+    return F.greatest(F.lit(LEAST_LEVEL), F.length(F.bin(n - 1)))
+
+
+def _without_chance_ties(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The members of all families, those of more than one block split into sets that may be similar."""
+    wide = settled(members.groupBy("family").agg(F.count("*").alias("texts")).where(F.col("texts") > BLOCK_TEXTS).select("family"))
+    if wide.isEmpty():
+        return members
+    wide = known_small(wide)
+    split = settled(members.join(wide, "family").select("family", "doc_id", "set_low", "n_shingles", _level(F.col("n_shingles")).alias("level")))
+    # Sets meet at the level of the smaller one.
+    least = _level(F.ceil(F.col("n_shingles") * percent / 100))
+    levels = F.explode(F.sequence(least, _level(F.col("n_shingles")))).alias("level")
+    blocks = F.ceil(F.count("*") * F.greatest(F.lit(1.0), F.pow(F.lit(2.0), F.col("level") - 13)) / BLOCK_SIGNATURES)
+    blocks = settled(split.select("family", levels).groupBy("family", "level").agg(blocks.alias("blocks")))
+
+    texts = docs.join(known_small(split), "doc_id")
+    signed = texts.mapInArrow(_signatures, "family long, set_low long, n_shingles long, signature binary")
+    signed = _in_blocks(signed.select("*", levels).join(known_small(blocks), ["family", "level"]), "set_low")
+    ties = signed.groupBy("family", "level", "left", "right").applyInArrow(_maybe_similar(percent), "a long, b long")
+    found = connected_components(ties)
+    found = found.union(found.select("root", "root").distinct()).toDF("set_low", "family")
+    return members.join(wide, "family", "left_anti").unionByName(members.drop("family").join(found, "set_low"))
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The number of common shingles of every two sets, summed over cuts of the shingle order."""
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
@@ -277,13 +375,11 @@ def jaccard_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = settled(sets)
     families = families.union(families.select("root", "root").distinct()).toDF("set_low", "family")
     members = sets.join(families, "set_low").withColumnRenamed("first_id", "doc_id")
-    members = settled(members.select("family", "doc_id", "set_low", "copies"))
+    members = settled(members.select("family", "doc_id", "set_low", "copies", "n_shingles"))
+    members = settled(_without_chance_ties(docs, members, percent).drop("n_shingles"))
     blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = members.join(blocks, "family").withColumn("block", block).withColumn("other", other)
-    members = members.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-    texts = docs.join(known_small(settled(members.drop("blocks", "other"))), "doc_id")
+    members = settled(_in_blocks(members.join(blocks, "family"), "doc_id"))
+    texts = docs.join(known_small(members), "doc_id")
     linked = settled(
         texts.groupBy("family", "left", "right").applyInArrow(_compare(percent), "doc_id long, n_links long, root long")
     )

@@ -64,6 +64,27 @@ def test_groups_match_all_pairs(spark, monkeypatch, block, crowd):
     assert len(found) == len(rows)
 
 
+def test_texts_that_share_lines_by_chance_are_not_compared_in_full(spark, monkeypatch):
+    """Made-up texts in a ring, each sharing lines with its neighbours; only two of them are similar."""
+    compared, settled = [], ngram_join.settled
+
+    def recorded(frame):
+        stored = settled(frame)
+        if {"left", "right"} <= set(stored.columns):
+            compared.extend(row.doc_id for row in stored.collect())
+        return stored
+
+    monkeypatch.setattr(ngram_join, "settled", recorded)
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(ngram_join, "CROWD", 2)
+    lines = [" ".join(f"line{i}word{j}" for j in range(60)) for i in range(40)]
+    rows = [(i, f"{lines[i]} {lines[i - 1]} {lines[i - 2]} {lines[i - 3]}", "") for i in range(40)]
+    rows.append((40, rows[7][1] + " more", ""))
+    found = jaccard_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == all_pairs(rows)
+    assert sorted(compared) == [7, 40]
+
+
 def test_empty_table(spark):
     assert jaccard_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
