@@ -78,6 +78,23 @@ def test_copies_that_each_have_their_own_change(spark):
     assert len({r.doc_id for r in found}) >= 0.95 * 225
 
 
+def test_similar_passages_are_tied_together_without_exception(spark):
+    """In each made-up chain the middle copy is similar to both others, which are not similar to each other."""
+    rng = random.Random(5)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
+
+    rows, chains = [], 150
+    for chain in range(chains):
+        passage = words(50)
+        for place, changed in enumerate(([15], [35], [])):
+            own = ["changed" if i in changed else word for i, word in enumerate(passage)]
+            rows.append((3 * chain + place, " ".join([*words(40), *own, *words(40)]), "", ""))
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(3 * c + 2, 3 * c + i) for c in range(chains) for i in (0, 1)}
+
+
 def test_whole_copies_and_empty_table(spark):
     text = " ".join(str(i) for i in range(80))
     docs = spark.createDataFrame([(i, text, "", "") for i in range(30)] + [(99, "in " * 5000, "", ""), (98, "in " * 900, "", "")], SCHEMA)
