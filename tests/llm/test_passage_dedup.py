@@ -95,6 +95,16 @@ def test_similar_passages_are_tied_together_without_exception(spark):
     assert {(r.doc_id, r.other_id) for r in found} == {(3 * c + 2, 3 * c + i) for c in range(chains) for i in (0, 1)}
 
 
+def test_repeated_words_in_other_numbers(spark):
+    """Two made-up texts with the same shingles, but without a long run of positions in common."""
+    rng, rows = random.Random(3), []
+    for pair in range(20):
+        words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(9)]
+        rows += [(2 * pair + i, " ".join(word for word in words for _ in range(times)), "", "") for i, times in enumerate((7, 9))]
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(2 * p + 1, 2 * p) for p in range(20)}
+
+
 def test_whole_copies_and_empty_table(spark):
     text = " ".join(str(i) for i in range(80))
     docs = spark.createDataFrame([(i, text, "", "") for i in range(30)] + [(99, "in " * 5000, "", ""), (98, "in " * 900, "", "")], SCHEMA)
