@@ -16,9 +16,9 @@ from pyspark.sql import SparkSession
 
 # Settings for the statistics jobs at scale: adaptive execution re-plans shuffles at run time
 # (coalescing small partitions, splitting skewed join partitions), and streaming state lives in
-# RocksDB, off the heap. Size spark.sql.shuffle.partitions for the deduplicating shuffle of the
-# whole log table (about one partition per 128 MB of narrow rows); adaptive execution coalesces
-# the small ones.
+# RocksDB, off the heap. Its rows are not counted, as that looks every key up once more. Size
+# spark.sql.shuffle.partitions for the deduplicating shuffle of the whole log table (about one
+# partition per 128 MB of narrow rows); adaptive execution coalesces the small ones.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -28,6 +28,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

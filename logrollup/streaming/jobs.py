@@ -54,7 +54,11 @@ from logrollup.sources.kafka import write_records
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: How queries keep their state: in RocksDB, without a running count of its rows.
+STATE_CONF = {
+    key: RECOMMENDED_CONF[key]
+    for key in ("spark.sql.streaming.stateStore.providerClass", "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows")
+}
 
 
 @contextmanager
@@ -64,15 +68,18 @@ def _state_partitions(spark: SparkSession, n: int | None):
     A query copies the session settings when it starts and stores them in its checkpoint, so the session's
     own are restored right after the start.
     """
-    wanted = {STATE_STORE: RECOMMENDED_CONF[STATE_STORE]} | ({"spark.sql.shuffle.partitions": str(n)} if n else {})
-    before = {key: spark.conf.get(key) for key in wanted}
+    wanted = STATE_CONF | ({"spark.sql.shuffle.partitions": str(n)} if n else {})
+    before = {key: spark.conf.get(key, None) for key in wanted}
     for key, value in wanted.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _trigger(writer, trigger: Mapping[str, object] | None):

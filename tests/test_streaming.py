@@ -84,6 +84,19 @@ def test_each_trigger_publishes_changed_keys_with_true_totals(spark, scratch_dir
     assert len(totals) == 9
 
 
+def test_state_rows_are_not_counted(spark, scratch_dir):
+    """Counting them takes one more lookup per changed key; the session's own settings stay as they were."""
+    tables, before = f"{scratch_dir}/tables", spark.conf.getAll
+    land_logs(tables, range(2))
+    raw = stream_table(spark, tables, "log_messages")
+    q = streaming.start_stats_stream(spark, raw, jobs.BYTES, f"{scratch_dir}/out", f"{scratch_dir}/progress", trigger=ONCE, state_partitions=2)
+    assert spark.conf.getAll == before
+    streaming.await_all([q])
+    state = [operator for progress in q.recentProgress for operator in progress.stateOperators]
+    assert sum(operator.numRowsUpdated for operator in state) > 0
+    assert {operator.numRowsTotal for operator in state} == {0}
+
+
 def test_restart_resumes_without_loss_or_double_counting(spark, scratch_dir):
     tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
     land_logs(tables, [0, 1])
