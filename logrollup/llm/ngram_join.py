@@ -2,16 +2,18 @@
 
 All distinct shingles have one global order: those that many texts share come last, the rest by
 fingerprint. The order is cut into fragments. Each fragment counts on its own how many of the first
-``n - ceil(t * n) + 1`` shingles of two sets it finds in both; these partial overlaps are summed per
-pair, and a pair whose sum is too small for a similarity of t is dropped. What remains ties texts to
+``n - ceil(t * n) + 1 + n // MARGIN`` shingles of two sets it finds in both; these partial overlaps are
+summed per pair, and a pair whose sum is too small for a similarity of t is dropped. What remains ties texts to
 families. Within a family every pair is compared by its whole sets, again by vertical cuts: overlaps
 are counted over one range of shingles at a time and summed. Large families are dealt out in blocks,
 and only links leave a task, as stars. Nothing is capped or sampled, so the links are all there are.
 
-A shingle that more than CROWD sets have among their first yields no pairs: these sets are chained in
-order of size instead, which ties any two that may be similar. Such chains also run through texts that
-share a line by chance, so wide families are first split: a signature of about one bit per shingle tells
-which sets differ too much, and only texts that it can't tell apart stay in one family.
+A shingle that more than CROWD sets have among their first yields no pairs. Two similar sets of n shingles
+have over ``n // MARGIN`` first ones in common, so if crowds hide that they are similar, both sets are in many. Only
+such sets are searched once more, by themselves, and what still crowds is chained in order of size, which ties any
+two that may be similar. A line that texts share by chance thus ties few of them, however many texts there are.
+Wide families are split all the same: a signature of about one bit per shingle tells which sets differ too
+much, and only texts that it can't tell apart stay in one family.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ COUNTED_SHINGLES = 1_500_000
 FRAGMENT_SHINGLES = 200_000
 #: Sets with the same shingle up to which the overlap of every two of them is counted.
 CROWD = 8
+#: A set has one more first shingle for this many of its own, so that similar sets have several in common.
+MARGIN = 32
 #: Texts of a family that one task compares with as many others.
 BLOCK_TEXTS = 512
 #: Distinct shingles for which overlaps are counted at once.
@@ -86,6 +90,16 @@ def _needed(n, percent: int, whole: int = 100):
     return -(-n * percent // whole)
 
 
+def _firsts(n, percent: int):
+    """How many shingles of a set of n count as its first."""
+    return np.minimum(n, n - _needed(n, percent) + 1 + n // MARGIN)
+
+
+def _many_crowds(n):
+    """In how many crowds a set of n shingles is, at least, if they can hide a similar set."""
+    return 1 + n // MARGIN * 3 // 4
+
+
 def _first_in_order(shingles: np.ndarray, wanted: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The wanted first of a set of shingles in the global order."""
     values, texts = frequent
@@ -107,8 +121,7 @@ def _profiles(frequent, percent: int):
                 sizes.append(n)
                 low.append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
                 high.append(int(mixed(shingles).sum(dtype=np.uint64).view(np.int64)))
-                wanted = n - _needed(n, percent) + 1 if n else 0
-                first.append(_first_in_order(shingles, wanted, frequent).tobytes())
+                first.append(_first_in_order(shingles, int(_firsts(n, percent)), frequent).tobytes())
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(first, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_low", "set_high", "first"])
 
@@ -137,7 +150,7 @@ def _cut_order(bits: int):
     """First shingles packed by fragment of the order, with the size and fingerprint of their sets.
 
     Of a task's sets with the same size and shingle just enough are sent on to make a crowd, and the
-    others are linked to the first.
+    others are linked to the first: set, first set, their size, number of such shingles.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +164,8 @@ def _cut_order(bits: int):
             new[1:] = (shingles[1:] != shingles[:-1]) | (sizes[1:] != sizes[:-1])
             place = _places(new)
             spare = np.flatnonzero(place > CROWD)
-            links = np.unique(np.stack((owners[spare], owners[spare - place[spare]]), 1), axis=0)
+            links = np.stack((owners[spare], owners[spare - place[spare]], sizes[spare]), 1)
+            links = np.column_stack(np.unique(links, axis=0, return_counts=True))
             shingles, sizes, owners = _flat([shingles, sizes, owners], place <= CROWD)
             begin = np.searchsorted(shingles >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
             share = np.linspace(0, len(links), 2**bits + 1).astype(int)
@@ -173,14 +187,16 @@ def _needed_among_first(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarra
     set whose first shingles end earlier in the order has all others among the first of both.
     """
     common = _needed(a + b, percent, 100 + percent)
-    return common + 1 - np.maximum(_needed(a, percent), _needed(b, percent))
+    return common - np.maximum(a - _firsts(a, percent), b - _firsts(b, percent))
 
 
-def _meet(percent: int):
+def _meet(percent: int, chained: bool):
     """Partial overlaps of one fragment: pairs of sets, their common first shingles, and how many they need in all.
 
-    Crowds give links that need none: among the sets with a shingle, in order of size, neighbours are
-    linked if the smaller one has enough shingles to be similar to the larger.
+    If chained, crowds give links that need none: among the sets with a shingle, in order of size, neighbours are
+    linked if the smaller one has enough shingles to be similar to the larger. Otherwise a set in crowds is paired
+    with itself, with their number and how many can hide a similar set. Pairs then need fewer common shingles, as
+    some may be in crowds.
     """
 
     def meet(table: pa.Table) -> pa.Table:
@@ -196,9 +212,15 @@ def _meet(percent: int):
             met = (shingles[low] == shingles[high]) & (crowd[low] == crowded) & (100 * sizes[low] >= percent * sizes[high])
             return np.stack([x[part][met] for x in (owners, sizes) for part in (low, high)])
 
-        chained = pairs(1, True)
-        links = read["links"].reshape(-1, 2)
-        nodes, roots = stars(np.concatenate((links[:, 0], chained[0])), np.concatenate((links[:, 1], chained[1])))
+        links = read["links"].reshape(-1, 4)
+        if chained:
+            chain = pairs(1, True)
+            nodes, roots = stars(np.concatenate((links[:, 0], chain[0])), np.concatenate((links[:, 1], chain[1])))
+            crowds = enough = np.zeros_like(nodes)
+        else:
+            nodes, row, at = np.unique(np.concatenate((links[:, 0], owners[crowd])), return_index=True, return_inverse=True)
+            roots, enough = nodes, _many_crowds(np.concatenate((links[:, 2], sizes[crowd]))[row])
+            crowds = np.bincount(at, np.concatenate((links[:, 3], np.ones(crowd.sum()))), len(nodes)).astype(np.int64)
         found = np.concatenate([pairs(distance, False) for distance in range(1, CROWD)], axis=1)
         found[:2] = np.sort(found[:2], axis=0)
         found = found[:, np.lexsort(found[:2])]
@@ -206,12 +228,33 @@ def _meet(percent: int):
         first[1:] = (found[:2, 1:] != found[:2, :-1]).any(0)
         common = np.diff(np.append(np.flatnonzero(first), len(first)))
         a, b, size_a, size_b = found[:, first]
-        columns = (nodes, a), (roots, b), (np.zeros_like(nodes), common), (np.zeros_like(nodes), _needed_among_first(size_a, size_b, percent))
+        needed = _needed_among_first(size_a, size_b, percent)
+        if not chained:
+            needed += 1 - _many_crowds(np.maximum(size_a, size_b))
+        columns = (nodes, a), (roots, b), (crowds, common), (enough, needed)
         return pa.table(dict(zip(("a", "b", "common", "needed"), map(np.concatenate, columns), strict=True)))
 
     return meet
 
 
+def _ties(profiles: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets, by set_low, that tie together all that are similar."""
+    shingles = profiles.agg(F.sum(F.octet_length("first") / 8)).first()[0] or 0
+    bits = max(4, int(np.ceil(np.log2(max(1, shingles / FRAGMENT_SHINGLES)))))
+
+    def met(sets: DataFrame, chained: bool) -> DataFrame:
+        packed = sets.select("n_shingles", "set_low", "first").mapInArrow(
+            _cut_order(bits), "fragment long, shingles binary, sizes binary, owners binary, links binary"
+        )
+        partial = packed.groupBy("fragment").applyInArrow(_meet(percent, chained), "a long, b long, common long, needed long")
+        summed = partial.groupBy("a", "b").agg(F.sum("common").alias("common"), F.min("needed").alias("needed"))
+        return settled(summed.where("common >= needed").select("a", "b"))
+
+    ties = met(profiles, False)
+    crowded = known_small(ties.where("a = b").select(F.col("a").alias("set_low")))
+    return ties.where("a != b").union(met(profiles.join(crowded, "set_low", "left_semi"), True))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each set, whether an odd number of its shingles falls on each of 2**level places."""
     for batch in batches:
@@ -360,15 +403,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, n_shingles long, set_low long, set_high long, first binary"
     profiles = settled(docs.mapInArrow(_profiles(frequent_shingles(docs), percent), schema))
-
-    shingles = profiles.agg(F.sum(F.octet_length("first") / 8)).first()[0] or 0
-    bits = max(4, int(np.ceil(np.log2(max(1, shingles / FRAGMENT_SHINGLES)))))
-    packed = profiles.select("n_shingles", "set_low", "first").mapInArrow(
-        _cut_order(bits), "fragment long, shingles binary, sizes binary, owners binary, links binary"
-    )
-    partial = packed.groupBy("fragment").applyInArrow(_meet(percent), "a long, b long, common long, needed long")
-    summed = partial.groupBy("a", "b").agg(F.sum("common").alias("common"), F.min("needed").alias("needed"))
-    families = connected_components(summed.where("common >= needed"))
+    families = connected_components(_ties(profiles, percent))
 
     same_set = ["set_low", "set_high", "n_shingles"]
     sets = profiles.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))

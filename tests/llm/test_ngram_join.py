@@ -85,6 +85,28 @@ def test_texts_that_share_lines_by_chance_are_not_compared_in_full(spark, monkey
     assert sorted(compared) == [7, 40]
 
 
+def test_a_line_in_many_texts_ties_only_similar_ones(spark, monkeypatch):
+    """Made-up texts that all share a line, and a group that grew by up to a quarter in different ways."""
+    compared, settled = set(), ngram_join.settled
+
+    def recorded(frame):
+        stored = settled(frame)
+        if {"left", "right"} <= set(stored.columns):
+            compared.update(row.doc_id for row in stored.collect())
+        return stored
+
+    monkeypatch.setattr(ngram_join, "settled", recorded)
+    monkeypatch.setattr(ngram_join, "FREQUENT", 1)
+    monkeypatch.setattr(ngram_join, "CROWD", 2)
+    line = " ".join(f"shared{j}" for j in range(12))
+    texts = [f"{line} {' '.join(f'own{i}word{j}' for j in range(400))}" for i in range(20)]
+    texts += [f"{texts[0]} {' '.join(f'more{i}word{j}' for j in range(9 * i))}" for i in range(1, 13)]
+    rows = [(i, text, "") for i, text in enumerate(texts)]
+    found = jaccard_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == all_pairs(rows)
+    assert compared == {0, *range(20, 32)}
+
+
 def test_empty_table(spark):
     assert jaccard_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
