@@ -213,7 +213,9 @@ def published_totals(spark: SparkSession, table_dir: str, kind: StatsKind) -> Da
     """The latest published value of every key: its row from the highest batch."""
     schema, keys = _stats_layout(kind)
     rows = batch_rows(spark, table_dir, schema, ["topic", "batch_id"])
-    return latest_rows(rows, keys).select("grain", *kind.schema.fieldNames())
+    # Of two numbers per key, so that Spark aggregates by hash and doesn't sort all batches.
+    latest = rows.groupBy(*keys).agg(F.max_by(kind.measure, "batch_id").alias(kind.measure))
+    return latest.select("grain", *kind.schema.fieldNames())
 
 
 def compact_published_totals(spark: SparkSession, table_dir: str, kind: StatsKind) -> str:

@@ -292,6 +292,15 @@ def test_whole_job_parses_once_and_survives_a_restart(spark, scratch_dir):
     assert verdicts.count() == verdicts.select("msg_partition", "msg_offset").distinct().count() == 6
 
 
+def test_published_totals_are_read_without_sorting(spark, scratch_dir):
+    tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
+    land_logs(tables, [0, 3])
+    run_bytes_job(spark, tables, out)
+    totals = streaming.published_totals(spark, f"{out}/statistics", jobs.BYTES)
+    assert {(r.grain, r.bytes) for r in totals.collect()} == {("5m", 350), ("1h", 350), ("1d", 350)}
+    assert "SortAggregate" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compaction_keeps_totals_and_skips_covered_batches(spark, scratch_dir):
     tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
     land_logs(tables, [0, 1])
