@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import subprocess
 import sys
@@ -47,12 +48,13 @@ def test_options_that_cannot_be_honoured_are_refused(command, options):
 @pytest.mark.parametrize(("command", "extra"), [("stats-job", []), ("stream-job", ["--once"])])
 def test_both_jobs_publish_on_all_topics(spark, scratch_dir, monkeypatch, command, extra):
     """A table stands in for Kafka, whose connector the tests don't need."""
-    sent = []
+    sent, numbers = [], itertools.count()
 
     def keep(messages, bootstrap):
         assert bootstrap == "broker:9092"
-        messages.write.parquet(f"{scratch_dir}/sent-{len(sent)}")
-        sent.append(f"{scratch_dir}/sent-{len(sent)}")
+        folder = f"{scratch_dir}/sent-{next(numbers)}"  # two queries send at the same time
+        messages.write.parquet(folder)
+        sent.append(folder)
 
     monkeypatch.setattr("logrollup.sources.kafka.write_records", keep)
     monkeypatch.setattr("logrollup.streaming.topics.write_records", keep)
